@@ -9,16 +9,19 @@ contains join and a per-row ``min`` of ``(priority, label)``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.functions.labels import (
-    Dictionary, all_labels, first_label, label_combination, label_words, load_dictionary,
+    Dictionary, all_labels, any_keyword, first_label, label_combination, label_words,
+    load_dictionary,
 )
 from postlens.functions.text import lower_text
+from postlens.operators.partitioning import spread
 from postlens.operators.terms import contains_join
 
 TEXT_KEY = '"text":'
+LOWERED = "_lowered_text"
 
 
 def post_lines(lines: DataFrame, value: str = "value") -> DataFrame:
@@ -35,26 +38,40 @@ def dictionaries(taxonomy: DataFrame, names=("activity", "mode", "risk"),
     return {n: load_dictionary(taxonomy, n, fold_keywords=fold_keywords) for n in names}
 
 
+def with_lowered(df: DataFrame, text: str) -> DataFrame:
+    """Spread narrow input and project the lower-cased text once as ``_lowered_text``.
+
+    Every keyword test then reads that column; because it is referenced many
+    times, the optimizer keeps the projection instead of inlining ``lower``
+    into each test.
+    """
+    return spread(df).withColumn(LOWERED, lower_text(F.col(text)))
+
+
 def label_columns(df: DataFrame, text: str, dicts: dict[str, Dictionary],
                   names: dict[str, str] | None = None) -> DataFrame:
     """Add one first-match label column per dictionary (named by ``names``)."""
-    lowered = "_lowered_text"
     names = names or {k: k for k in dicts}
-    out = df.withColumn(lowered, lower_text(F.col(text)))
-    for key, d in dicts.items():
-        out = out.withColumn(names[key], first_label(F.col(lowered), d))
-    return out.drop(lowered)
+    out = with_lowered(df, text)
+    return out.select(*df.columns, *[first_label(F.col(LOWERED), d).alias(names[key])
+                                     for key, d in dicts.items()])
 
 
 def with_all_labels(df: DataFrame, text: str, d: Dictionary, out: str = "labels") -> DataFrame:
     """Add the array of every matching label (priority order, each once)."""
-    return df.withColumn(out, all_labels(lower_text(F.col(text)), d))
+    return with_lowered(df, text).select(*df.columns, all_labels(F.col(LOWERED), d).alias(out))
 
 
 def with_label_combination(df: DataFrame, text: str, d: Dictionary,
                            out: str = "combination") -> DataFrame:
     """Add all matching labels joined by a space, or the default."""
-    return df.withColumn(out, label_combination(lower_text(F.col(text)), d))
+    return with_lowered(df, text).select(
+        *df.columns, label_combination(F.col(LOWERED), d).alias(out))
+
+
+def with_any_keyword(df: DataFrame, text: str, keywords, out: str = "matched") -> DataFrame:
+    """Add whether any keyword occurs in the lower-cased text (NULL text gives NULL)."""
+    return with_lowered(df, text).select(*df.columns, any_keyword(F.col(LOWERED), keywords).alias(out))
 
 
 def label_counts(labels: DataFrame, label: str = "word", count: str = "count") -> DataFrame:
@@ -69,11 +86,12 @@ def mention_words(df: DataFrame, text: str, d: Dictionary, unmatched=("NotCatego
     Labels are split at single spaces (empty pieces dropped); rows with no
     label yield the ``unmatched`` words, or nothing when it is empty.
     """
-    labels = all_labels(lower_text(F.col(text)), d)
-    words = label_words(labels)
+    labelled = with_all_labels(df.select(text), text, d, out="_labels")
+    labels = F.col("_labels")
     fallback = F.array(*[F.lit(w) for w in unmatched]) if unmatched else F.array().cast(
         "array<string>")
-    return df.select(F.explode(F.when(F.size(labels) > 0, words).otherwise(fallback)).alias(out))
+    words = F.when(F.size(labels) > 0, label_words(labels)).otherwise(fallback)
+    return labelled.select(F.explode(words).alias(out))
 
 
 def first_label_by_join(df: DataFrame, text: str, taxonomy: DataFrame, name: str, default: str,
@@ -88,13 +106,10 @@ def first_label_by_join(df: DataFrame, text: str, taxonomy: DataFrame, name: str
     keywords = (taxonomy.where(F.col("taxonomy") == name)
                 .select(kw.alias("_kw"), F.col("priority").alias("_prio"),
                         F.col("label").alias("_label")).distinct())
-    texts = df.select(F.col(row_id).alias("_rid"), lower_text(F.col(text)).alias("_low"))
+    texts = spread(df).select(F.col(row_id).alias("_rid"), lower_text(F.col(text)).alias("_low"))
     best = (contains_join(texts, keywords, "_low", "_kw")
             .groupBy("_rid").agg(F.min(F.struct("_prio", "_label")).alias("_best")))
     return (df.join(best, df[row_id] == best["_rid"], "left")
             .withColumn(out, F.coalesce(F.col("_best._label"), F.lit(default)))
             .drop("_rid", "_best"))
 
-
-def lowered(c: str) -> Column:
-    return lower_text(F.col(c))

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.functions.text import trim_whitespace
+from postlens.operators.partitioning import spread
 
 MAX_BROADCAST_TERMS = 100_000
 NGRAM = 4
@@ -50,7 +51,7 @@ def contains_join(left: DataFrame, right: DataFrame, text: str, term: str,
     """
     cond = F.col(text).contains(F.col(term))
     if _size_checked(right, max_broadcast):
-        return left.join(F.broadcast(right), cond, "inner")
+        return spread(left).join(F.broadcast(right), cond, "inner")
     return _ngram_contains_join(left, right, text, term, ngram, max_broadcast)
 
 

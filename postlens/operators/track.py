@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.functions.text import word_tokens
+from postlens.operators.partitioning import spread
 
 MAX_PHRASES = 100_000
 
@@ -39,7 +40,7 @@ def _match(text_tokens: str, phrase_tokens: str):
 def track_filter(posts: DataFrame, phrases: DataFrame, text: str = "text") -> DataFrame:
     """Rows of ``posts`` whose text matches any phrase; NULL text never matches."""
     p = phrases.select(F.col("tokens").alias("_ptokens"))
-    tokenized = posts.withColumn("_ttokens", word_tokens(F.col(text)))
+    tokenized = spread(posts).withColumn("_ttokens", word_tokens(F.col(text)))
     return (tokenized.join(F.broadcast(p), _match("_ttokens", "_ptokens"), "left_semi")
             .drop("_ttokens"))
 
@@ -47,8 +48,8 @@ def track_filter(posts: DataFrame, phrases: DataFrame, text: str = "text") -> Da
 def phrase_hits(posts: DataFrame, phrases: DataFrame, text: str = "text") -> DataFrame:
     """Rows of ``posts`` matched by each phrase, zero included: phrase, posts."""
     p = phrases.select(F.col("tokens").alias("_ptokens"), F.col("phrase").alias("_phrase"))
-    tokenized = posts.select(word_tokens(F.col(text)).alias("_ttokens")).where(
-        F.col("_ttokens").isNotNull())
+    tokenized = spread(posts.select(text).where(F.col(text).isNotNull())).select(
+        word_tokens(F.col(text)).alias("_ttokens"))
     hits = (tokenized.join(F.broadcast(p), _match("_ttokens", "_ptokens"), "inner")
             .groupBy("_phrase").agg(F.count(F.lit(1)).alias("posts")))
     return (phrases.select("phrase").join(

@@ -9,7 +9,7 @@ from postlens.plans.common import output_folder
 from postlens.sources.feed import broken_lines, parse_feed_lines, status_lines
 from postlens.sources.tables import read_feed, read_posts, read_track_phrases
 
-TOKENS_SQL = "list_filter(regexp_split_to_array(lower(replace({c}, 'İ', 'i' || chr(775))), '[^\\p{{L}}\\p{{N}}]+'), x -> x <> '')"
+TOKENS_SQL = "list_filter(regexp_split_to_array(lower(replace({c}, 'İ', 'i' || chr(775))), '[^\\p{{L}}\\p{{N}}]+'), lambda x: x <> '')"
 
 PHRASES_SQL = f"""
 SELECT DISTINCT {TOKENS_SQL.format(c='phrase')} AS toks FROM track_phrases

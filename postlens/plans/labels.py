@@ -12,13 +12,15 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.functions.labels import (
-    Dictionary, all_labels, any_keyword, label_combination, label_words,
-)
+from postlens.functions.labels import Dictionary, any_keyword, label_words
 from postlens.functions.text import lower_text
 from postlens.functions.sql import register_label_functions
 from postlens.operators.counts import share
-from postlens.operators.labelling import dictionaries, label_columns
+from postlens.operators.labelling import (
+    LOWERED, dictionaries, label_columns, with_all_labels, with_any_keyword,
+    with_label_combination, with_lowered,
+)
+from postlens.operators.partitioning import spread
 from postlens.operators.taxonomy_checks import dead_labels, taxonomy_issues
 from postlens.operators.terms import contains_join
 from postlens.plans.common import country_col, output_folder
@@ -126,30 +128,34 @@ def post_labels(spark: SparkSession, data_dir: str, out: str | None = None) -> D
 def post_all_activities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every activity each post mentions, in priority order."""
     d = _dicts(spark, data_dir, ("activity",))["activity"]
-    return _posts(spark, data_dir).select(
-        "post_id", all_labels(lower_text(F.col("text")), d).alias("labels"))
+    posts = _posts(spark, data_dir).select("post_id", "text")
+    return with_all_labels(posts, "text", d).select("post_id", "labels")
 
 
 def post_risk_combination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per post: Not_Risky, Risky or both ('Not_Risky Risky')."""
     d = _dicts(spark, data_dir, ("risk",))["risk"]
-    return _posts(spark, data_dir).select(
-        "post_id", label_combination(lower_text(F.col("text")), d).alias("combination"))
+    posts = _posts(spark, data_dir).select("post_id", "text")
+    return with_label_combination(posts, "text", d).select("post_id", "combination")
+
+
+def _keywords(d: Dictionary) -> list[str]:
+    return sorted({k for _, _, kws in d.labels for k in kws})
 
 
 def leisure_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts mentioning any activity keyword."""
     d = _dicts(spark, data_dir, ("activity",))["activity"]
-    keywords = sorted({k for _, _, kws in d.labels for k in kws})
-    return (_posts(spark, data_dir).select("post_id", "text")
-            .where(any_keyword(lower_text(F.col("text")), keywords)))
+    posts = _posts(spark, data_dir).select("post_id", "text")
+    return with_any_keyword(posts, "text", _keywords(d)).where("matched").select("post_id", "text")
 
 
 def activity_label_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per post, the words of each of its activity labels, one row each."""
     d = _dicts(spark, data_dir, ("activity",))["activity"]
-    labels = all_labels(lower_text(F.col("text")), d)
-    per_label = _posts(spark, data_dir).select("post_id", F.explode(labels).alias("label"))
+    posts = _posts(spark, data_dir).select("post_id", "text")
+    per_label = with_all_labels(posts, "text", d).select(
+        "post_id", F.explode("labels").alias("label"))
     return per_label.select("post_id", "label",
                             F.explode(label_words(F.array(F.col("label")))).alias("word"))
 
@@ -181,8 +187,8 @@ def keyword_hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     keys = taxonomy.select("taxonomy", "label", "keyword").distinct()
     kw = keys.select(F.col("taxonomy").alias("k_taxonomy"), F.col("label").alias("k_label"),
                      F.col("keyword").alias("k_keyword"), F.lower("keyword").alias("k_lower"))
-    texts = _posts(spark, data_dir).select(lower_text(F.col("text")).alias("t")).where(
-        F.col("t").isNotNull())
+    texts = spread(_posts(spark, data_dir).select("text").where(F.col("text").isNotNull())) \
+        .select(lower_text(F.col("text")).alias("t"))
     hits = (contains_join(texts, kw, "t", "k_lower")
             .groupBy("k_taxonomy", "k_label", "k_keyword").agg(F.count(F.lit(1)).alias("posts")))
     cond = [keys.taxonomy == hits.k_taxonomy, keys.label == hits.k_label,
@@ -196,11 +202,11 @@ def label_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     names = [r["taxonomy"] for r in
              read_taxonomy(spark, data_dir).select("taxonomy").distinct().collect()]
     dicts = _dicts(spark, data_dir, tuple(names))
-    low = lower_text(F.col("text"))
+    low = F.col(LOWERED)
     aggs = [F.count(F.lit(1)).alias("posts")] + [
-        F.count(F.when(any_keyword(low, sorted({k for _, _, ks in d.labels for k in ks})), 1))
-        .alias(f"m{i}") for i, d in enumerate(dicts.values())]
-    totals = _posts(spark, data_dir).select("text").agg(*aggs)
+        F.count(F.when(any_keyword(low, _keywords(d)), 1)).alias(f"m{i}")
+        for i, d in enumerate(dicts.values())]
+    totals = with_lowered(_posts(spark, data_dir).select("text"), "text").agg(*aggs)
     rows = [totals.select(F.lit(n).alias("taxonomy"), "posts", F.col(f"m{i}").alias("matched"))
             for i, n in enumerate(dicts)]
     out = reduce(DataFrame.unionByName, rows)

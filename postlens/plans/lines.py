@@ -9,11 +9,10 @@ JSON keys, names or URLs in the line.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from postlens.functions.labels import label_combination
-from postlens.functions.text import lower_text
-from postlens.operators.labelling import label_columns, label_counts, mention_words, post_lines
+from postlens.operators.labelling import (
+    label_columns, label_counts, mention_words, post_lines, with_label_combination,
+)
 from postlens.operators.reports import chart_series, word_weights
 from postlens.plans.common import by_count, dictionary, output_folder
 from postlens.sinks.reports import read_csv_report, write_csv_report
@@ -150,8 +149,7 @@ def mode_mentions_report(spark: SparkSession, data_dir: str, out: str | None = N
 def risk_overlap_report(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Lines per risk combination: Not_Risky, Risky or 'Not_Risky Risky'."""
     d = dictionary(spark, data_dir, "risk", fold_keywords=False)
-    combos = _lines(spark, data_dir).select(
-        label_combination(lower_text(F.col("value")), d).alias("word"))
+    combos = with_label_combination(_lines(spark, data_dir).select("value"), "value", d, out="word")
     return _save_csv(spark, label_counts(combos, "word"), "risk_overlap_report", out)
 
 
