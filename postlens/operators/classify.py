@@ -74,11 +74,15 @@ def predict_classes(model: PipelineModel, df: DataFrame, text: str = "text",
     """
     labels = class_labels(model)
     keep = df.columns
-    with_text = df.where(F.col(text).isNotNull()).withColumn("clean", clean_text(F.col(text)))
+    # The model's own columns get fixed names; park the caller's columns under
+    # private ones so none is overwritten.
+    parked = {c: f"_keep_{i}" for i, c in enumerate(keep)}
+    with_text = df.where(F.col(text).isNotNull()).select(
+        *[F.col(c).alias(parked[c]) for c in keep], clean_text(F.col(text)).alias("clean"))
     scored = model.transform(with_text.withColumn("label", F.lit(labels[0])))
     pred = F.element_at(F.array(*[F.lit(x) for x in labels]),
                         (F.col("prediction").cast("int") + 1))
-    predicted = scored.select(*keep, pred.alias(out))
+    predicted = scored.select(*[F.col(parked[c]).alias(c) for c in keep], pred.alias(out))
     missing = df.where(F.col(text).isNull()).select(*keep, F.lit(default).alias(out))
     return predicted.unionByName(missing)
 

@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from postlens.functions.scores import NOT_DEFINED, parse_scores, top_class
 from postlens.functions.text import clean_text, clean_text_legacy
-from postlens.operators.age import band_per_post_row_counts, latest_band_per_post, response_band
+from postlens.operators.age import (
+    band_per_post_row_counts, latest_band_per_post, latest_response, response_band,
+)
 from postlens.operators.classify import (
     fit_hashed_naive_bayes, fit_text_classifier, holdout_accuracy, load_model,
     predict_classes, save_model, score_text, training_rows,
 )
 from postlens.operators.labelling import label_columns
+from postlens.operators.partitioning import spread
 from postlens.plans.common import dictionary, output_folder
 from postlens.sinks.reports import read_json_report, write_json_report
 from postlens.sources.tables import read_age_labels, read_age_scores, read_posts
@@ -62,24 +65,35 @@ def age_band_counts_report(spark: SparkSession, data_dir: str, out: str | None =
 
 
 def age_band_by_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct posts per (first-matching activity, latest age band)."""
+    """Distinct posts per (first-matching activity, latest age band).
+
+    Each archive row is labelled where it is read, so only the short label,
+    not the text, travels through the shuffle that gathers a post's rows; the
+    latest row's label is kept.  Both per-post tables come out of aggregates
+    partitioned by post_id, so joining them needs no further exchange.
+    """
     posts = read_posts(spark, data_dir).select("post_id", "text", "captured_at")
-    latest_text = posts.groupBy("post_id").agg(F.max_by("text", "captured_at").alias("text"))
     activity = dictionary(spark, data_dir, "activity", fold_keywords=True)
-    labelled = label_columns(latest_text, "text", {"activity": activity}).select("post_id", "activity")
-    bands = latest_band_per_post(posts.select("post_id", "text"), read_age_scores(spark, data_dir))
-    return (labelled.join(bands, "post_id")
-            .groupBy("activity", "age_band").agg(F.count(F.lit(1)).alias("posts")))
+    labelled = label_columns(posts, "text", {"activity": activity})
+    per_post = labelled.groupBy("post_id").agg(
+        F.max_by("activity", "captured_at").alias("activity"),
+        F.max(F.col("text").isNotNull()).alias("has_text"))
+    latest = latest_response(read_age_scores(spark, data_dir))
+    used = F.col("has_text") & F.col("response_id").isNotNull()
+    band = F.when(used, response_band()).otherwise(F.lit(NOT_DEFINED))
+    return (per_post.join(latest, "post_id", "left")
+            .groupBy("activity", band.alias("age_band")).agg(F.count(F.lit(1)).alias("posts")))
 
 
 def clean_post_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Post text cleaned for a scorer."""
-    return read_posts(spark, data_dir).select("post_id", clean_text(F.col("text")).alias("clean"))
+    return spread(read_posts(spark, data_dir).select("post_id", "text")).select(
+        "post_id", clean_text(F.col("text")).alias("clean"))
 
 
 def clean_post_text_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Post text cleaned as the original scoring client did."""
-    return read_posts(spark, data_dir).select(
+    return spread(read_posts(spark, data_dir).select("post_id", "text")).select(
         "post_id", clean_text_legacy(F.col("text")).alias("clean"))
 
 

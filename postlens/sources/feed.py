@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from postlens.functions.scores import is_json_object
+from postlens.operators.partitioning import spread
 
 FEED_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()),
@@ -50,8 +51,12 @@ def _string_field(v: Column) -> Column:
 
 
 def with_status(df: DataFrame, value: str = "value") -> DataFrame:
-    """Add ``_valid`` (one JSON object), ``_status`` (parsed) and ``_text`` (string text)."""
-    return (df.withColumn("_valid", is_json_object(F.col(value)))
+    """Add ``_valid`` (one JSON object), ``_status`` (parsed) and ``_text`` (string text).
+
+    Narrow batch inputs are spread over the cluster first; parsing is the
+    costly part of every line job.
+    """
+    return (spread(df).withColumn("_valid", is_json_object(F.col(value)))
             .withColumn("_status", F.when(F.col("_valid"), parsed_status(value)))
             .withColumn("_text", _string_field(F.col("_status.text"))))
 
