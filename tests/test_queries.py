@@ -8,8 +8,8 @@ import os
 
 import pytest
 
-from postlens.plans import age, countries, feed, labels, lines, oracles, terms
-from tests.helpers import same_as_sql
+from postlens.plans import age, archive, countries, feed, labels, lines, oracles, terms
+from tests.helpers import bag, same_as_sql
 
 CASES = [
     (countries.country_counts_report, countries.COUNTRY_COUNTS_SQL),
@@ -22,6 +22,7 @@ CASES = [
     (countries.lang_counts, countries.LANG_COUNTS_SQL),
     (countries.lang_long_tail, countries.LANG_LONG_TAIL_SQL),
     (countries.geo_filter_posts, countries.GEO_FILTER_SQL),
+    (archive.hashtag_counts, archive.HASHTAG_COUNTS_SQL),
     (terms.clean_term_list, terms.CLEAN_TERMS_SQL),
     (terms.top_terms_report, terms.TOP_TERMS_SQL),
     (terms.contains_join_term_counts, terms.CONTAINS_JOIN_COUNTS_SQL),
@@ -87,3 +88,11 @@ def test_chart_series_of_country_report(spark, small_dir):
     ordered = sorted(report, key=lambda r: (-r["count"], r.country is None, r.country or ""))
     row = countries.country_chart_series(spark, small_dir).first()
     assert row.categories == [r.country for r in ordered]
+
+
+def test_latest_post_versions(spark, duck, scale):
+    got = archive.latest_post_versions(spark, scale)
+    exp = duck(scale).sql(
+        "SELECT post_id, max(captured_at) AS captured_at, count(*) AS deliveries FROM posts GROUP BY 1").fetchall()
+    rows = got.select("post_id", "captured_at", "deliveries").collect()
+    assert bag(rows) == bag(exp)
