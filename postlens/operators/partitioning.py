@@ -13,9 +13,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
+def _has_exchange(df: DataFrame) -> bool:
+    return "Exchange" in df._jdf.queryExecution().executedPlan().toString()
+
+
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin repartition when ``df`` has fewer partitions than the cluster has cores."""
-    if df.isStreaming:
+    """Round-robin repartition when ``df`` has fewer partitions than the cluster has cores.
+
+    Only shuffle-free plans (scans, filters, projections) are inspected:
+    counting their partitions plans the file splits and runs nothing.  A plan
+    that already shuffles has as many partitions as the shuffle gives it.
+    """
+    if df.isStreaming or _has_exchange(df):
         return df
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
