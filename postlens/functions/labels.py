@@ -60,11 +60,11 @@ def load_dictionary(taxonomy: DataFrame, name: str, default: str | None = None,
             .select("label", "priority", keyword.alias("keyword"))
             .where(F.col("keyword").isNotNull())
             .distinct())
-    size = rows.count()
-    if size > max_keywords:
-        raise DictionaryTooLarge(f"taxonomy {name!r} has {size} keywords (> {max_keywords})")
+    collected = rows.limit(max_keywords + 1).collect()
+    if len(collected) > max_keywords:
+        raise DictionaryTooLarge(f"taxonomy {name!r} has more than {max_keywords} keywords")
     by_label: dict[str, tuple[int, set[str]]] = {}
-    for r in rows.collect():
+    for r in collected:
         prio, kws = by_label.get(r["label"], (r["priority"], set()))
         kws.add(r["keyword"])
         by_label[r["label"]] = (min(prio, r["priority"]), kws)

@@ -114,13 +114,25 @@ def score_text(df: DataFrame, text: str, make_scorer: Callable[[], Callable[[pd.
     returns a function from a batch of texts to a batch of JSON strings.
     """
 
+    return df.withColumn(out, scorer_udf(make_scorer)(F.col(text)))
+
+
+def scorer_udf(make_scorer: Callable[[], Callable[[pd.Series], pd.Series]]):
+    """An iterator Pandas UDF (string -> string) around a per-task scorer."""
+
     @F.pandas_udf("string")
     def _score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         scorer = make_scorer()
         for batch in batches:
             yield scorer(batch)
 
-    return df.withColumn(out, _score(F.col(text)))
+    return _score
+
+
+def register_scorer(spark, name: str, make_scorer: Callable[[], Callable[[pd.Series], pd.Series]]) -> str:
+    """Register a scorer as the SQL function ``name(text) -> scores JSON`` for this session."""
+    spark.udf.register(name, scorer_udf(make_scorer))
+    return name
 
 
 def _bucket(token: str, buckets: int) -> int:
