@@ -50,3 +50,16 @@ def read_taxonomy(spark: SparkSession, base_dir: str) -> DataFrame:
 def read_track_phrases(spark: SparkSession, base_dir: str) -> DataFrame:
     """The stream filter's track list: position, phrase."""
     return read_table(spark, base_dir, "track_phrases")
+
+
+def taxonomy_table(spark: SparkSession, dictionaries: dict[str, list[tuple[str, list[str]]]]) -> DataFrame:
+    """A ``(taxonomy, label, priority, keyword)`` table from dictionaries kept in code.
+
+    Each dictionary is a list of ``(label, keywords)`` in priority order;
+    priority 1 goes to the first label.
+    """
+    rows = [(name, label, i + 1, kw)
+            for name, labels in dictionaries.items()
+            for i, (label, keywords) in enumerate(labels)
+            for kw in keywords]
+    return spark.createDataFrame(rows, "taxonomy string, label string, priority int, keyword string")

@@ -8,7 +8,7 @@ import os
 
 import pytest
 
-from postlens.plans import age, archive, countries, feed, labels, lines, oracles, terms
+from postlens.plans import accounts, age, archive, countries, feed, labels, lines, oracles, terms
 from tests.helpers import bag, same_as_sql
 
 CASES = [
@@ -23,6 +23,8 @@ CASES = [
     (countries.lang_long_tail, countries.LANG_LONG_TAIL_SQL),
     (countries.geo_filter_posts, countries.GEO_FILTER_SQL),
     (archive.hashtag_counts, archive.HASHTAG_COUNTS_SQL),
+    (accounts.account_share, accounts.ACCOUNT_SHARE_SQL),
+    (accounts.capture_lag_report, accounts.CAPTURE_LAG_SQL),
     (terms.clean_term_list, terms.CLEAN_TERMS_SQL),
     (terms.top_terms_report, terms.TOP_TERMS_SQL),
     (terms.contains_join_term_counts, terms.CONTAINS_JOIN_COUNTS_SQL),
