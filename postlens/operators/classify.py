@@ -44,8 +44,8 @@ def training_rows(labelled: DataFrame, text: str = "text", label: str = "age_ban
 
 
 def fit_text_classifier(train: DataFrame, text: str = "text", label: str = "label",
-                        num_features: int = 1 << 16, reg_param: float = 0.02,
-                        max_iter: int = 50) -> PipelineModel:
+                        num_features: int = 1 << 15, reg_param: float = 0.02,
+                        max_iter: int = 30) -> PipelineModel:
     """Fit tokenizer + hashed TF-IDF + logistic regression on cleaned text."""
     data = train.select(clean_text(F.col(text)).alias("clean"), F.col(label).alias("label"))
     pipeline = Pipeline(stages=[
