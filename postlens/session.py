@@ -32,17 +32,16 @@ def build_session(app_name: str = "postlens", master: str | None = None,
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir`` (or the context's own).
+    """The shared folder where jobs keep checkpoints and intermediate tables.
 
-    Every node of a cluster can read and write it, so it is where jobs cut
-    lineage, keep streaming checkpoints and write intermediate tables.
+    ``spark.checkpoint.dir`` (or the context's checkpoint folder) names it;
+    every node of a cluster can read and write it.  Without one, the
+    session's warehouse folder, also shared storage on a cluster, holds a
+    ``_postlens`` subfolder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise ValueError(
-            "spark.checkpoint.dir is not set; set it to a folder shared by the cluster")
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_postlens"
     return root.rstrip("/")
 
 
