@@ -67,6 +67,12 @@ FROM c GROUP BY 1, 3
 
 GEO_FILTER_SQL = "SELECT post_id, coordinates, place FROM posts WHERE coordinates IS NOT NULL"
 
+COUNTRY_CHART_SERIES_SQL = """
+SELECT list(country ORDER BY count DESC, country ASC NULLS LAST) AS categories,
+       CAST(to_json(list({'name': country, 'y': count} ORDER BY count DESC, country ASC NULLS LAST)) AS VARCHAR) AS series
+FROM (""" + COUNTRY_COUNTS_SQL + """)
+"""
+
 JSON_ROUND_TRIP_SQL = "SELECT country, count FROM (" + COUNTRY_COUNTS_SQL + ")"
 
 

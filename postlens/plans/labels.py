@@ -51,6 +51,44 @@ FROM p LEFT JOIN f a ON a.rid = p.rid AND a.taxonomy = 'activity'
        LEFT JOIN f r ON r.rid = p.rid AND r.taxonomy = 'risk'
 """
 
+POST_ALL_ACTIVITIES_SQL = POST_MATCHES_SQL + """
+SELECT p.post_id, coalesce(l.labels, []::VARCHAR[]) AS labels FROM p LEFT JOIN (
+  SELECT rid, list(label ORDER BY prio, label) AS labels FROM m WHERE taxonomy = 'activity' GROUP BY 1
+) l ON l.rid = p.rid
+"""
+
+TAXONOMY_ISSUES_SQL = """
+WITH t AS (SELECT taxonomy, label, priority, keyword FROM taxonomy),
+trimmed AS (SELECT *, regexp_replace(keyword, '^\\s+|\\s+$', '', 'g') AS tk FROM t),
+pairs AS (SELECT DISTINCT taxonomy, label, keyword FROM t),
+lp AS (SELECT DISTINCT taxonomy, label, priority FROM t)
+SELECT DISTINCT * FROM (
+  SELECT taxonomy, label, keyword, 'duplicate_row' AS issue FROM t
+  GROUP BY taxonomy, label, priority, keyword HAVING count(*) > 1
+  UNION ALL SELECT taxonomy, label, keyword, 'upper_case' FROM t WHERE keyword <> lower(keyword)
+  UNION ALL SELECT taxonomy, label, keyword, 'edge_space' FROM trimmed WHERE keyword <> tk
+  UNION ALL SELECT taxonomy, label, keyword, 'empty_keyword' FROM trimmed WHERE tk = ''
+  UNION ALL SELECT p.taxonomy, p.label, p.keyword, 'shared_keyword' FROM pairs p
+    WHERE (SELECT count(*) FROM pairs q WHERE q.taxonomy = p.taxonomy AND q.keyword = p.keyword) > 1
+  UNION ALL SELECT taxonomy, label, NULL, 'priority_conflict' FROM lp
+    GROUP BY taxonomy, label HAVING count(*) > 1
+  UNION ALL SELECT a.taxonomy, a.label, NULL, 'priority_conflict' FROM lp a JOIN lp b
+    ON a.taxonomy = b.taxonomy AND a.priority = b.priority AND a.label <> b.label
+)
+"""
+
+DEAD_LABELS_SQL = """
+WITH lp AS (SELECT taxonomy, label, min(priority) AS priority FROM taxonomy GROUP BY 1, 2),
+k AS (SELECT DISTINCT t.taxonomy, t.label, lp.priority, t.keyword, t.keyword = lower(t.keyword) AS usable
+      FROM taxonomy t JOIN lp USING (taxonomy, label)),
+alive AS (SELECT * FROM k WHERE usable AND NOT EXISTS (
+  SELECT 1 FROM k s WHERE s.taxonomy = k.taxonomy AND s.priority < k.priority AND contains(k.keyword, s.keyword)))
+SELECT taxonomy, label, CAST(priority AS INTEGER) AS priority,
+       CASE WHEN bool_or(usable) THEN 'shadowed' ELSE 'upper_case_only' END AS reason
+FROM k GROUP BY taxonomy, label, priority
+HAVING NOT EXISTS (SELECT 1 FROM alive a WHERE a.taxonomy = k.taxonomy AND a.label = k.label)
+"""
+
 ACTIVITY_BY_COUNTRY_SQL = POST_MATCHES_SQL + """
 SELECT p.place.country AS country, coalesce(a.label, 'Others') AS activity, count(*) AS count
 FROM p LEFT JOIN f a ON a.rid = p.rid AND a.taxonomy = 'activity' GROUP BY 1, 2

@@ -52,6 +52,12 @@ ACTIVITY_RANKING_SQL = _ranking_sql("activity", "Others")
 MODE_COUNTS_SQL = _ranking_sql("mode", "Not_Defined")
 RISK_COUNTS_SQL = _ranking_sql("risk", "Not_Risky")
 
+RISK_CHART_SERIES_SQL = f"""
+SELECT list(word ORDER BY count DESC, word) AS categories,
+       CAST(to_json(list({{'name': word, 'y': count}} ORDER BY count DESC, word)) AS VARCHAR) AS series
+FROM ({RISK_COUNTS_SQL})
+"""
+
 ACTIVITY_WORD_WEIGHTS_SQL = f"""
 SELECT word, count, CAST(10 + floor(count / 100) AS BIGINT) AS size,
        CAST(floor(count / 100) AS BIGINT) AS font_px FROM ({ACTIVITY_RANKING_SQL})

@@ -21,3 +21,31 @@ SELECT CASE WHEN {STATUS_OBJECT_SQL} THEN json_extract_string(value, '$.place.co
 WHERE {STATUS_OBJECT_SQL} AND CASE WHEN {STATUS_OBJECT_SQL} THEN json_type(value, '$.text') = 'VARCHAR' END
 GROUP BY 1
 """
+
+PARSE_FEED_LINES_SQL = f"""
+SELECT seq,
+  CASE WHEN ok THEN TRY_CAST(json_extract(value, '$.id') AS BIGINT) END AS post_id,
+  CASE WHEN ok AND json_type(value, '$.text') = 'VARCHAR' THEN json_extract_string(value, '$.text') END AS text,
+  CASE WHEN ok THEN TRY_CAST(json_extract(value, '$.user.id') AS BIGINT) END AS user_id,
+  CASE WHEN ok THEN json_extract_string(value, '$.place.country') END AS country,
+  CASE WHEN ok THEN json_extract_string(value, '$.lang') END AS lang,
+  CASE WHEN ok THEN TRY_CAST(json_extract(value, '$.coordinates.coordinates[0]') AS DOUBLE) END AS lon,
+  CASE WHEN ok THEN TRY_CAST(json_extract(value, '$.coordinates.coordinates[1]') AS DOUBLE) END AS lat,
+  CASE WHEN ok AND json_type(value, '$.entities.hashtags') = 'ARRAY'
+       THEN json_extract_string(value, '$.entities.hashtags[*].text') END AS hashtags,
+  CASE WHEN NOT ok THEN value END AS corrupt_record
+FROM (SELECT seq, value, {STATUS_OBJECT_SQL} AS ok FROM feed)
+"""
+
+ARCHIVE_FEED_STREAM_SQL = f"""
+SELECT seq, TRY_CAST(json_extract(value, '$.id') AS BIGINT) AS post_id,
+  try_strptime(json_extract_string(value, '$.created_at'), '%a %b %d %H:%M:%S %z %Y') AS created_at,
+  json_extract_string(value, '$.text') AS text,
+  TRY_CAST(json_extract(value, '$.user.id') AS BIGINT) AS user_id,
+  json_extract_string(value, '$.place.country') AS country,
+  json_extract_string(value, '$.lang') AS lang,
+  coalesce(json_type(value, '$.coordinates') = 'OBJECT', false) AS has_geo,
+  value
+FROM feed
+WHERE {STATUS_OBJECT_SQL} AND CASE WHEN {STATUS_OBJECT_SQL} THEN json_type(value, '$.text') = 'VARCHAR' END
+"""

@@ -27,6 +27,8 @@ SELECT t.value, count(*) AS count FROM posts p JOIN t ON contains(p.text, t.valu
 GROUP BY t.value ORDER BY count DESC, t.value LIMIT 20
 """
 
+APPROX_TOP_TERMS_SQL = "SELECT value, count AS count_estimate FROM (" + TOP_TERMS_SQL + ")"
+
 CONTAINS_JOIN_COUNTS_SQL = """
 SELECT l.line_no, l.value, count(*) AS count
 FROM posts p JOIN term_lines l ON contains(p.text, l.value)

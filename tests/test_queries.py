@@ -17,6 +17,13 @@ CASES = [
     (countries.country_counts_excluding, countries.COUNTRY_EXCLUDING_SQL),
     (countries.json_report_round_trip, countries.JSON_ROUND_TRIP_SQL),
     (countries.top_countries, countries.TOP_COUNTRIES_SQL),
+    (countries.country_chart_series, countries.COUNTRY_CHART_SERIES_SQL),
+    (terms.approx_top_terms, terms.APPROX_TOP_TERMS_SQL),
+    (labels.post_all_activities, labels.POST_ALL_ACTIVITIES_SQL),
+    (labels.taxonomy_issue_list, labels.TAXONOMY_ISSUES_SQL),
+    (labels.taxonomy_dead_labels, labels.DEAD_LABELS_SQL),
+    (lines.risk_chart_series, lines.RISK_CHART_SERIES_SQL),
+    (feed.parse_feed, oracles.PARSE_FEED_LINES_SQL),
     (countries.post_country, countries.POST_COUNTRY_SQL),
     (countries.total_posts, countries.TOTAL_POSTS_SQL),
     (countries.lang_counts, countries.LANG_COUNTS_SQL),

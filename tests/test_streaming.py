@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from postlens.functions.labels import load_dictionary
+from postlens.plans.oracles import ARCHIVE_FEED_STREAM_SQL
 from postlens.operators.labelling import label_columns, label_counts, post_lines
 from postlens.operators.track import phrase_table, track_filter
 from postlens.sources.feed import status_lines, with_status
@@ -16,6 +17,8 @@ from postlens.streaming.feed import (
     start_label_counts,
 )
 
+from tests.helpers import same_as_sql
+
 CHUNKS = 6
 
 
@@ -90,7 +93,7 @@ def test_capture_cap_and_restart(spark, small_dir, chunks, fresh_dir, limit, geo
     assert set(captured) <= allowed
 
 
-def test_archive_exactly_once(spark, small_dir, chunks, fresh_dir):
+def test_archive_exactly_once(spark, duck, small_dir, chunks, fresh_dir):
     src, out, ckpt = f"{fresh_dir}/src", f"{fresh_dir}/out", f"{fresh_dir}/ckpt"
     deliver(chunks[:4], src)
     run(start_archive(read_feed_stream(spark, src, 1), out, ckpt))
@@ -100,3 +103,4 @@ def test_archive_exactly_once(spark, small_dir, chunks, fresh_dir):
     expected = status_lines(read_feed(spark, small_dir))
     assert archived.count() == expected.count() == archived.select("seq").distinct().count()
     assert {r.seq for r in archived.select("seq").collect()} == {r.seq for r in expected.select("seq").collect()}
+    same_as_sql(archived, duck(small_dir), ARCHIVE_FEED_STREAM_SQL)
