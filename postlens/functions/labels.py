@@ -25,6 +25,7 @@ DEFAULT_LABELS = {"activity": "Others", "mode": "Not_Defined", "risk": "Not_Risk
 
 # Largest dictionary compiled into an expression; beyond it, use the join path.
 MAX_EXPRESSION_KEYWORDS = 5000
+MAX_EXPRESSION_BYTES = 1 << 20
 
 
 class DictionaryTooLarge(ValueError):
@@ -61,8 +62,9 @@ def load_dictionary(taxonomy: DataFrame, name: str, default: str | None = None,
             .where(F.col("keyword").isNotNull())
             .distinct())
     collected = rows.limit(max_keywords + 1).collect()
-    if len(collected) > max_keywords:
-        raise DictionaryTooLarge(f"taxonomy {name!r} has more than {max_keywords} keywords")
+    if len(collected) > max_keywords or sum(
+            len(r["keyword"].encode()) + len((r["label"] or "").encode()) for r in collected) > MAX_EXPRESSION_BYTES:
+        raise DictionaryTooLarge(f"taxonomy {name!r} is too large for one expression")
     by_label: dict[str, tuple[int, set[str]]] = {}
     for r in collected:
         prio, kws = by_label.get(r["label"], (r["priority"], set()))

@@ -30,3 +30,21 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     if df.rdd.getNumPartitions() >= target:
         return df
     return df.repartition(target)
+
+
+# Broadcast sides are shipped whole to every executor; keep them well below
+# executor memory.
+MAX_BROADCAST_ROWS = 100_000
+MAX_BROADCAST_BYTES = 64 << 20
+
+
+def fits_broadcast(df: DataFrame, text_cols: list[str], max_rows: int = MAX_BROADCAST_ROWS,
+                   max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows and its text columns at most ``max_bytes``.
+
+    One small aggregate job over the candidate side; the large side is not read.
+    """
+    from pyspark.sql import functions as F
+    size = sum((F.coalesce(F.octet_length(F.col(c)), F.lit(0)) for c in text_cols), F.lit(0))
+    stats = df.agg(F.count(F.lit(1)).alias("rows"), F.sum(size).alias("bytes")).first()
+    return stats["rows"] <= max_rows and (stats["bytes"] or 0) <= max_bytes

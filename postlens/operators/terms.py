@@ -16,9 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.functions.text import trim_whitespace
-from postlens.operators.partitioning import spread
+from postlens.operators.partitioning import MAX_BROADCAST_ROWS, fits_broadcast, spread
 
-MAX_BROADCAST_TERMS = 100_000
 NGRAM = 4
 
 
@@ -37,12 +36,8 @@ def clean_terms(term_lines: DataFrame, value: str = "value", line_no: str | None
             .groupBy(out).agg(F.min(line_no).cast("int").alias("first_line")))
 
 
-def _size_checked(df: DataFrame, limit: int) -> bool:
-    return df.limit(limit + 1).count() <= limit
-
-
 def contains_join(left: DataFrame, right: DataFrame, text: str, term: str,
-                  max_broadcast: int = MAX_BROADCAST_TERMS, ngram: int = NGRAM) -> DataFrame:
+                  max_broadcast: int = MAX_BROADCAST_ROWS, ngram: int = NGRAM) -> DataFrame:
     """Inner join of ``left`` rows with ``right`` rows whose ``term`` occurs in ``text``.
 
     One output row per (left row, right row) pair, however often the term
@@ -50,7 +45,8 @@ def contains_join(left: DataFrame, right: DataFrame, text: str, term: str,
     text.  Column names of the two sides must not clash.
     """
     cond = F.col(text).contains(F.col(term))
-    if _size_checked(right, max_broadcast):
+    text_cols = [c for c, t in right.dtypes if t == "string"]
+    if fits_broadcast(right, text_cols, max_rows=max_broadcast):
         return spread(left).join(F.broadcast(right), cond, "inner")
     return _ngram_contains_join(left, right, text, term, ngram, max_broadcast)
 
@@ -66,7 +62,8 @@ def _ngram_contains_join(left: DataFrame, right: DataFrame, text: str, term: str
     exploded = left.where(F.length(text) >= n).withColumn(gram, F.explode(grams))
     long_pairs = (exploded.join(long_terms, gram, "inner")
                   .where(F.col(text).contains(F.col(term))).drop(gram))
-    if not _size_checked(short_terms, max_broadcast):
+    if not fits_broadcast(short_terms, [c for c, t in right.dtypes if t == "string"],
+                          max_rows=max_broadcast):
         raise ValueError("too many terms shorter than the n-gram length to broadcast")
     short_pairs = left.join(F.broadcast(short_terms), F.col(text).contains(F.col(term)), "inner")
     return long_pairs.unionByName(short_pairs)

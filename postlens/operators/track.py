@@ -16,9 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.functions.text import word_tokens
-from postlens.operators.partitioning import spread
+from postlens.operators.partitioning import fits_broadcast, spread
 
-MAX_PHRASES = 100_000
 
 
 def phrase_table(track_phrases: DataFrame, phrase: str = "phrase") -> DataFrame:
@@ -28,8 +27,8 @@ def phrase_table(track_phrases: DataFrame, phrase: str = "phrase") -> DataFrame:
            .where(F.size("tokens") > 0)
            .select("tokens", F.array_join("tokens", " ").alias("phrase"))
            .dropDuplicates(["phrase"]))
-    if out.limit(MAX_PHRASES + 1).count() > MAX_PHRASES:
-        raise ValueError(f"track list has more than {MAX_PHRASES} phrases")
+    if not fits_broadcast(out, ["phrase"]):
+        raise ValueError("track list is too large to broadcast")
     return out
 
 
