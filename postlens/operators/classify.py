@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from postlens.functions.scores import NOT_DEFINED
 from postlens.functions.text import clean_text
+from postlens.operators.partitioning import spread
 
 # The six age bands of the classifier's answers.
 AGE_BANDS = ("13-17", "18-25", "26-35", "36-50", "51-65", "65-100")
@@ -77,7 +78,7 @@ def predict_classes(model: PipelineModel, df: DataFrame, text: str = "text",
     # The model's own columns get fixed names; park the caller's columns under
     # private ones so none is overwritten.
     parked = {c: f"_keep_{i}" for i, c in enumerate(keep)}
-    with_text = df.where(F.col(text).isNotNull()).select(
+    with_text = spread(df.where(F.col(text).isNotNull())).select(
         *[F.col(c).alias(parked[c]) for c in keep], clean_text(F.col(text)).alias("clean"))
     scored = model.transform(with_text.withColumn("label", F.lit(labels[0])))
     pred = F.element_at(F.array(*[F.lit(x) for x in labels]),
@@ -114,7 +115,7 @@ def score_text(df: DataFrame, text: str, make_scorer: Callable[[], Callable[[pd.
     returns a function from a batch of texts to a batch of JSON strings.
     """
 
-    return df.withColumn(out, scorer_udf(make_scorer)(F.col(text)))
+    return spread(df).withColumn(out, scorer_udf(make_scorer)(F.col(text)))
 
 
 def scorer_udf(make_scorer: Callable[[], Callable[[pd.Series], pd.Series]]):
