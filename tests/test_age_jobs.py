@@ -90,3 +90,50 @@ def test_age_band_by_activity(spark, folder):
     assert sum(abs(got.get(k, 0) - counts.get(k, 0)) for k in set(got) | set(counts)) <= ambiguous
     if ambiguous == 0:
         assert got == counts
+
+
+def brute_scores(response):
+    if response is None:
+        return None
+    try:
+        obj = json.loads(response)
+    except ValueError:
+        return None
+    if not isinstance(obj, dict):
+        return None
+    if any(isinstance(v, bool) or not isinstance(v, (int, float)) for v in obj.values()):
+        return None
+    return {k: float(v) for k, v in obj.items()}
+
+
+def same_scores(a, b):
+    if a is None or b is None:
+        return a is b
+    return a.keys() == b.keys() and all(
+        (math.isnan(a[k]) and math.isnan(b[k])) or a[k] == b[k] for k in a)
+
+
+def test_parse_age_scores(spark, folder):
+    scores = pd.read_parquet(os.path.join(folder, "age_scores.parquet"))
+    expected = {r.response_id: brute_scores(r.response) for r in scores.itertuples()}
+    got = {r.response_id: r.scores for r in age.parse_age_scores(spark, folder).collect()}
+    assert got.keys() == expected.keys()
+    assert all(same_scores(got[k], expected[k]) for k in got)
+
+
+def test_age_band_counts_report(spark, folder):
+    posts, bands = latest_bands(folder)
+    counts = {}
+    for pid, text in zip(posts.post_id, posts.text):
+        band = NOT_DEFINED if text is None else bands[pid][0]
+        counts[band] = counts.get(band, 0) + 1
+    got = {r.ageGroup: r["count"] for r in age.age_band_counts_report(spark, folder).collect()}
+    assert got == counts
+
+
+def test_age_band_counts_model_laws(spark, small_dir):
+    posts = pd.read_parquet(os.path.join(small_dir, "posts.parquet"), columns=["text"])
+    got = {r.ageGroup: r["count"] for r in age.age_band_counts_model(spark, small_dir).collect()}
+    assert sum(got.values()) == len(posts)
+    assert got.get(NOT_DEFINED, 0) == posts.text.isna().sum()
+    assert set(got) - {NOT_DEFINED} <= {"13-17", "18-25", "26-35", "36-50", "51-65", "65-100"}
