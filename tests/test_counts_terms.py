@@ -1,7 +1,6 @@
 """Roll-ups, rankings, chart tables and the contains join."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from postlens.operators.counts import rollup_tail, rollup_tail_by_regroup, top_k, top_k_per_group
 from postlens.operators.reports import chart_series, exclude_keys, word_weights

@@ -3,7 +3,6 @@
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from postlens.functions.labels import load_dictionary
 from postlens.functions.sql import register_label_functions

@@ -3,7 +3,6 @@
 import datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from postlens.functions.scores import is_json_object, parse_scores, top_class
 from postlens.operators.age import band_per_post_row_counts, latest_band_per_post
