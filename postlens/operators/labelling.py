@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.functions.labels import (
-    Dictionary, all_labels, any_keyword, first_label, label_combination, label_words,
-    load_dictionary,
+    DEFAULT_LABELS, MAX_EXPRESSION_KEYWORDS, Dictionary, DictionaryTooLarge, all_labels,
+    any_keyword, first_label, label_combination, label_words, load_dictionary,
 )
 from postlens.functions.text import lower_text
 from postlens.operators.partitioning import spread
 from postlens.operators.terms import contains_join
+from postlens.session import scratch_path
 
 TEXT_KEY = '"text":'
 LOWERED = "_lowered_text"
@@ -113,3 +114,33 @@ def first_label_by_join(df: DataFrame, text: str, taxonomy: DataFrame, name: str
             .withColumn(out, F.coalesce(F.col("_best._label"), F.lit(default)))
             .drop("_rid", "_best"))
 
+
+
+def label_with_taxonomy(df: DataFrame, text: str, taxonomy: DataFrame, names: dict[str, str],
+                        fold_keywords: bool = True,
+                        max_keywords: int = MAX_EXPRESSION_KEYWORDS) -> DataFrame:
+    """Add a first-match label column per taxonomy (``names``: taxonomy -> column).
+
+    Dictionaries that fit are compiled into expressions (no shuffle).  Larger
+    ones go through ``first_label_by_join``; for that path the rows first get
+    ids in a table written under the checkpoint root, so a recomputed task can
+    never renumber rows between the two sides of the join.
+    """
+    compiled, large = {}, []
+    for name in names:
+        try:
+            compiled[name] = load_dictionary(taxonomy, name, fold_keywords=fold_keywords,
+                                             max_keywords=max_keywords)
+        except DictionaryTooLarge:
+            large.append(name)
+    out = label_columns(df, text, compiled, names={k: names[k] for k in compiled}) if compiled else df
+    if not large:
+        return out
+    spark = df.sparkSession
+    path = scratch_path(spark, "labelled_rows")
+    out.withColumn("_row_id", F.monotonically_increasing_id()).write.parquet(path)
+    staged = spark.read.parquet(path)
+    for name in large:
+        staged = first_label_by_join(staged, text, taxonomy, name, DEFAULT_LABELS.get(name),
+                                     "_row_id", fold_keywords=fold_keywords, out=names[name])
+    return staged.drop("_row_id")

@@ -14,11 +14,11 @@ from postlens.operators.classify import (
     fit_hashed_naive_bayes, fit_text_classifier, holdout_accuracy, load_model,
     predict_classes, save_model, score_text, training_rows,
 )
-from postlens.operators.labelling import label_columns
+from postlens.operators.labelling import label_with_taxonomy
 from postlens.operators.partitioning import spread
-from postlens.plans.common import dictionary, output_folder
+from postlens.plans.common import output_folder
 from postlens.sinks.reports import read_json_report, write_json_report
-from postlens.sources.tables import read_age_labels, read_age_scores, read_posts
+from postlens.sources.tables import read_age_labels, read_age_scores, read_posts, read_taxonomy
 
 AGE_REPORT_SCHEMA = "ageGroup STRING, count BIGINT"
 HOLDOUT_MODULUS = 5
@@ -73,8 +73,7 @@ def age_band_by_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     partitioned by post_id, so joining them needs no further exchange.
     """
     posts = read_posts(spark, data_dir).select("post_id", "text", "captured_at")
-    activity = dictionary(spark, data_dir, "activity", fold_keywords=True)
-    labelled = label_columns(posts, "text", {"activity": activity})
+    labelled = label_with_taxonomy(posts, "text", read_taxonomy(spark, data_dir), {"activity": "activity"})
     per_post = labelled.groupBy("post_id").agg(
         F.max_by("activity", "captured_at").alias("activity"),
         F.max(F.col("text").isNotNull()).alias("has_text"))

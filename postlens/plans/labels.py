@@ -17,7 +17,7 @@ from postlens.functions.text import lower_text
 from postlens.functions.sql import register_label_functions
 from postlens.operators.counts import share
 from postlens.operators.labelling import (
-    LOWERED, dictionaries, label_columns, with_all_labels, with_any_keyword,
+    LOWERED, dictionaries, label_with_taxonomy, with_all_labels, with_any_keyword,
     with_label_combination, with_lowered,
 )
 from postlens.operators.partitioning import spread
@@ -151,8 +151,9 @@ def _dicts(spark: SparkSession, data_dir: str, names=("activity", "mode", "risk"
 
 def labelled_posts(spark: SparkSession, data_dir: str, columns=("post_id",),
                    names=("activity", "mode", "risk")) -> DataFrame:
+    """Posts with one first-match label column per taxonomy (keywords folded)."""
     posts = _posts(spark, data_dir).select(*columns, "text")
-    return label_columns(posts, "text", _dicts(spark, data_dir, names))
+    return label_with_taxonomy(posts, "text", read_taxonomy(spark, data_dir), {n: n for n in names})
 
 
 def post_labels(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

@@ -11,13 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from postlens.operators.labelling import (
-    label_columns, label_counts, mention_words, post_lines, with_label_combination,
+    label_counts, label_with_taxonomy, mention_words, post_lines, with_label_combination,
 )
 from postlens.operators.reports import chart_series, word_weights
 from postlens.plans.common import by_count, dictionary, output_folder
 from postlens.sinks.reports import read_csv_report, write_csv_report
 from postlens.sources.tables import read_feed, read_taxonomy
-from postlens.operators.labelling import dictionaries
 
 REPORT_SCHEMA = "word STRING, count BIGINT"
 DEFAULTS = {"activity": "Others", "mode": "Not_Defined", "risk": "Not_Risky"}
@@ -90,9 +89,9 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _first_label_counts(spark: SparkSession, data_dir: str, taxonomy: str) -> DataFrame:
-    d = dictionary(spark, data_dir, taxonomy, fold_keywords=False)
-    labelled = label_columns(_lines(spark, data_dir).select("value"), "value", {taxonomy: d},
-                             names={taxonomy: "word"})
+    labelled = label_with_taxonomy(_lines(spark, data_dir).select("value"), "value",
+                                   read_taxonomy(spark, data_dir), {taxonomy: "word"},
+                                   fold_keywords=False)
     return label_counts(labelled, "word")
 
 
@@ -110,9 +109,9 @@ def post_lines_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_line_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per post line: activity, mode and risk labels (keywords as stored)."""
-    dicts = dictionaries(read_taxonomy(spark, data_dir), fold_keywords=False)
-    return label_columns(_lines(spark, data_dir), "value", dicts).select(
-        "seq", "activity", "mode", "risk")
+    names = {n: n for n in ("activity", "mode", "risk")}
+    return label_with_taxonomy(_lines(spark, data_dir), "value", read_taxonomy(spark, data_dir),
+                               names, fold_keywords=False).select("seq", "activity", "mode", "risk")
 
 
 def activity_ranking(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from postlens.functions.labels import load_dictionary
 from postlens.functions.sql import register_label_functions
 from postlens.operators.labelling import (
-    first_label_by_join, label_columns, mention_words, post_lines, with_all_labels,
+    first_label_by_join, label_columns, label_with_taxonomy, mention_words, post_lines, with_all_labels,
     with_label_combination,
 )
 from postlens.operators.taxonomy_checks import dead_labels, taxonomy_issues
@@ -156,3 +156,11 @@ def test_taxonomy_checks(spark, taxonomy):
     dead = {(r.taxonomy, r.label): r.reason for r in dead_labels(taxonomy).collect()}
     assert dead == {("activity", "Yoga"): "upper_case_only", ("activity", "rafting"): "shadowed",
                     ("activity", "Theme Park"): "shadowed"}
+
+
+def test_large_dictionaries_use_the_join_path(spark, taxonomy, lines):
+    names = {"activity": "activity", "mode": "mode", "risk": "risk"}
+    compiled = label_with_taxonomy(lines, "value", taxonomy, names, fold_keywords=False)
+    joined = label_with_taxonomy(lines, "value", taxonomy, names, fold_keywords=False, max_keywords=2)
+    cols = ["seq", "activity", "mode", "risk"]
+    assert sorted(compiled.select(cols).collect()) == sorted(joined.select(cols).collect())
