@@ -9,7 +9,7 @@ contains join and a per-row ``min`` of ``(priority, label)``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlens.functions.labels import (
@@ -80,18 +80,17 @@ def label_counts(labels: DataFrame, label: str = "word", count: str = "count") -
     return labels.groupBy(label).agg(F.count(F.lit(1)).alias(count))
 
 
-def mention_words(df: DataFrame, text: str, d: Dictionary, unmatched=("NotCategorized", "Others"),
-                  out: str = "word") -> DataFrame:
-    """One row per word of every matching label of each row.
+def mention_words(labelled: DataFrame, labels: str = "labels",
+                  unmatched=("NotCategorized", "Others"), out: str = "word") -> DataFrame:
+    """One row per word of every label in the ``labels`` array of each row.
 
     Labels are split at single spaces (empty pieces dropped); rows with no
     label yield the ``unmatched`` words, or nothing when it is empty.
     """
-    labelled = with_all_labels(df.select(text), text, d, out="_labels")
-    labels = F.col("_labels")
+    col = F.col(labels)
     fallback = F.array(*[F.lit(w) for w in unmatched]) if unmatched else F.array().cast(
         "array<string>")
-    words = F.when(F.size(labels) > 0, label_words(labels)).otherwise(fallback)
+    words = F.when(F.size(col) > 0, label_words(col)).otherwise(fallback)
     return labelled.select(F.explode(words).alias(out))
 
 
@@ -116,6 +115,54 @@ def first_label_by_join(df: DataFrame, text: str, taxonomy: DataFrame, name: str
 
 
 
+def _stage_with_ids(df: DataFrame) -> DataFrame:
+    """``df`` plus ``_row_id``, written under the checkpoint root so ids never change."""
+    spark = df.sparkSession
+    path = scratch_path(spark, "labelled_rows")
+    df.withColumn("_row_id", F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def all_labels_by_join(df: DataFrame, text: str, taxonomy: DataFrame, name: str, row_id: str,
+                       fold_keywords: bool = True, out: str = "labels") -> DataFrame:
+    """Every matching label (priority order, each once) for dictionaries of any size.
+
+    Texts are paired with the keywords they contain by the contains join; each
+    row gathers its distinct labels, at most the dictionary's label count.
+    """
+    kw = F.lower("keyword") if fold_keywords else F.col("keyword")
+    prio = taxonomy.where(F.col("taxonomy") == name).groupBy("label").agg(
+        F.min("priority").alias("_prio"))
+    keywords = (taxonomy.where(F.col("taxonomy") == name)
+                .select(kw.alias("_kw"), F.col("label").alias("_label")).distinct()
+                .join(prio.withColumnRenamed("label", "_label"), "_label"))
+    texts = spread(df).select(F.col(row_id).alias("_rid"), lower_text(F.col(text)).alias("_low"))
+    found = (contains_join(texts, keywords, "_low", "_kw")
+             .select("_rid", "_prio", "_label").distinct()
+             .groupBy("_rid").agg(F.sort_array(F.collect_list(F.struct("_prio", "_label"))).alias("_found")))
+    labels = F.coalesce(F.transform("_found", lambda e: e["_label"]), F.array().cast("array<string>"))
+    return (df.join(found, df[row_id] == found["_rid"], "left")
+            .withColumn(out, labels).drop("_rid", "_found"))
+
+
+def with_labels_array(df: DataFrame, text: str, taxonomy: DataFrame, name: str,
+                      out: str = "labels", fold_keywords: bool = True,
+                      max_keywords: int = MAX_EXPRESSION_KEYWORDS) -> DataFrame:
+    """Add every matching label of one taxonomy, compiled when it fits, else by join."""
+    try:
+        d = load_dictionary(taxonomy, name, fold_keywords=fold_keywords, max_keywords=max_keywords)
+    except DictionaryTooLarge:
+        staged = _stage_with_ids(df)
+        return all_labels_by_join(staged, text, taxonomy, name, "_row_id",
+                                  fold_keywords=fold_keywords, out=out).drop("_row_id")
+    return with_all_labels(df, text, d, out=out)
+
+
+def combination_of(labels: str, default: str) -> Column:
+    """Labels joined by one space, or ``default`` when there are none."""
+    return F.coalesce(F.nullif(F.array_join(F.col(labels), " "), F.lit("")), F.lit(default))
+
+
 def label_with_taxonomy(df: DataFrame, text: str, taxonomy: DataFrame, names: dict[str, str],
                         fold_keywords: bool = True,
                         max_keywords: int = MAX_EXPRESSION_KEYWORDS) -> DataFrame:
@@ -136,10 +183,7 @@ def label_with_taxonomy(df: DataFrame, text: str, taxonomy: DataFrame, names: di
     out = label_columns(df, text, compiled, names={k: names[k] for k in compiled}) if compiled else df
     if not large:
         return out
-    spark = df.sparkSession
-    path = scratch_path(spark, "labelled_rows")
-    out.withColumn("_row_id", F.monotonically_increasing_id()).write.parquet(path)
-    staged = spark.read.parquet(path)
+    staged = _stage_with_ids(out)
     for name in large:
         staged = first_label_by_join(staged, text, taxonomy, name, DEFAULT_LABELS.get(name),
                                      "_row_id", fold_keywords=fold_keywords, out=names[name])

@@ -12,13 +12,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.functions.labels import Dictionary, any_keyword, label_words
+from postlens.functions.labels import DEFAULT_LABELS, Dictionary, label_words
 from postlens.functions.text import lower_text
 from postlens.functions.sql import register_label_functions
 from postlens.operators.counts import share
 from postlens.operators.labelling import (
-    LOWERED, dictionaries, label_with_taxonomy, with_all_labels, with_any_keyword,
-    with_label_combination, with_lowered,
+    combination_of, dictionaries, label_with_taxonomy, with_labels_array,
 )
 from postlens.operators.partitioning import spread
 from postlens.operators.taxonomy_checks import dead_labels, taxonomy_issues
@@ -164,36 +163,35 @@ def post_labels(spark: SparkSession, data_dir: str, out: str | None = None) -> D
     return spark.read.parquet(path)
 
 
+def _taxonomy(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_taxonomy(spark, data_dir)
+
+
 def post_all_activities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every activity each post mentions, in priority order."""
-    d = _dicts(spark, data_dir, ("activity",))["activity"]
     posts = _posts(spark, data_dir).select("post_id", "text")
-    return with_all_labels(posts, "text", d).select("post_id", "labels")
+    return with_labels_array(posts, "text", _taxonomy(spark, data_dir), "activity").select(
+        "post_id", "labels")
 
 
 def post_risk_combination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per post: Not_Risky, Risky or both ('Not_Risky Risky')."""
-    d = _dicts(spark, data_dir, ("risk",))["risk"]
     posts = _posts(spark, data_dir).select("post_id", "text")
-    return with_label_combination(posts, "text", d).select("post_id", "combination")
-
-
-def _keywords(d: Dictionary) -> list[str]:
-    return sorted({k for _, _, kws in d.labels for k in kws})
+    labelled = with_labels_array(posts, "text", _taxonomy(spark, data_dir), "risk")
+    return labelled.select("post_id", combination_of("labels", DEFAULT_LABELS["risk"]).alias("combination"))
 
 
 def leisure_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Posts mentioning any activity keyword."""
-    d = _dicts(spark, data_dir, ("activity",))["activity"]
+    """Posts mentioning any activity keyword (any keyword means some label matches)."""
     posts = _posts(spark, data_dir).select("post_id", "text")
-    return with_any_keyword(posts, "text", _keywords(d)).where("matched").select("post_id", "text")
+    labelled = with_labels_array(posts, "text", _taxonomy(spark, data_dir), "activity")
+    return labelled.where(F.size("labels") > 0).select("post_id", "text")
 
 
 def activity_label_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per post, the words of each of its activity labels, one row each."""
-    d = _dicts(spark, data_dir, ("activity",))["activity"]
     posts = _posts(spark, data_dir).select("post_id", "text")
-    per_label = with_all_labels(posts, "text", d).select(
+    per_label = with_labels_array(posts, "text", _taxonomy(spark, data_dir), "activity").select(
         "post_id", F.explode("labels").alias("label"))
     return per_label.select("post_id", "label",
                             F.explode(label_words(F.array(F.col("label")))).alias("word"))
@@ -238,16 +236,16 @@ def keyword_hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per taxonomy: posts, posts with a match, and the share left at the default."""
-    names = [r["taxonomy"] for r in
-             read_taxonomy(spark, data_dir).select("taxonomy").distinct().collect()]
-    dicts = _dicts(spark, data_dir, tuple(names))
-    low = F.col(LOWERED)
+    taxonomy = _taxonomy(spark, data_dir)
+    names = sorted(r["taxonomy"] for r in taxonomy.select("taxonomy").distinct().collect())
+    labelled = _posts(spark, data_dir).select("text")
+    for i, name in enumerate(names):
+        labelled = with_labels_array(labelled, "text", taxonomy, name, out=f"l{i}")
     aggs = [F.count(F.lit(1)).alias("posts")] + [
-        F.count(F.when(any_keyword(low, _keywords(d)), 1)).alias(f"m{i}")
-        for i, d in enumerate(dicts.values())]
-    totals = with_lowered(_posts(spark, data_dir).select("text"), "text").agg(*aggs)
+        F.count(F.when(F.size(f"l{i}") > 0, 1)).alias(f"m{i}") for i in range(len(names))]
+    totals = labelled.agg(*aggs)
     rows = [totals.select(F.lit(n).alias("taxonomy"), "posts", F.col(f"m{i}").alias("matched"))
-            for i, n in enumerate(dicts)]
+            for i, n in enumerate(names)]
     out = reduce(DataFrame.unionByName, rows)
     return out.withColumn("unmatched_share", share(F.col("posts") - F.col("matched"), "posts"))
 

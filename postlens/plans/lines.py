@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from postlens.operators.labelling import (
-    label_counts, label_with_taxonomy, mention_words, post_lines, with_label_combination,
+    combination_of, label_counts, label_with_taxonomy, mention_words, post_lines, with_labels_array,
 )
 from postlens.operators.reports import chart_series, word_weights
-from postlens.plans.common import by_count, dictionary, output_folder
+from postlens.plans.common import by_count, output_folder
 from postlens.sinks.reports import read_csv_report, write_csv_report
 from postlens.sources.tables import read_feed, read_taxonomy
 
@@ -137,24 +137,27 @@ def risk_counts_report(spark: SparkSession, data_dir: str, out: str | None = Non
     return _save_csv(spark, risk_counts(spark, data_dir), "risk_counts_report", out)
 
 
+def _line_labels(spark: SparkSession, data_dir: str, taxonomy: str) -> DataFrame:
+    return with_labels_array(_lines(spark, data_dir).select("value"), "value",
+                             read_taxonomy(spark, data_dir), taxonomy, fold_keywords=False)
+
+
 def activity_mentions_report(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Multi-label activity word counts; unmatched lines count as NotCategorized and Others."""
-    d = dictionary(spark, data_dir, "activity", fold_keywords=False)
-    words = mention_words(_lines(spark, data_dir), "value", d)
+    words = mention_words(_line_labels(spark, data_dir, "activity"))
     return _save_csv(spark, label_counts(words, "word"), "activity_mentions_report", out)
 
 
 def mode_mentions_report(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Lines per mentioned recreation mode, with no default."""
-    d = dictionary(spark, data_dir, "mode", fold_keywords=False)
-    words = mention_words(_lines(spark, data_dir), "value", d, unmatched=())
+    words = mention_words(_line_labels(spark, data_dir, "mode"), unmatched=())
     return _save_csv(spark, label_counts(words, "word"), "mode_mentions_report", out)
 
 
 def risk_overlap_report(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Lines per risk combination: Not_Risky, Risky or 'Not_Risky Risky'."""
-    d = dictionary(spark, data_dir, "risk", fold_keywords=False)
-    combos = with_label_combination(_lines(spark, data_dir).select("value"), "value", d, out="word")
+    combos = _line_labels(spark, data_dir, "risk").select(
+        combination_of("labels", DEFAULTS["risk"]).alias("word"))
     return _save_csv(spark, label_counts(combos, "word"), "risk_overlap_report", out)
 
 

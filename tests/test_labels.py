@@ -7,8 +7,8 @@ from hypothesis import strategies as st
 from postlens.functions.labels import load_dictionary
 from postlens.functions.sql import register_label_functions
 from postlens.operators.labelling import (
-    first_label_by_join, label_columns, label_with_taxonomy, mention_words, post_lines, with_all_labels,
-    with_label_combination,
+    first_label_by_join, label_columns, label_with_taxonomy, mention_words, post_lines,
+    with_all_labels, with_label_combination, with_labels_array,
 )
 from postlens.operators.taxonomy_checks import dead_labels, taxonomy_issues
 
@@ -104,7 +104,8 @@ def test_all_labels_and_combination(spark, taxonomy, lines):
 
 def test_mention_words(spark, taxonomy, lines):
     act = load_dictionary(taxonomy, "activity", fold_keywords=False)
-    words = sorted(r.word for r in mention_words(post_lines(lines).where("seq in (2, 6, 7)"), "value", act).collect())
+    labelled = with_all_labels(post_lines(lines).where("seq in (2, 6, 7)"), "value", act)
+    words = sorted(r.word for r in mention_words(labelled).collect())
     assert words == sorted(["Water", "rafting", "NotCategorized", "Others", "Party", "Theme", "Park"])
 
 
@@ -164,3 +165,11 @@ def test_large_dictionaries_use_the_join_path(spark, taxonomy, lines):
     joined = label_with_taxonomy(lines, "value", taxonomy, names, fold_keywords=False, max_keywords=2)
     cols = ["seq", "activity", "mode", "risk"]
     assert sorted(compiled.select(cols).collect()) == sorted(joined.select(cols).collect())
+
+
+def test_large_dictionaries_give_the_same_label_arrays(spark, taxonomy, lines):
+    for name in ("activity", "risk"):
+        compiled = with_labels_array(lines, "value", taxonomy, name, fold_keywords=False)
+        joined = with_labels_array(lines, "value", taxonomy, name, fold_keywords=False, max_keywords=1)
+        assert sorted((r.seq, r.labels) for r in compiled.collect()) == sorted(
+            (r.seq, r.labels) for r in joined.collect())
