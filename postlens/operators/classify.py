@@ -14,6 +14,7 @@ Two ways to score text:
 
 from __future__ import annotations
 
+import itertools
 import json
 import zlib
 from collections.abc import Callable, Iterator
@@ -171,17 +172,21 @@ def fit_hashed_naive_bayes(train: DataFrame, text: str = "text", label: str = "l
         classes_, log_prior_, log_lik_, buckets_ = model.value
 
         def score(batch: pd.Series) -> pd.Series:
-            out = []
-            for value in batch:
-                if value is None:
-                    out.append(None)
-                    continue
-                idx = [_bucket(t, buckets_) for t in value.lower().split(" ") if t]
-                logp = log_prior_ + (log_lik_[:, idx].sum(axis=1) if idx else 0.0)
-                p = np.exp(logp - logp.max())
-                p = p / p.sum()
-                out.append(json.dumps({c: round(float(v), 6) for c, v in zip(classes_, p)}))
-            return pd.Series(out, dtype=object)
+            present = batch.notna().to_numpy()
+            texts = batch[present].tolist()
+            ids = [[_bucket(t, buckets_) for t in v.lower().split(" ") if t] for v in texts]
+            lengths = np.fromiter((len(x) for x in ids), dtype=np.int64, count=len(ids))
+            flat = np.fromiter(itertools.chain.from_iterable(ids), dtype=np.int64,
+                               count=int(lengths.sum()))
+            rows = np.repeat(np.arange(len(ids)), lengths)
+            logp = np.column_stack([
+                np.bincount(rows, weights=log_lik_[c, flat], minlength=len(ids))
+                for c in range(len(classes_))]) + log_prior_
+            p = np.exp(logp - logp.max(axis=1, keepdims=True))
+            p = p / p.sum(axis=1, keepdims=True)
+            out = np.full(len(batch), None, dtype=object)
+            out[present] = [json.dumps(dict(zip(classes_, np.round(r, 6).tolist()))) for r in p]
+            return pd.Series(out, index=batch.index)
 
         return score
 
