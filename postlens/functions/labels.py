@@ -14,6 +14,7 @@ dictionaries go through ``operators.labelling.first_label_by_join`` instead.
 
 from __future__ import annotations
 
+import warnings
 from dataclasses import dataclass
 from functools import reduce
 
@@ -65,6 +66,7 @@ def load_dictionary(taxonomy: DataFrame, name: str, default: str | None = None,
     if len(collected) > max_keywords or sum(
             len(r["keyword"].encode()) + len((r["label"] or "").encode()) for r in collected) > MAX_EXPRESSION_BYTES:
         raise DictionaryTooLarge(f"taxonomy {name!r} is too large for one expression")
+    _warn_on_dead_keywords(name, [r["keyword"] for r in collected], fold_keywords)
     by_label: dict[str, tuple[int, set[str]]] = {}
     for r in collected:
         prio, kws = by_label.get(r["label"], (r["priority"], set()))
@@ -77,6 +79,20 @@ def load_dictionary(taxonomy: DataFrame, name: str, default: str | None = None,
     return Dictionary(name=name, labels=labels, default=default)
 
 
+def _warn_on_dead_keywords(name: str, keywords: list[str], folded: bool) -> None:
+    """Warn about keywords that can never match, or that match every text."""
+    problems = []
+    if not folded:
+        capitals = sorted({k for k in keywords if k != k.lower()})
+        if capitals:
+            problems.append(f"{len(capitals)} keywords with capitals never match lower-cased text "
+                            f"({', '.join(capitals[:5])})")
+    if any(k == "" for k in keywords):
+        problems.append("an empty keyword matches every text")
+    if problems:
+        warnings.warn(f"taxonomy {name!r}: " + "; ".join(problems), stacklevel=3)
+
+
 def any_keyword(text: Column, keywords) -> Column:
     """True when any keyword is a substring of ``text``; NULL text gives NULL."""
     tests = [text.contains(F.lit(k)) for k in keywords]

@@ -173,3 +173,8 @@ def test_large_dictionaries_give_the_same_label_arrays(spark, taxonomy, lines):
         joined = with_labels_array(lines, "value", taxonomy, name, fold_keywords=False, max_keywords=1)
         assert sorted((r.seq, r.labels) for r in compiled.collect()) == sorted(
             (r.seq, r.labels) for r in joined.collect())
+
+
+def test_loading_warns_about_dead_keywords(spark, taxonomy):
+    with pytest.warns(UserWarning, match="capitals never match"):
+        load_dictionary(taxonomy, "activity", fold_keywords=False)
