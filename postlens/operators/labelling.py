@@ -2,9 +2,10 @@
 
 ``label_columns`` adds one first-match label per taxonomy as native ``CASE``
 expressions (see ``functions.labels``); the input is lower-cased once and the
-optimizer keeps that projection single.  ``first_label_by_join`` gives the
-same answer for dictionaries too large for one expression, with a broadcast
-contains join and a per-row ``min`` of ``(priority, label)``.
+optimizer keeps that projection single.  ``first_label_by_join`` and
+``all_labels_by_join`` give the same answers for dictionaries too large for
+one expression, through the contains join and a per-row aggregate;
+``label_with_taxonomy`` and ``with_labels_array`` pick the path by size.
 """
 
 from __future__ import annotations
@@ -102,10 +103,7 @@ def first_label_by_join(df: DataFrame, text: str, taxonomy: DataFrame, name: str
     keywords they contain (broadcast or n-gram contains join), each row keeps
     its smallest ``(priority, label)``, and rows with no match get ``default``.
     """
-    kw = F.lower("keyword") if fold_keywords else F.col("keyword")
-    keywords = (taxonomy.where(F.col("taxonomy") == name)
-                .select(kw.alias("_kw"), F.col("priority").alias("_prio"),
-                        F.col("label").alias("_label")).distinct())
+    keywords = _keyword_table(taxonomy, name, fold_keywords)
     texts = spread(df).select(F.col(row_id).alias("_rid"), lower_text(F.col(text)).alias("_low"))
     best = (contains_join(texts, keywords, "_low", "_kw")
             .groupBy("_rid").agg(F.min(F.struct("_prio", "_label")).alias("_best")))
@@ -114,6 +112,14 @@ def first_label_by_join(df: DataFrame, text: str, taxonomy: DataFrame, name: str
             .drop("_rid", "_best"))
 
 
+def _keyword_table(taxonomy: DataFrame, name: str, fold_keywords: bool) -> DataFrame:
+    """``(_kw, _label, _prio)`` of one taxonomy; a label's priority is its smallest one."""
+    kw = F.lower("keyword") if fold_keywords else F.col("keyword")
+    rows = taxonomy.where(F.col("taxonomy") == name)
+    prio = rows.groupBy(F.col("label").alias("_label")).agg(F.min("priority").alias("_prio"))
+    return (rows.select(kw.alias("_kw"), F.col("label").alias("_label")).distinct()
+            .join(prio, "_label"))
+
 
 def _stage_with_ids(df: DataFrame) -> DataFrame:
     """``df`` plus ``_row_id``, written under the checkpoint root so ids never change."""
@@ -130,16 +136,12 @@ def all_labels_by_join(df: DataFrame, text: str, taxonomy: DataFrame, name: str,
     Texts are paired with the keywords they contain by the contains join; each
     row gathers its distinct labels, at most the dictionary's label count.
     """
-    kw = F.lower("keyword") if fold_keywords else F.col("keyword")
-    prio = taxonomy.where(F.col("taxonomy") == name).groupBy("label").agg(
-        F.min("priority").alias("_prio"))
-    keywords = (taxonomy.where(F.col("taxonomy") == name)
-                .select(kw.alias("_kw"), F.col("label").alias("_label")).distinct()
-                .join(prio.withColumnRenamed("label", "_label"), "_label"))
+    keywords = _keyword_table(taxonomy, name, fold_keywords)
     texts = spread(df).select(F.col(row_id).alias("_rid"), lower_text(F.col(text)).alias("_low"))
     found = (contains_join(texts, keywords, "_low", "_kw")
              .select("_rid", "_prio", "_label").distinct()
-             .groupBy("_rid").agg(F.sort_array(F.collect_list(F.struct("_prio", "_label"))).alias("_found")))
+             .groupBy("_rid")
+             .agg(F.sort_array(F.collect_list(F.struct("_prio", "_label"))).alias("_found")))
     labels = F.coalesce(F.transform("_found", lambda e: e["_label"]), F.array().cast("array<string>"))
     return (df.join(found, df[row_id] == found["_rid"], "left")
             .withColumn(out, labels).drop("_rid", "_found"))
