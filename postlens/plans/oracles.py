@@ -1,18 +1,19 @@
 """Reference SQL (DuckDB dialect) for the status-line checks.
 
 The other oracles live beside their jobs; these state the line validity rules
-with DuckDB's strict JSON functions, independent of Spark's parser.
+with DuckDB's strict JSON functions, independent of Spark's parser.  Times are
+returned as UTC wall-clock timestamps, as Spark returns them in a UTC session.
 """
 
 STATUS_OBJECT_SQL = "coalesce(CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' END, false)"
 
 DROP_CONTROL_MESSAGES_SQL = f"""
-SELECT seq, arrived_at, value FROM feed
+SELECT seq, arrived_at AT TIME ZONE 'UTC' AS arrived_at, value FROM feed
 WHERE {STATUS_OBJECT_SQL} AND CASE WHEN {STATUS_OBJECT_SQL} THEN json_type(value, '$.text') = 'VARCHAR' END
 """
 
 BROKEN_FEED_LINES_SQL = f"""
-SELECT seq, arrived_at, value FROM feed WHERE NOT {STATUS_OBJECT_SQL}
+SELECT seq, arrived_at AT TIME ZONE 'UTC' AS arrived_at, value FROM feed WHERE NOT {STATUS_OBJECT_SQL}
 """
 
 STREAM_COUNTRY_COUNTS_SQL = f"""
@@ -39,7 +40,8 @@ FROM (SELECT seq, value, {STATUS_OBJECT_SQL} AS ok FROM feed)
 
 ARCHIVE_FEED_STREAM_SQL = f"""
 SELECT seq, TRY_CAST(json_extract(value, '$.id') AS BIGINT) AS post_id,
-  try_strptime(json_extract_string(value, '$.created_at'), '%a %b %d %H:%M:%S %z %Y') AS created_at,
+  try_strptime(json_extract_string(value, '$.created_at'), '%a %b %d %H:%M:%S %z %Y')
+    AT TIME ZONE 'UTC' AS created_at,
   json_extract_string(value, '$.text') AS text,
   TRY_CAST(json_extract(value, '$.user.id') AS BIGINT) AS user_id,
   json_extract_string(value, '$.place.country') AS country,
