@@ -102,6 +102,7 @@ def any_keyword(text: Column, keywords) -> Column:
 
 
 def label_tests(text: Column, d: Dictionary) -> list[tuple[str, Column]]:
+    """(label, match test) pairs in priority order."""
     return [(label, any_keyword(text, kws)) for label, _, kws in d.labels]
 
 

@@ -19,6 +19,7 @@ def sql_string(value: str) -> str:
 
 
 def label_case_sql(arg: str, d: Dictionary) -> str:
+    """SQL text of the first-match ``CASE`` over ``lower(arg)`` for one dictionary."""
     low = f"lower({arg})"
     branches = []
     for label, _, keywords in d.labels:

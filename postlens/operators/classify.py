@@ -62,6 +62,7 @@ def fit_text_classifier(train: DataFrame, text: str = "text", label: str = "labe
 
 
 def class_labels(model: PipelineModel) -> list[str]:
+    """Class names of a fitted pipeline, in the index order of its predictions."""
     for stage in model.stages:
         if hasattr(stage, "labelsArray"):
             return list(stage.labelsArray[0])
@@ -90,11 +91,13 @@ def predict_classes(model: PipelineModel, df: DataFrame, text: str = "text",
 
 
 def save_model(model: PipelineModel, path: str) -> str:
+    """Save a fitted pipeline (replacing ``path``) so predictions can be repeated."""
     model.write().overwrite().save(path)
     return path
 
 
 def load_model(path: str) -> PipelineModel:
+    """Load a pipeline saved by ``save_model``."""
     return PipelineModel.load(path)
 
 

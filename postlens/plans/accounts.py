@@ -46,6 +46,7 @@ def account_share(spark: SparkSession, data_dir: str, k: int = TOP_ACCOUNTS) ->
 
 
 def lag_class(created: str = "created_at", captured: str = "captured_at"):
+    """Name of the capture-delay class of each row (``LAG_CLASSES``, else ``LAG_OVER``)."""
     seconds = F.unix_micros(F.col(captured)) / 1_000_000 - F.unix_micros(F.col(created)) / 1_000_000
     expr = None
     for name, bound in LAG_CLASSES:

@@ -115,6 +115,7 @@ def raw_line_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def activity_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Post lines per first-matching activity (keywords as stored), unsaved."""
     return _first_label_counts(spark, data_dir, "activity")
 
 
@@ -129,6 +130,7 @@ def mode_counts_report(spark: SparkSession, data_dir: str, out: str | None = Non
 
 
 def risk_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Post lines per first-matching risk label (keywords as stored), unsaved."""
     return _first_label_counts(spark, data_dir, "risk")
 
 

@@ -60,6 +60,7 @@ def clean_term_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_term_counts(spark: SparkSession, data_dir: str, k: int = TOP_TERMS) -> DataFrame:
+    """The ``k`` clean terms found in the most post texts (ties by term), unsaved."""
     counts = term_counts(read_posts(spark, data_dir), _terms(spark, data_dir))
     return top_k(counts.select(F.col("term").alias("value"), "count"), k, "count", "value")
 

@@ -42,6 +42,7 @@ CREATED_AT_FORMAT = "MMM dd HH:mm:ss Z yyyy"
 
 
 def parsed_status(value: Column | str = "value") -> Column:
+    """The line parsed with ``STATUS_SCHEMA`` (NULL fields where absent)."""
     col = F.col(value) if isinstance(value, str) else value
     return F.from_json(col, STATUS_SCHEMA)
 

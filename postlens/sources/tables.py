@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def table_path(base_dir: str, name: str) -> str:
+    """Path of table ``name`` in a data folder."""
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """A table of the data folder as a lazy DataFrame."""
     return spark.read.parquet(table_path(base_dir, name))
 
 
