@@ -39,15 +39,22 @@ FROM (SELECT seq, value, {STATUS_OBJECT_SQL} AS ok FROM feed)
 """
 
 ARCHIVE_FEED_STREAM_SQL = f"""
-SELECT seq, TRY_CAST(json_extract(value, '$.id') AS BIGINT) AS post_id,
-  try_strptime(json_extract_string(value, '$.created_at'), '%a %b %d %H:%M:%S %z %Y')
-    AT TIME ZONE 'UTC' AS created_at,
-  json_extract_string(value, '$.text') AS text,
-  TRY_CAST(json_extract(value, '$.user.id') AS BIGINT) AS user_id,
-  json_extract_string(value, '$.place.country') AS country,
-  json_extract_string(value, '$.lang') AS lang,
-  coalesce(json_type(value, '$.coordinates') = 'OBJECT', false) AS has_geo,
+SELECT seq,
+  CASE WHEN ok THEN TRY_CAST(json_extract(value, '$.id') AS BIGINT) END AS post_id,
+  CASE WHEN ok THEN try_strptime(json_extract_string(value, '$.created_at'), '%a %b %d %H:%M:%S %z %Y')
+    AT TIME ZONE 'UTC' END AS created_at,
+  CASE WHEN ok THEN json_extract_string(value, '$.text') END AS text,
+  CASE WHEN ok THEN TRY_CAST(json_extract(value, '$.user.id') AS BIGINT) END AS user_id,
+  CASE WHEN ok THEN json_extract_string(value, '$.place.country') END AS country,
+  CASE WHEN ok THEN json_extract_string(value, '$.lang') END AS lang,
+  CASE WHEN ok THEN coalesce(json_type(value, '$.coordinates') = 'OBJECT', false) END AS has_geo,
   value
-FROM feed
-WHERE {STATUS_OBJECT_SQL} AND CASE WHEN {STATUS_OBJECT_SQL} THEN json_type(value, '$.text') = 'VARCHAR' END
+FROM (SELECT seq, value, CASE WHEN {STATUS_OBJECT_SQL} THEN json_type(value, '$.text') = 'VARCHAR'
+                              ELSE false END AS ok FROM feed)
+WHERE ok
+"""
+
+STREAM_DAILY_POSTS_SQL = f"""
+SELECT CAST(created_at AS DATE) AS day, count(*) AS posts FROM ({ARCHIVE_FEED_STREAM_SQL})
+WHERE created_at IS NOT NULL GROUP BY 1
 """

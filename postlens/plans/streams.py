@@ -19,8 +19,8 @@ from postlens.plans.common import dictionary, output_folder
 from postlens.sources.feed import parsed_status
 from postlens.sources.tables import read_age_labels, read_track_phrases, table_path
 from postlens.streaming.feed import (
-    read_feed_stream, run_until_capped, start_archive, start_capture, start_country_counts,
-    start_label_counts,
+    read_daily_counts, read_feed_stream, run_until_capped, start_archive, start_capture,
+    start_country_counts, start_daily_counts, start_label_counts,
 )
 
 SAMPLE_LIMIT = 100
@@ -87,6 +87,16 @@ def stream_country_counts(spark: SparkSession, data_dir: str, out: str | None =
     return spark.read.parquet(data)
 
 
+def stream_daily_posts(spark: SparkSession, data_dir: str, out: str | None = None,
+                       watermark: str = "2 days") -> DataFrame:
+    """Running status counts per creation day over the line stream, late statuses dropped."""
+    data, checkpoint = _folders(spark, "stream_daily_posts", out)
+    query = start_daily_counts(read_feed_stream(spark, table_path(data_dir, "feed")), data,
+                               checkpoint, watermark=watermark)
+    query.awaitTermination()
+    return read_daily_counts(spark, data)
+
+
 def archive_feed_stream(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Archive every status line of the stream, parsed and raw, into a Parquet table."""
     data, checkpoint = _folders(spark, "archive_feed_stream", out)

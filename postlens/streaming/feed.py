@@ -145,3 +145,34 @@ def start_archive(lines: DataFrame, out_path: str, checkpoint: str, available_no
     writer = (archive_rows(lines).writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint))
     return _trigger(writer, available_now, interval).start(out_path)
+
+
+def start_daily_counts(lines: DataFrame, out_path: str, checkpoint: str, watermark: str = "2 days",
+                       available_now: bool = True, interval: str | None = None) -> StreamingQuery:
+    """Running status counts per creation day (UTC) with an event-time watermark.
+
+    A status created more than ``watermark`` before the latest creation time
+    seen so far is too late and is not counted; state for days behind the
+    watermark is dropped, so it stays a few rows.  Each micro-batch writes its
+    updated days under ``batch_id=<n>`` (rewritten whole on a replay);
+    ``read_daily_counts`` keeps each day's newest value.
+    """
+    statuses = archive_rows(lines).where(F.col("created_at").isNotNull())
+    counts = (statuses.withWatermark("created_at", watermark)
+              .groupBy(F.window("created_at", "1 day").alias("w"))
+              .agg(F.count(F.lit(1)).alias("posts"))
+              .select(F.to_date(F.col("w.start")).alias("day"), "posts"))
+
+    def write_updates(batch: DataFrame, batch_id: int) -> None:
+        batch.repartition(1).write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}")
+
+    writer = (counts.writeStream.outputMode("update")
+              .option("checkpointLocation", checkpoint)
+              .foreachBatch(write_updates))
+    return _trigger(writer, available_now, interval).start()
+
+
+def read_daily_counts(spark: SparkSession, out_path: str) -> DataFrame:
+    """The latest count of every day written by ``start_daily_counts``."""
+    updates = spark.read.parquet(out_path)
+    return updates.groupBy("day").agg(F.max_by("posts", "batch_id").alias("posts"))

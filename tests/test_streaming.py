@@ -7,14 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from postlens.functions.labels import load_dictionary
-from postlens.plans.oracles import ARCHIVE_FEED_STREAM_SQL
+from postlens.plans.oracles import ARCHIVE_FEED_STREAM_SQL, STREAM_DAILY_POSTS_SQL
 from postlens.operators.labelling import label_columns, label_counts, post_lines
 from postlens.operators.track import phrase_table, track_filter
 from postlens.sources.feed import status_lines, with_status
 from postlens.sources.tables import read_feed, read_taxonomy, read_track_phrases
 from postlens.streaming.feed import (
-    read_feed_stream, run_until_capped, start_archive, start_capture, start_country_counts,
-    start_label_counts,
+    read_daily_counts, read_feed_stream, run_until_capped, start_archive, start_capture,
+    start_country_counts, start_daily_counts, start_label_counts,
 )
 
 from tests.helpers import same_as_sql
@@ -104,3 +104,20 @@ def test_archive_exactly_once(spark, duck, small_dir, chunks, fresh_dir):
     assert archived.count() == expected.count() == archived.select("seq").distinct().count()
     assert {r.seq for r in archived.select("seq").collect()} == {r.seq for r in expected.select("seq").collect()}
     same_as_sql(archived, duck(small_dir), ARCHIVE_FEED_STREAM_SQL)
+
+
+def test_daily_counts_with_watermark(spark, duck, small_dir, chunks, fresh_dir):
+    exact = {(r[0], r[1]) for r in duck(small_dir).sql(STREAM_DAILY_POSTS_SQL).fetchall()}
+    for watermark, name in [("3650 days", "wide"), ("1 hour", "tight")]:
+        src, out, ckpt = f"{fresh_dir}/{name}/src", f"{fresh_dir}/{name}/out", f"{fresh_dir}/{name}/ckpt"
+        deliver(chunks[:3], src)
+        run(start_daily_counts(read_feed_stream(spark, src, 1), out, ckpt, watermark=watermark))
+        deliver(chunks, src)
+        run(start_daily_counts(read_feed_stream(spark, src, 1), out, ckpt, watermark=watermark))
+        got = {(r.day, r.posts) for r in read_daily_counts(spark, out).collect()}
+        if name == "wide":
+            assert got == exact
+        else:
+            per_day = dict(exact)
+            assert all(n <= per_day[d] for d, n in got)
+            assert sum(n for _, n in got) <= sum(per_day.values())
