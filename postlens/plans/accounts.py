@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postlens.functions.dates import utc_day
 from postlens.operators.counts import share, top_k
 from postlens.sources.tables import read_posts
 
@@ -21,7 +22,7 @@ ORDER BY posts DESC, user_id LIMIT 20
 """
 
 CAPTURE_LAG_SQL = """
-SELECT CAST(created_at AS DATE) AS day,
+SELECT CAST(created_at AT TIME ZONE 'UTC' AS DATE) AS day,
   CASE WHEN epoch(captured_at) - epoch(created_at) < 60 THEN 'under_1_minute'
        WHEN epoch(captured_at) - epoch(created_at) < 3600 THEN 'under_1_hour'
        WHEN epoch(captured_at) - epoch(created_at) < 86400 THEN 'under_1_day'
@@ -62,5 +63,5 @@ def capture_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
     streaming count needs before it can close a day.
     """
     posts = read_posts(spark, data_dir).select("created_at", "captured_at")
-    return (posts.groupBy(F.to_date("created_at").alias("day"), lag_class().alias("lag_class"))
+    return (posts.groupBy(utc_day(F.col("created_at")).alias("day"), lag_class().alias("lag_class"))
             .agg(F.count(F.lit(1)).alias("posts")))

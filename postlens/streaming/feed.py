@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from postlens.functions.dates import utc_day
 from postlens.functions.labels import Dictionary, first_label
 from postlens.functions.text import lower_text
 from postlens.operators.labelling import post_lines
@@ -161,7 +162,7 @@ def start_daily_counts(lines: DataFrame, out_path: str, checkpoint: str, waterma
     counts = (statuses.withWatermark("created_at", watermark)
               .groupBy(F.window("created_at", "1 day").alias("w"))
               .agg(F.count(F.lit(1)).alias("posts"))
-              .select(F.to_date(F.col("w.start")).alias("day"), "posts"))
+              .select(utc_day(F.col("w.start")).alias("day"), "posts"))
 
     def write_updates(batch: DataFrame, batch_id: int) -> None:
         batch.repartition(1).write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}")
