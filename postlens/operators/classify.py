@@ -90,9 +90,14 @@ def predict_classes(model: PipelineModel, df: DataFrame, text: str = "text",
     return predicted.unionByName(missing)
 
 
-def save_model(model: PipelineModel, path: str) -> str:
-    """Save a fitted pipeline (replacing ``path``) so predictions can be repeated."""
-    model.write().overwrite().save(path)
+def save_model(model: PipelineModel, path: str, replace: bool = False) -> str:
+    """Save a fitted pipeline so predictions can be repeated.
+
+    ``replace`` overwrites an existing folder; leave it off for folders the
+    caller did not create in this run.
+    """
+    writer = model.write()
+    (writer.overwrite() if replace else writer).save(path)
     return path
 
 

@@ -16,7 +16,7 @@ from postlens.operators.classify import (
 )
 from postlens.operators.labelling import label_with_taxonomy
 from postlens.operators.partitioning import spread
-from postlens.plans.common import output_folder
+from postlens.plans.common import output_folder, write_mode
 from postlens.sinks.reports import read_json_report, write_json_report
 from postlens.sources.tables import read_age_labels, read_age_scores, read_posts, read_taxonomy
 
@@ -60,7 +60,7 @@ def age_band_counts_report(spark: SparkSession, data_dir: str, out: str | None =
     posts = read_posts(spark, data_dir).select("post_id", "text")
     report = band_per_post_row_counts(posts, read_age_scores(spark, data_dir))
     path = output_folder(spark, "age_band_counts_report", out)
-    write_json_report(report, path)
+    write_json_report(report, path, mode=write_mode(out))
     return read_json_report(spark, path, AGE_REPORT_SCHEMA)
 
 
@@ -103,7 +103,7 @@ def _training(spark: SparkSession, data_dir: str) -> DataFrame:
 def age_classifier_predictions(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Fit the text classifier on the labelled texts, save it, and predict every post."""
     path = output_folder(spark, "age_classifier", model_path)
-    save_model(fit_text_classifier(_training(spark, data_dir)), path)
+    save_model(fit_text_classifier(_training(spark, data_dir)), path, replace=model_path is None)
     model = load_model(path)
     posts = read_posts(spark, data_dir).select("post_id", "text")
     return predict_classes(model, posts, out="age_band").select("post_id", "age_band")
@@ -124,7 +124,7 @@ def age_band_counts_model(spark: SparkSession, data_dir: str, out: str | None =
     report = (predict_classes(model, posts, out="ageGroup")
               .groupBy("ageGroup").agg(F.count(F.lit(1)).alias("count")))
     path = output_folder(spark, "age_band_counts_model", out)
-    write_json_report(report, path)
+    write_json_report(report, path, mode=write_mode(out))
     return read_json_report(spark, path, AGE_REPORT_SCHEMA)
 
 

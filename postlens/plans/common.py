@@ -20,6 +20,11 @@ def output_folder(spark: SparkSession, name: str, out: str | None) -> str:
     return out or scratch_path(spark, name)
 
 
+def write_mode(out: str | None) -> str:
+    """Replace only a folder this run created; a caller's folder must not exist yet."""
+    return "overwrite" if out is None else "errorifexists"
+
+
 def dictionary(spark: SparkSession, data_dir: str, name: str, fold_keywords: bool) -> Dictionary:
     """One taxonomy of the folder's dictionary table, compiled for labelling."""
     return load_dictionary(read_taxonomy(spark, data_dir), name, fold_keywords=fold_keywords)

@@ -10,7 +10,7 @@ from postlens.operators.counts import (
     count_by, rollup_tail, rollup_tail_by_regroup, top_k, total_rows,
 )
 from postlens.operators.reports import chart_series, exclude_keys
-from postlens.plans.common import country_col, output_folder
+from postlens.plans.common import country_col, output_folder, write_mode
 from postlens.sinks.reports import read_json_report, write_json_report
 from postlens.sources.jsonl import query_posts
 from postlens.sources.tables import read_posts, table_path
@@ -95,7 +95,7 @@ def country_counts_report(spark: SparkSession, data_dir: str, out: str | None =
     """
     posts = spark.read.schema(POSTS_COUNTRY_SCHEMA).parquet(table_path(data_dir, "posts"))
     path = output_folder(spark, "country_counts_report", out)
-    write_json_report(country_counts(posts, threshold), path)
+    write_json_report(country_counts(posts, threshold), path, mode=write_mode(out))
     return read_json_report(spark, path, COUNTRY_REPORT_SCHEMA)
 
 
@@ -105,7 +105,7 @@ def country_counts_legacy_rollup(spark: SparkSession, data_dir: str, out: str |
     counts = count_by(_posts(spark, data_dir), country_col(), "country")
     report = rollup_tail(counts, "country", threshold, at_threshold="drop", keep_empty_tail=True)
     path = output_folder(spark, "country_counts_legacy_rollup", out)
-    write_json_report(report, path)
+    write_json_report(report, path, mode=write_mode(out))
     return read_json_report(spark, path, COUNTRY_REPORT_SCHEMA)
 
 
@@ -123,7 +123,8 @@ def country_chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def json_report_round_trip(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Write the country report as JSON Lines and read it back with a schema."""
     path = output_folder(spark, "json_report_round_trip", out)
-    write_json_report(country_counts(_posts(spark, data_dir)).select("country", "count"), path)
+    report = country_counts(_posts(spark, data_dir)).select("country", "count")
+    write_json_report(report, path, mode=write_mode(out))
     return read_json_report(spark, path, "country STRING, count BIGINT")
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from postlens.operators.track import phrase_hits, phrase_table, track_filter
-from postlens.plans.common import output_folder
+from postlens.plans.common import output_folder, write_mode
 from postlens.sources.feed import broken_lines, parse_feed_lines, status_lines
 from postlens.sources.tables import read_feed, read_posts, read_track_phrases
 
@@ -37,7 +37,7 @@ def parse_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def broken_feed_lines(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Quarantine lines that are not one complete JSON object into their own table."""
     path = output_folder(spark, "broken_feed_lines", out)
-    broken_lines(read_feed(spark, data_dir)).write.mode("overwrite").parquet(path)
+    broken_lines(read_feed(spark, data_dir)).write.mode(write_mode(out)).parquet(path)
     return spark.read.parquet(path)
 
 

@@ -22,7 +22,7 @@ from postlens.operators.labelling import (
 from postlens.operators.partitioning import spread
 from postlens.operators.taxonomy_checks import dead_labels, taxonomy_issues
 from postlens.operators.terms import contains_join
-from postlens.plans.common import country_col, output_folder
+from postlens.plans.common import country_col, output_folder, write_mode
 from postlens.sources.tables import read_posts, read_taxonomy
 
 # DuckDB lower-cases a dotted capital I to a plain i; Spark (and the Unicode
@@ -159,7 +159,7 @@ def post_labels(spark: SparkSession, data_dir: str, out: str | None = None) -> D
     """One activity, mode and risk label per post, saved as a Parquet table."""
     path = output_folder(spark, "post_labels", out)
     labelled_posts(spark, data_dir).select("post_id", "activity", "mode", "risk") \
-        .write.mode("overwrite").parquet(path)
+        .write.mode(write_mode(out)).parquet(path)
     return spark.read.parquet(path)
 
 

@@ -14,7 +14,7 @@ from postlens.operators.labelling import (
     combination_of, label_counts, label_with_taxonomy, mention_words, post_lines, with_labels_array,
 )
 from postlens.operators.reports import chart_series, word_weights
-from postlens.plans.common import by_count, output_folder
+from postlens.plans.common import by_count, output_folder, write_mode
 from postlens.sinks.reports import read_csv_report, write_csv_report
 from postlens.sources.tables import read_feed, read_taxonomy
 
@@ -98,7 +98,8 @@ def _first_label_counts(spark: SparkSession, data_dir: str, taxonomy: str) -> Da
 def _save_csv(spark: SparkSession, report: DataFrame, name: str, out: str | None,
               ordered: bool = True) -> DataFrame:
     path = output_folder(spark, name, out)
-    write_csv_report(report, path, order=by_count("count", "word") if ordered else None)
+    write_csv_report(report, path, order=by_count("count", "word") if ordered else None,
+                     mode=write_mode(out))
     return read_csv_report(spark, path, REPORT_SCHEMA)
 
 

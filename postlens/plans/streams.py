@@ -19,8 +19,8 @@ from postlens.plans.common import dictionary, output_folder
 from postlens.sources.feed import parsed_status
 from postlens.sources.tables import read_age_labels, read_track_phrases, table_path
 from postlens.streaming.feed import (
-    read_daily_counts, read_feed_stream, run_until_capped, start_archive, start_capture,
-    start_country_counts, start_daily_counts, start_label_counts,
+    read_daily_counts, read_feed_stream, read_running_counts, run_until_capped, start_archive,
+    start_capture, start_country_counts, start_daily_counts, start_label_counts,
 )
 
 SAMPLE_LIMIT = 100
@@ -60,7 +60,7 @@ def _label_counts(spark: SparkSession, data_dir: str, taxonomy: str, name: str,
     query = start_label_counts(read_feed_stream(spark, table_path(data_dir, "feed")), d, data,
                                checkpoint)
     query.awaitTermination()
-    return spark.read.parquet(data)
+    return read_running_counts(spark, data)
 
 
 def stream_activity_counts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -84,7 +84,7 @@ def stream_country_counts(spark: SparkSession, data_dir: str, out: str | None =
     query = start_country_counts(read_feed_stream(spark, table_path(data_dir, "feed")), data,
                                  checkpoint)
     query.awaitTermination()
-    return spark.read.parquet(data)
+    return read_running_counts(spark, data, name="country")
 
 
 def stream_daily_posts(spark: SparkSession, data_dir: str, out: str | None = None,

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from postlens.operators.counts import top_k, top_k_per_group
 from postlens.operators.terms import clean_terms, contains_join, term_counts
-from postlens.plans.common import country_col, output_folder
+from postlens.plans.common import country_col, output_folder, write_mode
 from postlens.sinks.reports import read_json_report, write_json_report
 from postlens.sources.tables import read_posts, read_term_lines
 
@@ -70,7 +70,8 @@ def top_terms_report(spark: SparkSession, data_dir: str, out: str | None = None,
     """The ``k`` terms found in the most post texts, saved as JSON Lines."""
     report = top_term_counts(spark, data_dir, k)
     path = output_folder(spark, "top_terms_report", out)
-    write_json_report(report, path, order=[F.col("count").desc(), F.col("value")])
+    write_json_report(report, path, order=[F.col("count").desc(), F.col("value")],
+                      mode=write_mode(out))
     return read_json_report(spark, path, "value STRING, count BIGINT")
 
 

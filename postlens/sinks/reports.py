@@ -2,7 +2,9 @@
 
 Reports are aggregates (a row per country, label or term), so gathering them
 into one partition for a single output file is cheap; the heavy work happens
-before, in parallel.  Writes overwrite the target folder.
+before, in parallel.  ``mode`` is Spark's save mode: by default an existing
+folder is an error; ``"overwrite"`` replaces it and is meant for folders the
+calling job created itself.
 """
 
 from __future__ import annotations
@@ -11,12 +13,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
-def write_json_report(df: DataFrame, path: str, order: list[Column] | None = None) -> str:
+def write_json_report(df: DataFrame, path: str, order: list[Column] | None = None,
+                      mode: str = "errorifexists") -> str:
     """Write JSON Lines to ``path`` as one part file.  NULL fields are omitted from a line."""
     out = df.repartition(1)
     if order:
         out = out.sortWithinPartitions(*order)
-    out.write.mode("overwrite").json(path)
+    out.write.mode(mode).json(path)
     return path
 
 
@@ -25,7 +28,8 @@ def read_json_report(spark: SparkSession, path: str, schema: T.StructType | str)
     return spark.read.schema(schema).json(path)
 
 
-def write_csv_report(df: DataFrame, path: str, order: list[Column] | None = None) -> str:
+def write_csv_report(df: DataFrame, path: str, order: list[Column] | None = None,
+                     mode: str = "errorifexists") -> str:
     """Write CSV with a header to ``path`` as one part file, every row included.
 
     Edge spaces in values are kept (Spark's CSV writer trims them by default).
@@ -33,7 +37,7 @@ def write_csv_report(df: DataFrame, path: str, order: list[Column] | None = None
     out = df.repartition(1)
     if order:
         out = out.sortWithinPartitions(*order)
-    (out.write.mode("overwrite")
+    (out.write.mode(mode)
      .option("header", True)
      .option("ignoreLeadingWhiteSpace", False)
      .option("ignoreTrailingWhiteSpace", False)

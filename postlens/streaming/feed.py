@@ -100,26 +100,45 @@ def _sink_rows(spark: SparkSession, out_path: str) -> int:
         return 0
 
 
+def _write_batch_updates(out_path: str):
+    """A foreachBatch writer of each micro-batch's updated rows under ``batch_id=<n>``.
+
+    A replayed batch rewrites only its own subfolder (made by this writer), so
+    nothing is counted twice and no earlier output is removed.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.repartition(1).write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}")
+
+    return write
+
+
+def read_latest(spark: SparkSession, out_path: str, keys: list[str], value: str) -> DataFrame:
+    """Each key's value from the newest micro-batch that updated it."""
+    updates = spark.read.parquet(out_path)
+    return updates.groupBy(*keys).agg(F.max_by(value, "batch_id").alias(value))
+
+
 def start_running_counts(lines: DataFrame, key: Column, out_path: str, checkpoint: str,
                          name: str = "word", available_now: bool = True,
                          interval: str | None = None) -> StreamingQuery:
-    """Keep running ``count`` per ``key`` and rewrite the full table each micro-batch.
+    """Keep running ``count`` per ``key``; read the totals with ``read_running_counts``.
 
-    Complete-mode batches carry every total, so each write replaces the table
-    with a consistent snapshot; replaying a batch after a failure writes the
-    same snapshot again.
+    Update-mode batches carry the keys whose totals changed; the state store
+    keeps one row per key across restarts.
     """
     counts = lines.groupBy(key.alias(name)).agg(F.count(F.lit(1)).alias("count"))
-
-    def write_snapshot(batch: DataFrame, batch_id: int) -> None:
-        batch.repartition(1).write.mode("overwrite").parquet(out_path)
-
-    writer = (counts.writeStream.outputMode("complete")
+    writer = (counts.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(write_snapshot))
+              .foreachBatch(_write_batch_updates(out_path)))
     return _trigger(writer, available_now, interval).start()
 
 
+def read_running_counts(spark: SparkSession, out_path: str, name: str = "word") -> DataFrame:
+    """Current totals written by ``start_running_counts``: one row per key."""
+    return read_latest(spark, out_path, [name], "count").select(name, "count")
+
+
 def line_label(d: Dictionary) -> Column:
     """First-match label of a raw line (lower-cased, keywords as loaded)."""
     return first_label(lower_text(F.col("value")), d)
@@ -164,16 +183,12 @@ def start_daily_counts(lines: DataFrame, out_path: str, checkpoint: str, waterma
               .agg(F.count(F.lit(1)).alias("posts"))
               .select(utc_day(F.col("w.start")).alias("day"), "posts"))
 
-    def write_updates(batch: DataFrame, batch_id: int) -> None:
-        batch.repartition(1).write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}")
-
     writer = (counts.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(write_updates))
+              .foreachBatch(_write_batch_updates(out_path)))
     return _trigger(writer, available_now, interval).start()
 
 
 def read_daily_counts(spark: SparkSession, out_path: str) -> DataFrame:
     """The latest count of every day written by ``start_daily_counts``."""
-    updates = spark.read.parquet(out_path)
-    return updates.groupBy("day").agg(F.max_by("posts", "batch_id").alias("posts"))
+    return read_latest(spark, out_path, ["day"], "posts")

@@ -67,3 +67,20 @@ def test_csv_report_round_trip_keeps_spaces(spark, fresh_dir):
     write_csv_report(df, f"{fresh_dir}/c", order=[F.col("count").desc()])
     back = read_csv_report(spark, f"{fresh_dir}/c", "word STRING, count BIGINT").collect()
     assert [tuple(r) for r in back] == [(" Spa Day", 3), ("Risky ", 2), ('a,"b"', 1)]
+
+
+def test_jobs_never_replace_a_callers_folder(spark, small_dir, fresh_dir):
+    from pyspark.errors import AnalysisException
+
+    from postlens.plans import countries
+    out = f"{fresh_dir}/report"
+    first = countries.country_counts_report(spark, small_dir, out=out).collect()
+    assert first
+    try:
+        countries.country_counts_report(spark, small_dir, out=out)
+        raised = False
+    except AnalysisException:
+        raised = True
+    assert raised
+    kept = spark.read.schema("country STRING, count BIGINT, is_tail BOOLEAN").json(out).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted(map(tuple, first), key=str)

@@ -13,8 +13,8 @@ from postlens.operators.track import phrase_table, track_filter
 from postlens.sources.feed import status_lines, with_status
 from postlens.sources.tables import read_feed, read_taxonomy, read_track_phrases
 from postlens.streaming.feed import (
-    read_daily_counts, read_feed_stream, run_until_capped, start_archive, start_capture,
-    start_country_counts, start_daily_counts, start_label_counts,
+    read_daily_counts, read_feed_stream, read_running_counts, run_until_capped, start_archive,
+    start_capture, start_country_counts, start_daily_counts, start_label_counts,
 )
 
 from tests.helpers import same_as_sql
@@ -56,7 +56,7 @@ def test_label_counts_survive_restart(spark, small_dir, chunks, fresh_dir):
     run(start_label_counts(read_feed_stream(spark, src, max_files_per_trigger=1), d, out, ckpt))
     deliver(chunks, src)
     run(start_label_counts(read_feed_stream(spark, src, max_files_per_trigger=2), d, out, ckpt))
-    streamed = {(r.word, r["count"]) for r in spark.read.parquet(out).collect()}
+    streamed = {(r.word, r["count"]) for r in read_running_counts(spark, out).collect()}
     lines = post_lines(read_feed(spark, small_dir))
     batch = label_counts(label_columns(lines, "value", {"activity": d}, names={"activity": "word"}), "word")
     assert streamed == {(r.word, r["count"]) for r in batch.collect()}
@@ -66,7 +66,8 @@ def test_country_counts_stream(spark, small_dir, chunks, fresh_dir):
     src = f"{fresh_dir}/src"
     deliver(chunks, src)
     run(start_country_counts(read_feed_stream(spark, src, 1), f"{fresh_dir}/out", f"{fresh_dir}/ckpt"))
-    streamed = {(r.country, r["count"]) for r in spark.read.parquet(f"{fresh_dir}/out").collect()}
+    streamed = {(r.country, r["count"]) for r in
+                read_running_counts(spark, f"{fresh_dir}/out", name="country").collect()}
     batch = (with_status(read_feed(spark, small_dir)).where(F.col("_text").isNotNull())
              .groupBy(F.col("_status.place.country").alias("country")).count())
     assert streamed == {(r.country, r["count"]) for r in batch.collect()}
