@@ -45,7 +45,7 @@ def clean_text(c: Column | str) -> Column:
 
 
 def clean_text_legacy(c: Column | str) -> Column:
-    """The original scoring client's cleaning, kept for comparable counts.
+    """The legacy cleaning for scorers, kept for comparable counts.
 
     ``#``/``@`` are dropped, other characters become spaces, then each
     non-overlapping pair of spaces is deleted left to right (so words can glue

@@ -33,7 +33,7 @@ def rollup_tail(counts: DataFrame, key: str, threshold: int, count: str = "count
 
     ``counts`` holds one row per group.  A group of exactly ``threshold`` rows
     joins the tail with ``at_threshold="tail"``; with ``"drop"`` it appears
-    nowhere, as the original job did.  With ``keep_empty_tail`` the tail row is
+    nowhere, as in the legacy report.  With ``keep_empty_tail`` the tail row is
     present even when no group is small, with a NULL count.  Output: key,
     count, is_tail.  A real group named like the tail stays a separate head row.
     """

@@ -91,7 +91,7 @@ def clean_post_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_post_text_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Post text cleaned as the original scoring client did."""
+    """Post text with the legacy cleaning (words glued, spaces escaped)."""
     return spread(read_posts(spark, data_dir).select("post_id", "text")).select(
         "post_id", clean_text_legacy(F.col("text")).alias("clean"))
 

@@ -1,4 +1,4 @@
-"""Archive upkeep and hashtag reports added alongside the original endpoints."""
+"""Archive upkeep and hashtag reports."""
 
 from __future__ import annotations
 

@@ -101,7 +101,7 @@ def country_counts_report(spark: SparkSession, data_dir: str, out: str | None =
 
 def country_counts_legacy_rollup(spark: SparkSession, data_dir: str, out: str | None = None,
                                  threshold: int = COUNTRY_THRESHOLD) -> DataFrame:
-    """The original roll-up: a group of exactly ``threshold`` is lost and the tail row always exists."""
+    """The legacy roll-up: a group of exactly ``threshold`` is lost and the tail row always exists."""
     counts = count_by(_posts(spark, data_dir), country_col(), "country")
     report = rollup_tail(counts, "country", threshold, at_threshold="drop", keep_empty_tail=True)
     path = output_folder(spark, "country_counts_legacy_rollup", out)

@@ -1,4 +1,4 @@
-"""Reports over raw archive lines, counted as the original line jobs did.
+"""Reports over raw archive lines: each line holding a text key counts as a post.
 
 Lines are read unparsed; a line counts as a post when it holds the literal
 ``"text":``.  The whole line is lower-cased and keywords are used exactly as
