@@ -21,6 +21,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import SparkContext
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IDF, HashingTF, RegexTokenizer, StringIndexer
@@ -145,6 +146,91 @@ def register_scorer(spark, name: str, make_scorer: Callable[[], Callable[[pd.Ser
     return name
 
 
+def murmur3_32(data: bytes, seed: int = 42) -> int:
+    """MurmurHash3 (x86, 32-bit) as a signed int: the hash Spark's ``HashingTF`` uses."""
+    c1, c2, mask = 0xCC9E2D51, 0x1B873593, 0xFFFFFFFF
+    h = seed & mask
+    n = len(data)
+    end = n - n % 4
+    for i in range(0, end, 4):
+        k = (int.from_bytes(data[i:i + 4], "little") * c1) & mask
+        k = (((k << 15) | (k >> 17)) & mask) * c2 & mask
+        h ^= k
+        h = ((h << 13) | (h >> 19)) & mask
+        h = (h * 5 + 0xE6546B64) & mask
+    if n > end:
+        k = (int.from_bytes(data[end:], "little") * c1) & mask
+        k = (((k << 15) | (k >> 17)) & mask) * c2 & mask
+        h ^= k
+    h ^= n
+    h ^= h >> 16
+    h = (h * 0x85EBCA6B) & mask
+    h ^= h >> 13
+    h = (h * 0xC2B2AE35) & mask
+    h ^= h >> 16
+    return h - (1 << 32) if h >= (1 << 31) else h
+
+
+def pipeline_scorer(model: PipelineModel):
+    """A per-task scorer that applies a fitted ``fit_text_classifier`` pipeline in NumPy.
+
+    The tokenizer pattern, hashing size, IDF weights and logistic-regression
+    coefficients are read from the model and broadcast once (their size is
+    classes x hashed features, fixed by the model, not by the data).  Scores
+    are the model's class probabilities, so the top class equals Spark's own
+    prediction.  Returns a zero-argument factory for ``score_text``.
+    """
+    tokenizer, hashing, idf, lr = (model.stages[0], model.stages[1], model.stages[2],
+                                   model.stages[-1])
+    params = {
+        "classes": class_labels(model),
+        "pattern": tokenizer.getPattern(),
+        "lower": tokenizer.getToLowercase(),
+        "min_len": tokenizer.getMinTokenLength(),
+        "features": hashing.getNumFeatures(),
+        "idf": idf.idf.toArray(),
+        "coef": lr.coefficientMatrix.toArray(),
+        "intercept": lr.interceptVector.toArray(),
+    }
+    shared = SparkContext.getOrCreate().broadcast(params)
+
+    def make_scorer():
+        import re
+
+        m = shared.value
+        split = re.compile(m["pattern"])
+        cache: dict[str, int] = {}
+
+        def index(token: str) -> int:
+            i = cache.get(token)
+            if i is None:
+                i = cache[token] = murmur3_32(token.encode("utf-8")) % m["features"]
+            return i
+
+        def score(batch: pd.Series) -> pd.Series:
+            present = batch.notna().to_numpy()
+            texts = batch[present].tolist()
+            ids = [[index(t) for t in split.split(v.lower() if m["lower"] else v)
+                    if len(t) >= m["min_len"]] for v in texts]
+            lengths = np.fromiter((len(x) for x in ids), dtype=np.int64, count=len(ids))
+            flat = np.fromiter(itertools.chain.from_iterable(ids), dtype=np.int64,
+                               count=int(lengths.sum()))
+            rows = np.repeat(np.arange(len(ids)), lengths)
+            weight = m["idf"][flat]
+            margins = np.column_stack([
+                np.bincount(rows, weights=m["coef"][c, flat] * weight, minlength=len(ids))
+                for c in range(len(m["classes"]))]) + m["intercept"]
+            p = np.exp(margins - margins.max(axis=1, keepdims=True))
+            p = p / p.sum(axis=1, keepdims=True)
+            out = np.full(len(batch), None, dtype=object)
+            out[present] = [json.dumps(dict(zip(m["classes"], r.tolist()))) for r in p]
+            return pd.Series(out, index=batch.index)
+
+        return score
+
+    return make_scorer
+
+
 def _bucket(token: str, buckets: int) -> int:
     return zlib.crc32(token.encode("utf-8")) % buckets
 

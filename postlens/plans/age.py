@@ -11,8 +11,8 @@ from postlens.operators.age import (
     band_per_post_row_counts, latest_band_per_post, latest_response, response_band,
 )
 from postlens.operators.classify import (
-    fit_hashed_naive_bayes, fit_text_classifier, holdout_accuracy, load_model,
-    predict_classes, save_model, score_text, training_rows,
+    fit_text_classifier, holdout_accuracy, load_model, pipeline_scorer, predict_classes,
+    save_model, score_text, training_rows,
 )
 from postlens.operators.labelling import label_with_taxonomy
 from postlens.operators.partitioning import spread
@@ -131,11 +131,12 @@ def age_band_counts_model(spark: SparkSession, data_dir: str, out: str | None =
 def score_text_with_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw class scores of each post's cleaned text from a per-task scorer.
 
-    The scorer is a hashed naive Bayes model fitted by Spark aggregates over
-    the labelled texts; any other ``make_scorer`` can be passed to
+    The scorer applies the age classifier fitted on the labelled texts (its
+    hashing, IDF weights and coefficients, broadcast once) inside an iterator
+    Pandas UDF; any other ``make_scorer`` can be passed to
     ``operators.classify.score_text`` the same way.  NULL text is not scored.
     """
-    make_scorer = fit_hashed_naive_bayes(_training(spark, data_dir))
+    make_scorer = pipeline_scorer(fit_text_classifier(_training(spark, data_dir)))
     posts = read_posts(spark, data_dir).select("post_id", clean_text(F.col("text")).alias("clean"))
     scored = score_text(posts.where(F.col("clean").isNotNull()), "clean", make_scorer, out="response")
     return scored.select("post_id", "response", parse_scores(F.col("response")).alias("scores"),

@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.operators.classify import fit_hashed_naive_bayes, score_text, training_rows
+from postlens.operators.classify import (
+    fit_text_classifier, pipeline_scorer, score_text, training_rows,
+)
 from postlens.functions.scores import NOT_DEFINED, parse_scores, top_class
 from postlens.functions.text import clean_text
 from postlens.operators.track import phrase_table
@@ -115,7 +117,7 @@ def age_band_sample_report(spark: SparkSession, data_dir: str, out: str | None =
     sample = capture_filtered_sample(spark, data_dir, out=out, limit=limit)
     text = parsed_status(F.col("value"))["text"].cast("string")
     posts = sample.select(clean_text(text).alias("clean"))
-    make_scorer = fit_hashed_naive_bayes(training_rows(read_age_labels(spark, data_dir)))
+    make_scorer = pipeline_scorer(fit_text_classifier(training_rows(read_age_labels(spark, data_dir))))
     scored = score_text(posts.where(F.col("clean").isNotNull()), "clean", make_scorer, out="response")
     bands = scored.select(top_class(parse_scores(F.col("response")), NOT_DEFINED).alias("ageGroup"))
     missing = posts.where(F.col("clean").isNull()).select(F.lit(NOT_DEFINED).alias("ageGroup"))

@@ -84,3 +84,17 @@ def test_jobs_never_replace_a_callers_folder(spark, small_dir, fresh_dir):
     assert raised
     kept = spark.read.schema("country STRING, count BIGINT, is_tail BOOLEAN").json(out).collect()
     assert sorted(map(tuple, kept), key=str) == sorted(map(tuple, first), key=str)
+
+
+def test_pipeline_scorer_agrees_with_spark(spark, small_dir):
+    from postlens.functions.scores import parse_scores, top_class
+    from postlens.functions.text import clean_text
+    from postlens.operators.classify import pipeline_scorer
+    from postlens.sources.tables import read_posts
+    model = fit_text_classifier(training_rows(read_age_labels(spark, small_dir)))
+    posts = read_posts(spark, small_dir).select("post_id", "text").where(F.col("text").isNotNull())
+    spark_bands = predict_classes(model, posts, out="band").select("post_id", "text", "band")
+    scored = score_text(posts.select("post_id", "text", clean_text(F.col("text")).alias("clean")),
+                        "clean", pipeline_scorer(model))
+    py_bands = scored.select("post_id", "text", top_class(parse_scores("scores")).alias("band"))
+    assert sorted(map(tuple, spark_bands.collect())) == sorted(map(tuple, py_bands.collect()))
