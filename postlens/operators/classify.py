@@ -8,8 +8,10 @@ Two ways to score text:
   and loaded so predictions repeat exactly.
 * ``score_text`` runs a caller-supplied scorer over a text column in an
   iterator Pandas UDF: the scorer is built once per task and gets Arrow
-  batches, never single rows.  ``fit_hashed_naive_bayes`` builds such a scorer
-  from Spark aggregates of a labelled table, with a bounded model size.
+  batches, never single rows.  ``pipeline_scorer`` turns a fitted classifier
+  into such a scorer (same hashing, weights and coefficients, so the same top
+  class); ``fit_hashed_naive_bayes`` builds one from Spark aggregates of a
+  labelled table.  Both models have a size fixed by their parameters.
 """
 
 from __future__ import annotations
