@@ -4,23 +4,36 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 NOT_DEFINED = "Not Defined"
 
 
-def is_json_object(c: Column | str) -> Column:
-    """True when the string is exactly one complete JSON object.
+# Standard JSON only: no NaN or Infinity tokens, no single-quoted strings.
+STRICT_JSON = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
+
+
+def wrapped_object(c: Column | str, schema) -> tuple[Column, Column]:
+    """Parse a string that should be one JSON object; return ``(valid, parsed)``.
 
-    The JSON functions stop reading after the first complete value, so trailing
-    text is caught by wrapping: inside ``[...]`` anything after the object
-    except ``]`` breaks the array or adds an element, and inside ``{"x":...}``
-    a trailing ``]`` breaks the object or adds a key.
+    Spark's JSON reader stops after the first complete value, so trailing text
+    is caught by wrapping: inside ``[...]`` anything after the object except
+    ``]`` breaks the array or adds an element, and inside ``{"x":...}`` a
+    trailing ``]`` breaks the object or adds a key.  The array parse also
+    yields the fields (``schema``), so a line is read twice, not three times.
     """
     col = F.col(c) if isinstance(c, str) else c
-    in_array = F.json_array_length(F.concat(F.lit("["), col, F.lit("]")))
-    in_object = F.size(F.json_object_keys(F.concat(F.lit('{"x":'), col, F.lit("}"))))
-    return F.coalesce(
-        F.ltrim(col).startswith("{") & (in_array == 1) & (in_object == 1), F.lit(False))
+    arr = F.from_json(F.concat(F.lit("["), col, F.lit("]")), T.ArrayType(schema), STRICT_JSON)
+    first = F.try_element_at(arr, F.lit(1))
+    one_key = F.size(F.json_object_keys(F.concat(F.lit('{"x":'), col, F.lit("}")))) == 1
+    valid = F.coalesce(F.ltrim(col).startswith("{") & (F.size(arr) == 1) & first.isNotNull()
+                       & one_key, F.lit(False))
+    return valid, first
+
+
+def is_json_object(c: Column | str) -> Column:
+    """True when the string is exactly one complete, standard JSON object."""
+    return wrapped_object(c, T.MapType(T.StringType(), T.StringType()))[0]
 
 
 def parse_scores(c: Column | str) -> Column:

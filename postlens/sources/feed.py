@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from postlens.functions.scores import is_json_object
+from postlens.functions.scores import is_json_object, wrapped_object
 from postlens.operators.partitioning import spread
 
 FEED_SCHEMA = T.StructType([
@@ -57,9 +57,12 @@ def with_status(df: DataFrame, value: str = "value") -> DataFrame:
     Narrow batch inputs are spread over the cluster first; parsing is the
     costly part of every line job.
     """
-    return (spread(df).withColumn("_valid", is_json_object(F.col(value)))
-            .withColumn("_status", F.when(F.col("_valid"), parsed_status(value)))
-            .withColumn("_text", _string_field(F.col("_status.text"))))
+    valid, status = wrapped_object(F.col(value), STATUS_SCHEMA)
+    return (spread(df).withColumn("_parsed", F.struct(valid.alias("ok"), status.alias("status")))
+            .withColumn("_valid", F.col("_parsed.ok"))
+            .withColumn("_status", F.when(F.col("_valid"), F.col("_parsed.status")))
+            .withColumn("_text", _string_field(F.col("_status.text")))
+            .drop("_parsed"))
 
 
 def status_lines(df: DataFrame, value: str = "value") -> DataFrame:
