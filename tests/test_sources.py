@@ -29,6 +29,7 @@ def test_json_lines_archive_reads_like_the_table(spark, small_dir, fresh_dir):
 
 
 def test_term_file_keeps_lines_untrimmed(spark, fresh_dir):
+    # A term file made up for the test.
     with open(f"{fresh_dir}/terms.txt", "w") as fh:
         fh.write(" sun \n\nSun\nsun\n")
     assert [r.value for r in read_term_file(spark, f"{fresh_dir}/terms.txt").collect()] == [" sun ", "", "Sun", "sun"]
