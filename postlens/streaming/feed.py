@@ -2,17 +2,21 @@
 
 Every job keeps a checkpoint, so a stopped query restarts where it left off:
 file sinks commit each micro-batch once through their metadata log, and
-running counts keep their totals in the state store.  Counting state holds one
-row per label or country, so it stays small however long the stream runs.
-The capture cap uses Spark's streaming ``limit``, whose count is part of the
-checkpointed state; each partition forwards at most ``limit`` rows, so only a
-handful of rows ever meet in the single partition that enforces the cap.
+running counts keep their totals in the state store and write each batch's
+changed totals to their own ``batch_id=<n>`` subfolder, which the readers
+reduce to the newest value per key.  Counting state holds one row per label,
+country or open day (days behind the watermark are dropped), so it stays
+small however long the stream runs.  The capture cap uses Spark's streaming
+``limit``, whose count is part of the checkpointed state; each partition
+forwards at most ``limit`` rows, so only a handful of rows ever meet in the
+single partition that enforces the cap.
 """
 
 from __future__ import annotations
 
 import time
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -113,9 +117,17 @@ def _write_batch_updates(out_path: str):
     return write
 
 
-def read_latest(spark: SparkSession, out_path: str, keys: list[str], value: str) -> DataFrame:
-    """Each key's value from the newest micro-batch that updated it."""
-    updates = spark.read.parquet(out_path)
+def read_latest(spark: SparkSession, out_path: str, keys: list[str], value: str,
+                empty_schema: str) -> DataFrame:
+    """Each key's value from the newest micro-batch that updated it.
+
+    Before the first batch has written anything the result is empty, with
+    ``empty_schema``.
+    """
+    try:
+        updates = spark.read.parquet(out_path)
+    except AnalysisException:
+        return spark.createDataFrame([], empty_schema)
     return updates.groupBy(*keys).agg(F.max_by(value, "batch_id").alias(value))
 
 
@@ -136,7 +148,8 @@ def start_running_counts(lines: DataFrame, key: Column, out_path: str, checkpoin
 
 def read_running_counts(spark: SparkSession, out_path: str, name: str = "word") -> DataFrame:
     """Current totals written by ``start_running_counts``: one row per key."""
-    return read_latest(spark, out_path, [name], "count").select(name, "count")
+    return read_latest(spark, out_path, [name], "count",
+                       f"{name} STRING, count BIGINT").select(name, "count")
 
 
 def line_label(d: Dictionary) -> Column:
@@ -191,4 +204,4 @@ def start_daily_counts(lines: DataFrame, out_path: str, checkpoint: str, waterma
 
 def read_daily_counts(spark: SparkSession, out_path: str) -> DataFrame:
     """The latest count of every day written by ``start_daily_counts``."""
-    return read_latest(spark, out_path, ["day"], "posts")
+    return read_latest(spark, out_path, ["day"], "posts", "day DATE, posts BIGINT")

@@ -122,3 +122,8 @@ def test_daily_counts_with_watermark(spark, duck, small_dir, chunks, fresh_dir):
             per_day = dict(exact)
             assert all(n <= per_day[d] for d, n in got)
             assert sum(n for _, n in got) <= sum(per_day.values())
+
+
+def test_totals_before_any_batch_are_empty(spark, fresh_dir):
+    assert read_running_counts(spark, f"{fresh_dir}/never_written").collect() == []
+    assert read_daily_counts(spark, f"{fresh_dir}/never_written").columns == ["day", "posts"]
