@@ -100,6 +100,13 @@ def _training(spark: SparkSession, data_dir: str) -> DataFrame:
     return training_rows(read_age_labels(spark, data_dir))
 
 
+def _classifier(spark: SparkSession, data_dir: str, saved_model: str | None):
+    """The model saved at ``saved_model``, or one fitted now on the labelled texts."""
+    if saved_model:
+        return load_model(saved_model)
+    return fit_text_classifier(_training(spark, data_dir))
+
+
 def age_classifier_predictions(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Fit the text classifier on the labelled texts, save it, and predict every post."""
     path = output_folder(spark, "age_classifier", model_path)
@@ -117,9 +124,14 @@ def age_classifier_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     return holdout_accuracy(model, rows.where(held))
 
 
-def age_band_counts_model(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """The age-band report from the fitted classifier, saved as JSON Lines."""
-    model = fit_text_classifier(_training(spark, data_dir))
+def age_band_counts_model(spark: SparkSession, data_dir: str, out: str | None = None,
+                          saved_model: str | None = None) -> DataFrame:
+    """The age-band report from the classifier, saved as JSON Lines.
+
+    ``saved_model`` reuses a model saved by ``age_classifier_predictions``, so
+    the report and the per-post predictions come from one fit.
+    """
+    model = _classifier(spark, data_dir, saved_model)
     posts = read_posts(spark, data_dir).select("post_id", "text")
     report = (predict_classes(model, posts, out="ageGroup")
               .groupBy("ageGroup").agg(F.count(F.lit(1)).alias("count")))
@@ -128,7 +140,8 @@ def age_band_counts_model(spark: SparkSession, data_dir: str, out: str | None =
     return read_json_report(spark, path, AGE_REPORT_SCHEMA)
 
 
-def score_text_with_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_text_with_model(spark: SparkSession, data_dir: str,
+                          saved_model: str | None = None) -> DataFrame:
     """Raw class scores of each post's cleaned text from a per-task scorer.
 
     The scorer applies the age classifier fitted on the labelled texts (its
@@ -136,7 +149,7 @@ def score_text_with_model(spark: SparkSession, data_dir: str) -> DataFrame:
     Pandas UDF; any other ``make_scorer`` can be passed to
     ``operators.classify.score_text`` the same way.  NULL text is not scored.
     """
-    make_scorer = pipeline_scorer(fit_text_classifier(_training(spark, data_dir)))
+    make_scorer = pipeline_scorer(_classifier(spark, data_dir, saved_model))
     posts = read_posts(spark, data_dir).select("post_id", clean_text(F.col("text")).alias("clean"))
     scored = score_text(posts.where(F.col("clean").isNotNull()), "clean", make_scorer, out="response")
     return scored.select("post_id", "response", parse_scores(F.col("response")).alias("scores"),

@@ -98,3 +98,13 @@ def test_pipeline_scorer_agrees_with_spark(spark, small_dir):
                         "clean", pipeline_scorer(model))
     py_bands = scored.select("post_id", "text", top_class(parse_scores("scores")).alias("band"))
     assert sorted(map(tuple, spark_bands.collect())) == sorted(map(tuple, py_bands.collect()))
+
+
+def test_reports_reuse_a_saved_model(spark, small_dir, fresh_dir):
+    model_path = f"{fresh_dir}/model"
+    preds = age.age_classifier_predictions(spark, small_dir, model_path=model_path)
+    expected = {}
+    for r in preds.collect():
+        expected[r.age_band] = expected.get(r.age_band, 0) + 1
+    report = age.age_band_counts_model(spark, small_dir, saved_model=model_path)
+    assert {r.ageGroup: r["count"] for r in report.collect()} == expected
