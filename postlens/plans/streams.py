@@ -17,12 +17,12 @@ from postlens.operators.classify import (
 from postlens.functions.scores import NOT_DEFINED, parse_scores, top_class
 from postlens.functions.text import clean_text
 from postlens.operators.track import phrase_table
-from postlens.plans.common import dictionary, output_folder
+from postlens.plans.common import output_folder
 from postlens.sources.feed import parsed_status
-from postlens.sources.tables import read_age_labels, read_track_phrases, table_path
+from postlens.sources.tables import read_age_labels, read_taxonomy, read_track_phrases, table_path
 from postlens.streaming.feed import (
     read_daily_counts, read_feed_stream, read_running_counts, run_until_capped, start_archive,
-    start_capture, start_country_counts, start_daily_counts, start_label_counts,
+    start_capture, start_country_counts, start_daily_counts, start_taxonomy_counts,
 )
 
 SAMPLE_LIMIT = 100
@@ -58,9 +58,8 @@ def capture_geo_sample(spark: SparkSession, data_dir: str, out: str | None = Non
 def _label_counts(spark: SparkSession, data_dir: str, taxonomy: str, name: str,
                   out: str | None) -> DataFrame:
     data, checkpoint = _folders(spark, name, out)
-    d = dictionary(spark, data_dir, taxonomy, fold_keywords=False)
-    query = start_label_counts(read_feed_stream(spark, table_path(data_dir, "feed")), d, data,
-                               checkpoint)
+    query = start_taxonomy_counts(read_feed_stream(spark, table_path(data_dir, "feed")),
+                                  read_taxonomy(spark, data_dir), taxonomy, data, checkpoint)
     query.awaitTermination()
     return read_running_counts(spark, data)
 

@@ -15,6 +15,7 @@ from postlens.sources.tables import read_feed, read_taxonomy, read_track_phrases
 from postlens.streaming.feed import (
     read_daily_counts, read_feed_stream, read_running_counts, run_until_capped, start_archive,
     start_capture, start_country_counts, start_daily_counts, start_label_counts,
+    start_taxonomy_counts,
 )
 
 from tests.helpers import same_as_sql
@@ -127,3 +128,19 @@ def test_daily_counts_with_watermark(spark, duck, small_dir, chunks, fresh_dir):
 def test_totals_before_any_batch_are_empty(spark, fresh_dir):
     assert read_running_counts(spark, f"{fresh_dir}/never_written").collect() == []
     assert read_daily_counts(spark, f"{fresh_dir}/never_written").columns == ["day", "posts"]
+
+
+def test_large_dictionary_counts_survive_restart(spark, small_dir, chunks, fresh_dir):
+    taxonomy = read_taxonomy(spark, small_dir)
+    src, out, ckpt = f"{fresh_dir}/src", f"{fresh_dir}/out", f"{fresh_dir}/ckpt"
+    deliver(chunks[:2], src)
+    run(start_taxonomy_counts(read_feed_stream(spark, src, 1), taxonomy, "activity", out, ckpt,
+                              max_keywords=5))
+    deliver(chunks, src)
+    run(start_taxonomy_counts(read_feed_stream(spark, src, 2), taxonomy, "activity", out, ckpt,
+                              max_keywords=5))
+    streamed = {(r.word, r["count"]) for r in read_running_counts(spark, out).collect()}
+    d = load_dictionary(taxonomy, "activity", fold_keywords=False)
+    lines = post_lines(read_feed(spark, small_dir))
+    batch = label_counts(label_columns(lines, "value", {"activity": d}, names={"activity": "word"}), "word")
+    assert streamed == {(r.word, r["count"]) for r in batch.collect()}
