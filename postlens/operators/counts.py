@@ -77,7 +77,8 @@ def top_k(df: DataFrame, k: int, count: str, key: str, rank: str | None = None)
     """The ``k`` largest groups, ties broken by key.
 
     ``orderBy`` + ``limit`` plans as ``TakeOrderedAndProject``: each task keeps
-    its own top ``k`` and only those rows reach the final merge.
+    its own top ``k`` and only those rows reach the final merge.  ``rank`` is
+    numbered over the ``k`` kept rows only, so its window never sees more.
     """
     out = df.orderBy(*ranked(df, count, key)).limit(k)
     if rank:
