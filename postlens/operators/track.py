@@ -32,13 +32,19 @@ def phrase_table(track_phrases: DataFrame, phrase: str = "phrase") -> DataFrame:
     return out
 
 
+def _checked(phrases: DataFrame) -> DataFrame:
+    if not fits_broadcast(phrases, ["phrase"]):
+        raise ValueError("track list is too large to broadcast")
+    return phrases
+
+
 def _match(text_tokens: str, phrase_tokens: str):
     return F.forall(F.col(phrase_tokens), lambda t: F.array_contains(F.col(text_tokens), t))
 
 
 def track_filter(posts: DataFrame, phrases: DataFrame, text: str = "text") -> DataFrame:
     """Rows of ``posts`` whose text matches any phrase; NULL text never matches."""
-    p = phrases.select(F.col("tokens").alias("_ptokens"))
+    p = _checked(phrases).select(F.col("tokens").alias("_ptokens"))
     tokenized = spread(posts).withColumn("_ttokens", word_tokens(F.col(text)))
     return (tokenized.join(F.broadcast(p), _match("_ttokens", "_ptokens"), "left_semi")
             .drop("_ttokens"))
@@ -46,7 +52,7 @@ def track_filter(posts: DataFrame, phrases: DataFrame, text: str = "text") -> Da
 
 def phrase_hits(posts: DataFrame, phrases: DataFrame, text: str = "text") -> DataFrame:
     """Rows of ``posts`` matched by each phrase, zero included: phrase, posts."""
-    p = phrases.select(F.col("tokens").alias("_ptokens"), F.col("phrase").alias("_phrase"))
+    p = _checked(phrases).select(F.col("tokens").alias("_ptokens"), F.col("phrase").alias("_phrase"))
     tokenized = spread(posts.select(text).where(F.col(text).isNotNull())).select(
         word_tokens(F.col(text)).alias("_ttokens"))
     hits = (tokenized.join(F.broadcast(p), _match("_ttokens", "_ptokens"), "inner")
