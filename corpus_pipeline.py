@@ -32,8 +32,9 @@ def quality_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def repeated_passages_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that an earlier document has; drop documents that had nothing else."""
-    cut = remove_repeated_passages(docs)
-    cut = cut.where((F.col("removed_chars") == 0) | (F.trim("text") != "")).withColumn(
+    # The row number keeps Spark from moving the filter below the cutting, which would then run twice.
+    cut = remove_repeated_passages(docs).withColumn("_row", F.monotonically_increasing_id())
+    cut = cut.where((F.col("_row") >= 0) & ((F.col("removed_chars") == 0) | (F.trim("text") != ""))).withColumn(
         "n_chars", F.when(F.col("removed_chars") > 0, F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars")))
     return cut.select(docs.columns)
 
