@@ -19,7 +19,7 @@ from postlens.llm.common import DIGEST, ID, materialize, same_row, with_row_key
 # A piece ends after a line break or punctuation.
 PIECE_END = r"(?<=[.,;:!?\n])(?![.,;:!?\n])"
 # Repeated runs of fewer characters stay: headlines, greetings, notices.
-MIN_RUN_CHARS = 120
+MIN_RUN_CHARS = 100
 BOUNDARY = "\x1e"
 
 

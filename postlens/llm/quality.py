@@ -21,10 +21,10 @@ from postlens.llm.common import materialize
 
 BUCKETS = 1 << 17       # of each kind of n-gram
 TARGET_SAMPLE = 20_000  # labelled documents that the target model is fitted on, at most
-PRIOR = 2.0             # n-grams that both models are assumed to have seen as often as expected
+PRIOR = 0.5             # n-grams that both models are assumed to have seen as often as expected
 NOISE = -3.0            # log ratios above this are within chance for a single n-gram
 CHANCE_REPEATS = 6.0    # log ratio that the repeated words of ordinary text reach by chance
-REJECT = -3.5           # weights below this say that a document is not target text
+REJECT = -5.0           # weights below this say that a document is not target text
 TEMPERATURE = 0.25
 WORD_CACHE = 500_000
 REPEATS = 2 * BUCKETS   # place of the repeated words, followed by the others
