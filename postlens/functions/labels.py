@@ -17,6 +17,7 @@ from __future__ import annotations
 import warnings
 from dataclasses import dataclass
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -98,7 +99,10 @@ def any_keyword(text: Column, keywords) -> Column:
     tests = [text.contains(F.lit(k)) for k in keywords]
     if not tests:
         return F.lit(False)
-    return reduce(lambda a, b: a | b, tests)
+    # A balanced tree: the depth of a chain would grow with the dictionary and overflow the stack.
+    while len(tests) > 1:
+        tests = [reduce(or_, tests[i:i + 2]) for i in range(0, len(tests), 2)]
+    return tests[0]
 
 
 def label_tests(text: Column, d: Dictionary) -> list[tuple[str, Column]]:

@@ -10,6 +10,7 @@ NOT_DEFINED = "Not Defined"
 
 
 # Standard JSON only: no NaN or Infinity tokens, no single-quoted strings.
+JSON_SPACE = " \t\n\r"
 STRICT_JSON = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
 
 
@@ -26,7 +27,7 @@ def wrapped_object(c: Column | str, schema) -> tuple[Column, Column]:
     arr = F.from_json(F.concat(F.lit("["), col, F.lit("]")), T.ArrayType(schema), STRICT_JSON)
     first = F.try_element_at(arr, F.lit(1))
     one_key = F.size(F.json_object_keys(F.concat(F.lit('{"x":'), col, F.lit("}")))) == 1
-    valid = F.coalesce(F.ltrim(col).startswith("{") & (F.size(arr) == 1) & first.isNotNull()
+    valid = F.coalesce(F.ltrim(col, F.lit(JSON_SPACE)).startswith("{") & (F.size(arr) == 1) & first.isNotNull()
                        & one_key, F.lit(False))
     return valid, first
 
@@ -44,11 +45,13 @@ def parse_scores(c: Column | str) -> Column:
     Keys are kept exactly as written.
     """
     col = F.col(c) if isinstance(c, str) else c
-    wrapped = F.from_json(F.concat(F.lit("["), col, F.lit("]")), "array<map<string,double>>")
-    valid_object = F.ltrim(col).startswith("{") & (F.size(wrapped) == 1) & F.size(
+    wrapped = F.from_json(F.concat(F.lit("["), col, F.lit("]")), "array<map<string,double>>",
+                          {"allowSingleQuotes": "false"})
+    valid_object = F.ltrim(col, F.lit(JSON_SPACE)).startswith("{") & (F.size(wrapped) == 1) & F.size(
         F.from_json(F.concat(F.lit('{"x":'), col, F.lit("}")), "map<string,string>")).eqNullSafe(1)
     scores = wrapped.getItem(0)
-    all_numeric = ~F.exists(F.map_values(scores), lambda v: v.isNull())
+    quoted_value = col.rlike(r'(?<!\\)"\s*:\s*"')  # "NaN" in quotes would read as a number
+    all_numeric = ~F.exists(F.map_values(scores), lambda v: v.isNull()) & ~quoted_value
     return F.when(F.coalesce(valid_object & all_numeric, F.lit(False)), scores)
 
 

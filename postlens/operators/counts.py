@@ -105,7 +105,7 @@ def sort_by_count(df: DataFrame, count: str, key: str) -> DataFrame:
 
 
 def share(numerator: Column | str, denominator: Column | str) -> Column:
-    """numerator / denominator as a double."""
+    """numerator / denominator as a double; NULL when the denominator is 0."""
     n = F.col(numerator) if isinstance(numerator, str) else numerator
     d = F.col(denominator) if isinstance(denominator, str) else denominator
-    return (n.cast("double") / d.cast("double"))
+    return F.try_divide(n.cast("double"), d.cast("double"))

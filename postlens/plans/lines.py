@@ -153,7 +153,7 @@ def activity_mentions_report(spark: SparkSession, data_dir: str, out: str | None
 
 def mode_mentions_report(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Lines per mentioned recreation mode, with no default."""
-    words = mention_words(_line_labels(spark, data_dir, "mode"), unmatched=())
+    words = _line_labels(spark, data_dir, "mode").select(F.explode("labels").alias("word"))
     return _save_csv(spark, label_counts(words, "word"), "mode_mentions_report", out)
 
 

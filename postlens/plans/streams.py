@@ -40,7 +40,7 @@ def _capture(spark: SparkSession, data_dir: str, name: str, require_geo: bool,
     lines = read_feed_stream(spark, table_path(data_dir, "feed"))
     query = start_capture(lines, phrases, data, checkpoint, limit=limit, require_geo=require_geo)
     run_until_capped(spark, query, data, limit)
-    return spark.read.text(data)
+    return spark.read.text(data, lineSep="\n")  # a carriage return belongs to the line
 
 
 def capture_filtered_sample(spark: SparkSession, data_dir: str, out: str | None = None,

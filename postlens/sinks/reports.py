@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 
+NULL_VALUE = r"\N"
+
 
 def write_json_report(df: DataFrame, path: str, order: list[Column] | None = None,
                       mode: str = "errorifexists") -> str:
@@ -32,13 +34,15 @@ def write_csv_report(df: DataFrame, path: str, order: list[Column] | None = None
                      mode: str = "errorifexists") -> str:
     """Write CSV with a header to ``path`` as one part file, every row included.
 
-    Edge spaces in values are kept (Spark's CSV writer trims them by default).
+    Values are quoted, so edge spaces, line breaks and empty strings are kept; NULL is written as ``\\N``.
     """
     out = df.repartition(1)
     if order:
         out = out.sortWithinPartitions(*order)
     (out.write.mode(mode)
      .option("header", True)
+     .option("quoteAll", True)
+     .option("nullValue", NULL_VALUE)
      .option("ignoreLeadingWhiteSpace", False)
      .option("ignoreTrailingWhiteSpace", False)
      .csv(path))
@@ -49,6 +53,10 @@ def read_csv_report(spark: SparkSession, path: str, schema: T.StructType | str)
     """Read a CSV report back with its header and an explicit schema."""
     return (spark.read.schema(schema)
             .option("header", True)
+            .option("multiLine", True)
+            .option("nullValue", NULL_VALUE)
+     .option("quoteAll", True)
+     .option("nullValue", NULL_VALUE)
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
             .csv(path))

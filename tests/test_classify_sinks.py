@@ -108,3 +108,11 @@ def test_reports_reuse_a_saved_model(spark, small_dir, fresh_dir):
         expected[r.age_band] = expected.get(r.age_band, 0) + 1
     report = age.age_band_counts_model(spark, small_dir, saved_model=model_path)
     assert {r.ageGroup: r["count"] for r in report.collect()} == expected
+
+
+def test_csv_report_keeps_every_character(spark, fresh_dir):
+    from postlens.sinks.reports import read_csv_report, write_csv_report
+    values = ["a\nb", "c\rd", "", None, ' "x", ', "\\"]
+    df = spark.createDataFrame([(v, i) for i, v in enumerate(values)], "word string, count long")
+    path = write_csv_report(df, f"{fresh_dir}/report")
+    assert {r["count"]: r["word"] for r in read_csv_report(spark, path, df.schema).collect()} == dict(enumerate(values))

@@ -3,8 +3,9 @@
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from postlens.functions.labels import load_dictionary
+from postlens.functions.labels import any_keyword, load_dictionary
 from postlens.functions.sql import register_label_functions
 from postlens.operators.labelling import (
     first_label_by_join, label_columns, label_with_taxonomy, mention_words, post_lines,
@@ -178,3 +179,10 @@ def test_large_dictionaries_give_the_same_label_arrays(spark, taxonomy, lines):
 def test_loading_warns_about_dead_keywords(spark, taxonomy):
     with pytest.warns(UserWarning, match="capitals never match"):
         load_dictionary(taxonomy, "activity", fold_keywords=False)
+
+
+def test_long_keyword_lists_do_not_overflow(spark):
+    keywords = [f"keyword{i}x" for i in range(1000)]
+    df = spark.createDataFrame([("has keyword999x",), ("none",)], "text string")
+    hit = df.select(any_keyword(F.col("text"), keywords).alias("hit"))
+    assert [r["hit"] for r in hit.collect()] == [True, False]

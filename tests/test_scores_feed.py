@@ -96,3 +96,12 @@ def test_archive_rows(feed):
     assert rows[1].has_geo is True and rows[8].has_geo is False
     assert rows[8].created_at is None
     assert rows[1].value == FEED[0][1]
+
+
+def test_json_white_space_and_quoted_numbers(spark):
+    # Made-up lines.
+    lines = ['\n\t{"a":0.5}', "{'a':0.5}", '{"a":"NaN"}', '{"a":NaN}']
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(lines)], "i int, v string")
+    got = [r[0] for r in df.orderBy("i").select(parse_scores("v")).collect()]
+    assert got[0] == {"a": 0.5} and got[1] is None and got[2] is None and got[3]["a"] != got[3]["a"]
+    assert df.where("i = 0").select(is_json_object("v")).first()[0]
