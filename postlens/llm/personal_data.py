@@ -30,6 +30,7 @@ HINTS = {"email": "@", "ip": ".", "phone": "+"}
 DISCLOSURE = 0.9       # share of a value's information that a word may not reach
 MIN_LINES = 3          # different lines that must show word and value together
 TERM = "term"
+MAX_BROADCAST_TEXTS = 200_000
 
 
 def spans(text: Column, pattern: Column | str, kind: str) -> Column:
@@ -130,6 +131,9 @@ def find_personal_data(docs: DataFrame, disclosure: float = DISCLOSURE, min_line
     held = (rows.select(ID, DIGEST, F.explode_outer(F.split(F.lower("text"), r"\s+")).alias("term")).join(terms, "term")
             .groupBy(ID, DIGEST).agg(F.collect_set("term").alias("_terms")))
     held = materialize(held, "texts-with-terms").withColumnsRenamed({ID: "_term_id", DIGEST: "_term_digest"})
+    # Few texts hold such a word; where they fit, the corpus itself is not shuffled.
+    if fits_broadcast(held, [], max_rows=MAX_BROADCAST_TEXTS):
+        held = F.broadcast(held)
     quoted = F.transform("_terms", lambda t: F.regexp_replace(t, r"([^\p{L}\p{N}\s])", r"\\$1"))
     pattern = F.concat(F.lit(r"(?iu)(?<!\S)(?:"), F.array_join(quoted, "|"), F.lit(r")(?!\S)"))
     out = out.join(held, out[ID].eqNullSafe(F.col("_term_id")) & (out[DIGEST] == F.col("_term_digest")), "left")
