@@ -81,6 +81,14 @@ def with_base_spans(docs: DataFrame, text_col: str, out: str = "_base") -> DataF
     return docs.withColumn(out, F.concat(*(F.coalesce(found(kind), nothing) for kind in KINDS)))
 
 
+def _lines_with(lines: DataFrame, terms: DataFrame) -> DataFrame:
+    """``terms`` with ``_with_term``, the number of different ``lines`` (_id, _line) that hold each; terms in no line are left out."""
+    if fits_broadcast(terms, ["term"]):
+        terms = F.broadcast(terms)
+    return (lines.select("_id", F.explode_outer(F.split(F.lower("_line"), r"\s+")).alias("term")).join(terms, "term").distinct()
+            .groupBy("term", "_most").agg(F.count(F.lit(1)).alias("_with_term")))
+
+
 def revealing_terms(docs: DataFrame, disclosure: float = DISCLOSURE, min_lines: int = MIN_LINES) -> DataFrame:
     """Words that give away a personal value: ``term`` and ``share`` of the value's information.
 
@@ -93,20 +101,23 @@ def revealing_terms(docs: DataFrame, disclosure: float = DISCLOSURE, min_lines:
     words = lambda c: F.array_distinct(F.split(F.lower(c), r"\s+"))
     private = materialize(private.select(F.xxhash64("_line").alias("_id"), "_line", F.array_distinct("_base.value").alias("_values")).distinct(),
                           "private-lines")
+    n = max(lines.agg(F.approx_count_distinct("_line")).first()[0], 1)
     values = private.select("_id", F.explode("_values").alias("_value"))
-    often = values.groupBy("_value").agg(F.count(F.lit(1)).alias("_with_value")).where(F.col("_with_value") >= min_lines)
+    # A value that every line holds carries no information to give away.
+    often = values.groupBy("_value").agg(F.count(F.lit(1)).alias("_with_value")).where(F.col("_with_value").between(min_lines, n - 1))
     pairs = (private.select("_id", F.explode(words(F.col("_line"))).alias("term")).join(values.join(often, "_value"), "_id")
              .where((F.col("term") != "") & ~F.col("term").contains(F.lower("_value")) & ~F.lower("_value").contains(F.col("term")))
              .groupBy("term", "_value").agg(F.count(F.lit(1)).alias("_together"), F.first("_with_value").alias("_with_value"))
              .where(F.col("_together") >= min_lines))
     pairs = materialize(pairs, "terms-with-values")
-    terms = pairs.select("term").distinct()
-    if fits_broadcast(terms, ["term"]):
-        terms = F.broadcast(terms)
-    # How many lines of the whole corpus hold each of these words, and how many lines there are.
-    totals = lines.select(F.xxhash64("_line").alias("_id"), F.explode_outer(F.split(F.lower("_line"), r"\s+")).alias("term"))
-    totals = totals.join(terms, "term").distinct().groupBy("term").agg(F.count(F.lit(1)).alias("_with_term"))
-    n = max(lines.agg(F.approx_count_distinct("_line")).first()[0], 1)
+    # The most lines a word may stand in and still reach the threshold; rounding must not lose a word.
+    most = F.col("_together") * F.pow(n / F.col("_with_value"), F.lit(1 - disclosure)) * 1.001
+    terms = pairs.groupBy("term").agg(F.max(most).alias("_most"))
+    # Common words exceed it in one sixteenth of the lines already, so only rare ones are counted in all.
+    lines = lines.withColumn("_id", F.xxhash64("_line"))
+    common = _lines_with(lines.where(F.pmod("_id", F.lit(16)) == 0), terms).where("_with_term > _most")
+    rare = materialize(terms.join(common, "term", "left_anti"), "rare-terms")
+    totals = _lines_with(lines, rare).select("term", "_with_term")
     told = F.log(F.col("_together") * n / (F.col("_with_term") * F.col("_with_value"))) / F.log(n / F.col("_with_value"))
     return (pairs.join(totals, "term").groupBy("term").agg(F.max(told).alias("share")).where(F.col("share") >= disclosure))
 
