@@ -69,13 +69,22 @@ KNOWN_LICENSES = [
 ]
 
 
+def plain_words(text: Column) -> Column:
+    """Lower case, no copyright lines or punctuation, single spaces."""
+    out = F.regexp_replace(F.lower(text), r"(?m)^[^\w\n]*+(?:copyright|\(c\)|©)(?:\W.*)?$", " ")
+    return F.trim(F.regexp_replace(out, r"[^\p{L}\p{M}\p{N}]+", " "))
+
+
+def one_spelling(words: Column) -> Column:
+    """``plain_words`` with one spelling for each word."""
+    for pattern, replacement in SPELLINGS:
+        words = F.regexp_replace(words, pattern, replacement)
+    return words
+
+
 def canonical_license_text(text: Column) -> Column:
     """Lower case, no copyright lines or punctuation, single spaces, one spelling per word."""
-    out = F.regexp_replace(F.lower(text), r"(?m)^\W*(?:copyright|\(c\)|©)(?:\W.*)?$", " ")
-    out = F.trim(F.regexp_replace(out, r"[^\p{L}\p{M}\p{N}]+", " "))
-    for pattern, replacement in SPELLINGS:
-        out = F.regexp_replace(out, pattern, replacement)
-    return out
+    return one_spelling(plain_words(text))
 
 
 def license_table(spark: SparkSession, licenses: list[tuple[str, str]] = KNOWN_LICENSES) -> DataFrame:
@@ -96,8 +105,13 @@ def match_licenses(units: DataFrame, known: DataFrame, text_col: str = "text") -
              .agg(F.min("license").alias("license"), F.max(F.length("_canonical")).alias("_length")))
     if fits_broadcast(table, ["license"]):
         table = F.broadcast(table)
-    canonical = units.drop("license").withColumn("_license_digest", F.sha2(canonical_license_text(F.col(text_col)), 256))
-    return canonical.join(table.drop("_length"), "_license_digest").drop("_license_digest")
+    # A spelling changes a text's length by far less than half, so other lengths cannot match.
+    shortest, longest = table.agg(F.min("_length"), F.max("_length")).first()
+    # Exploding an array of one keeps the optimizer from repeating the replacements in later filters.
+    plain = units.drop("license").withColumn("_plain", F.explode(F.transform(F.array(text_col), plain_words)))
+    canonical = (plain.where(F.length("_plain").between((shortest or 0) // 2, 2 * (longest or 0)))
+                 .withColumn("_license_digest", F.sha2(one_spelling(F.col("_plain")), 256)))
+    return canonical.join(table.drop("_length"), "_license_digest").drop("_license_digest", "_plain")
 
 
 def scan_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
@@ -111,8 +125,10 @@ def scan_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
     """
     rows = texts(docs)
     lines = F.split(TEXT, r"\r?\n")
-    units = rows.select(ID, F.explode(F.when(F.size(lines) > 1, F.array_prepend(lines, F.col(TEXT)))
-                                      .otherwise(lines)).alias("_unit"), (F.size(lines) == 1).alias("_single"), F.length(TEXT).alias("_chars"))
+    # Computed before the array is exploded: beside explode, they would read the whole text again for every line.
+    units = rows.select(ID, F.when(F.size(lines) > 1, F.array_prepend(lines, F.col(TEXT))).otherwise(lines).alias("_units"),
+                        (F.size(lines) == 1).alias("_single"), F.length(TEXT).alias("_chars"))
+    units = units.select(ID, "_single", "_chars", F.explode("_units").alias("_unit"))
     found = match_licenses(units, known, "_unit")
     whole = F.max(F.col("_single") | (F.length("_unit") == F.col("_chars")))
     found = materialize(found.groupBy(ID).agg(F.sort_array(F.collect_set("license")).alias("_found"), whole.alias("_whole")),
