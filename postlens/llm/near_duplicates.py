@@ -1,11 +1,12 @@
-"""Groups of near-duplicate texts by an LSH forest.
-
-Every text becomes its set of word shingles and a MinHash signature.  The
-signature is read in several orders; in each order the texts are sorted by it,
-so that the neighbours of a text are those with the longest common prefix.
-How long that prefix is adapts to the region: crowded regions compare by many
-signature values, sparse ones by few.  Neighbours become links only after their
-full shingle sets are compared, and links are followed to connected groups.
+"""Groups of near-duplicate texts by regions of MinHash signatures.
+
+Every text becomes its set of word shingles and a MinHash signature.  Texts
+that agree in two neighbouring values of it share a region.  In small regions
+each text meets each other one.  In crowded regions, where that would take the
+square of their size, each text meets the most central one: the text whose
+regions hold the most others, such as the original of many edited copies.
+Pairs become links only after their full shingle sets are compared, and links
+are followed to connected groups.
 """
 
 from __future__ import annotations
@@ -24,11 +25,9 @@ from postlens.operators.partitioning import fits_broadcast
 SHINGLE_WORDS = 5
 MIN_PERCENT = 80
 
-HASHES = 60       # values of a signature
-ORDERS = 12       # sorted orders; each starts HASHES / ORDERS values later
-LABEL_VALUES = 8  # values that an order sorts by
-MIN_PREFIX = 2    # neighbours share so many values at least
-NEIGHBOURS = 8    # texts looked at before and after each one
+HASHES = 60             # values of a signature
+REGIONS = HASHES // 2   # texts at 0.8 share none once in 10^13 cases
+CROWD = 16              # texts of a region that all meet each other, at most
 # Signatures of sets at 0.8 agree in fewer values once in about 100,000 cases.
 MIN_AGREEMENT = 0.57
 
@@ -95,63 +94,58 @@ def sketches(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
                 s = shingle_set(text.as_py(), shingle_words, words)
                 sizes.append(len(s))
                 ids.append(xxhash.xxh3_64_intdigest(s.tobytes()) - 2**63 if len(s) else None)
-                # High bytes first, so that sorting bytes sorts values.
-                signatures.append(signature(s).astype(">u4").tobytes() if len(s) else None)
+                signatures.append(signature(s).tobytes() if len(s) else None)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()),
                                               pa.array(signatures, pa.binary())], ["doc_id", "n_shingles", "set_id", "signature"])
 
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, n_shingles long, set_id long, signature binary")
 
 
-def _forest_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each order of a signature: sort label and one byte of each value for estimates."""
-    step = HASHES // ORDERS
+def _values(signatures: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(signatures.to_pylist()), np.uint32).reshape(len(signatures), HASHES)
+
+
+def _regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each region of a set: the hash of two neighbouring values and their place."""
     for batch in batches:
-        n = batch.num_rows
-        if not n:
-            continue
-        values = np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint8).reshape(n, HASHES, 4)
-        low = np.ascontiguousarray(values[:, :, 3])
-        low = pa.FixedSizeBinaryArray.from_buffers(pa.binary(HASHES), n, [None, pa.py_buffer(low)]).cast(pa.binary())
-        for order in range(ORDERS):
-            label = np.ascontiguousarray(np.roll(values, -order * step, axis=1)[:, :LABEL_VALUES])
-            label = pa.FixedSizeBinaryArray.from_buffers(pa.binary(4 * LABEL_VALUES), n, [None, pa.py_buffer(label)])
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(n, order, np.int32)), label.cast(pa.binary()), batch.column("set_id"),
-                                              batch.column("n_shingles"), low], ["order", "label", "set_id", "n", "low"])
-
-
-def _neighbour_pairs(min_percent: int):
-    """For sorted forest rows: each text with its most similar neighbour before and after it."""
+        if batch.num_rows:
+            values = _values(batch.column("signature")).astype(np.uint64)
+            regions = _mix(_mix((values[:, ::2] << np.uint64(32)) + values[:, 1::2]) + PLACES[:REGIONS])
+            yield pa.RecordBatch.from_arrays([pa.array(regions.ravel().view(np.int64)), pa.array(
+                np.repeat(batch.column("set_id").to_numpy(), REGIONS))], ["region", "set_id"])
+
+
+def _likely(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
+    """The pairs (a, b) whose sizes and signatures allow for a link, with ``likeness``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            table = pa.Table.from_batches([*([held] if held is not None else []), batch])
-            held = table.slice(max(0, table.num_rows - NEIGHBOURS)).combine_chunks().to_batches()[0]
-            n = table.num_rows
-            order, ids, size = (table.column(c).to_numpy() for c in ("order", "set_id", "n"))
-            label = np.frombuffer(b"".join(table.column("label").to_pylist()), ">u4").reshape(n, LABEL_VALUES)
-            low = np.frombuffer(b"".join(table.column("low").to_pylist()), np.uint8).reshape(n, HASHES)
-            after, before = np.zeros(n, np.float32), np.zeros(n, np.float32)
-            next_at, last_at = np.full(n, -1), np.full(n, -1)
-            for gap in range(1, min(NEIGHBOURS, n - 1) + 1):
-                a, b = slice(0, n - gap), slice(gap, n)
-                near = (order[a] == order[b]) & (label[a, :MIN_PREFIX] == label[b, :MIN_PREFIX]).all(axis=1)
-                near &= 100 * np.minimum(size[a], size[b]) >= min_percent * np.maximum(size[a], size[b])
-                at = np.flatnonzero(near)
-                like = (low[at] == low[at + gap]).mean(axis=1, dtype=np.float32)
-                at, like = at[like >= MIN_AGREEMENT], like[like >= MIN_AGREEMENT]
-                better = like > after[at]
-                after[at[better]], next_at[at[better]] = like[better], at[better] + gap
-                better = like > before[at + gap]
-                before[at[better] + gap], last_at[at[better] + gap] = like[better], at[better]
-            left = np.concatenate([np.flatnonzero(next_at >= 0), np.flatnonzero(last_at >= 0)])
-            right = np.concatenate([next_at[next_at >= 0], last_at[last_at >= 0]])
-            like = np.concatenate([after[next_at >= 0], before[last_at >= 0]])
-            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(ids[left], ids[right])), pa.array(np.maximum(ids[left], ids[right])),
-                                              pa.array(like)], ["a", "b", "likeness"])
-    return run
+            if batch.num_rows:
+                like = (_values(batch.column("sig_a")) == _values(batch.column("sig_b"))).mean(axis=1, dtype=np.float32)
+                n_a, n_b = batch.column("n_a").to_numpy(), batch.column("n_b").to_numpy()
+                keep = (like >= MIN_AGREEMENT) & (100 * np.minimum(n_a, n_b) >= min_percent * np.maximum(n_a, n_b))
+                yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(like)], ["a", "b", "likeness"]).filter(pa.array(keep))
+
+    side = lambda c: sets.select(F.col("set_id").alias(c), F.col("n_shingles").alias(f"n_{c}"), F.col("signature").alias(f"sig_{c}"))
+    return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(run, "a long, b long, likeness float")
+
+
+def _meetings(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Pairs (a, b) of sets that meet in a region, and the ``set_id`` of those in crowded regions."""
+    rows = sets.mapInArrow(_regions, "region long, set_id long")
+    crowded = materialize(rows.groupBy("region").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > CROWD), "crowded-regions")
+    if fits_broadcast(crowded, [], max_rows=MAX_BROADCAST_IDS):
+        crowded = F.broadcast(crowded)
+    small = (rows.join(crowded, "region", "left_anti").groupBy("region").agg(F.collect_list("set_id").alias("all"))
+             .where(F.size("all") > 1).select("all", F.posexplode("all").alias("at", "a"))
+             .select("a", F.explode(F.slice("all", F.col("at") + 2, F.lit(CROWD))).alias("b")))
+    crowd = materialize(rows.join(crowded, "region").groupBy("set_id").agg(
+        F.collect_list("region").alias("regions"), F.sum("n").alias("central")), "crowds")
+    held = crowd.select("set_id", "central", F.explode("regions").alias("region"))
+    # Equally central texts share the regions among them.
+    centre = held.groupBy("region").agg(F.max(F.struct("central", F.xxhash64("region", "set_id").alias("draw"), "set_id")).alias("centre"))
+    central = held.join(centre.select("region", F.col("centre.set_id").alias("b")), "region").select(F.col("set_id").alias("a"), "b")
+    pairs = small.union(central).where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    return pairs, crowd.select("set_id")
 
 
 def _confirmed(pairs: DataFrame, docs: DataFrame, sketch: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
@@ -224,29 +218,34 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, m
     get the group of their own text.
     """
     sketch = materialize(sketches(docs, shingle_words), "sketches")
-    distinct = sketch.where("set_id is not null").select("set_id", "n_shingles", "signature").dropDuplicates(["set_id"])
-    forest = materialize(distinct, "distinct-sets").mapInArrow(
-        _forest_rows, "order int, label binary, set_id long, n long, low binary")
-    # Rows of one label may lie in several partitions, so a crowd of copies is split as well.
-    keys = ["order", "label", "set_id"]
-    pairs = (forest.repartitionByRange(*keys).sortWithinPartitions(*keys)
-             .mapInArrow(_neighbour_pairs(min_percent), "a long, b long, likeness float")
-             .groupBy("a", "b").agg(F.max("likeness").alias("likeness")))
-    pairs = materialize(pairs, "neighbours")
-
-    # The most similar neighbour of each text connects most groups.
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("node"), F.struct("likeness", "a", "b").alias("pair"))
-    best = ends.groupBy("node").agg(F.max("pair").alias("pair")).select("pair.a", "pair.b").distinct()
-    links = materialize(_confirmed(best, docs, sketch, shingle_words, min_percent), "confirmed")
-    groups = connected(links)
-    # All other neighbours matter only where they join two groups.
-    root = lambda side: groups.withColumnsRenamed({"node": side, "root": f"root_{side}"})
-    rest = (pairs.join(best, ["a", "b"], "left_anti").join(root("a"), "a", "left").join(root("b"), "b", "left")
-            .where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).select("a", "b"))
-    rest = materialize(rest, "open-neighbours")
-    more = materialize(_confirmed(rest, docs, sketch, shingle_words, min_percent), "confirmed")
-    if not more.isEmpty():
-        groups = connected(links.union(more))
+    sets = materialize(sketch.where("set_id is not null").select("set_id", "n_shingles", "signature").dropDuplicates(["set_id"]), "distinct-sets")
+    links = groups = None
+    open_sets = sets
+    while True:
+        met, crowd = _meetings(open_sets)
+        pairs = materialize(_likely(met, open_sets, min_percent), "meetings")
+        # The most similar other text connects most groups.
+        ends = pairs.select(F.explode(F.array("a", "b")).alias("node"), F.struct("likeness", "a", "b").alias("pair"))
+        best = ends.groupBy("node").agg(F.max("pair").alias("pair")).select("pair.a", "pair.b").distinct()
+        found = materialize(_confirmed(best, docs, sketch, shingle_words, min_percent), "confirmed")
+        links = found if links is None else links.union(found)
+        groups = connected(links)
+        # All other pairs matter only where they join two groups.
+        root = lambda side: groups.withColumnsRenamed({"node": side, "root": f"root_{side}"})
+        rest = (pairs.join(best, ["a", "b"], "left_anti").join(root("a"), "a", "left").join(root("b"), "b", "left")
+                .where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).select("a", "b"))
+        rest = materialize(rest, "open-meetings")
+        more = materialize(_confirmed(rest, docs, sketch, shingle_words, min_percent), "confirmed")
+        if not more.isEmpty():
+            links = links.union(more)
+            groups = connected(links)
+        # Texts of a crowd that are still alone meet again without the others, as long as that finds links.
+        if found.isEmpty() and more.isEmpty():
+            break
+        alone = materialize(crowd.join(groups, F.col("set_id") == F.col("node"), "left_anti"), "alone")
+        if alone.isEmpty():
+            break
+        open_sets = materialize(sets.join(alone, "set_id", "left_semi"), "open-sets")
 
     members = sketch.groupBy("set_id").agg(F.min("doc_id").alias("first")).where("set_id is not null").join(
         groups, F.col("set_id") == F.col("node"), "left").withColumn("root", F.coalesce("root", "set_id"))

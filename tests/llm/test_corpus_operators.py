@@ -72,6 +72,21 @@ def test_near_duplicates_equal_brute_force(spark):
     assert {r["doc_id"]: r["component_id"] for r in near_duplicates.near_duplicate_groups(df).collect()} == dict(enumerate(group))
 
 
+def test_edited_copies_are_linked_to_their_original(spark):
+    """Made-up copies, each edited on its own: similar to the original, but not to each other."""
+    rng = random.Random(6)
+    base = words(rng, 200).split()
+    texts = [" ".join(base)]
+    for i in range(3000):
+        copy = list(base)
+        for at in rng.sample(range(10, 190, 8), 4):
+            copy[at] = f"e{i}x{at}"
+        texts.append(" ".join(copy))
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    got = near_duplicates.near_duplicate_groups(df).collect()
+    assert len(got) == 3001 and {r["component_id"] for r in got} == {0}
+
+
 def test_repeated_passage_stays_once(docs, rows, empty):
     out = line_dedup.remove_repeated_passages(docs).collect()
     assert len(out) == len(rows)
