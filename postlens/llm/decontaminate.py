@@ -2,16 +2,17 @@
 
 Texts become templates: numbers, units after numbers and capitalised names turn
 into typed placeholders.  Windows of template words meet the benchmark's in a
-hash join, so a question with other numbers or names is still found.  Only
-texts with the telling words from the middle of an item are cut into windows.  The
-values that fill the placeholders must then correspond one to one, which tells
-a rewritten question from an accidental run of common words.
+hash join, so a question with other numbers or names is still found, and so is
+one with words replaced, added or left out.  The values that fill the
+placeholders must then correspond one to one, which tells a rewritten question
+from an accidental run of common words.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from postlens.llm.common import DIGEST, ID, materialize, same_row, with_row_key
 from postlens.operators.partitioning import fits_broadcast
@@ -26,10 +27,8 @@ SEPARATORS = r"[\s\p{Punct}]+"
 
 WINDOW_WORDS = 8
 MIN_COVERAGE = 0.5
-# Words that lead to an item.
-ANCHORS = 3
-# Row keys of 16 bytes.
-MAX_BROADCAST_KEYS = 500_000
+# Words that may be added or left out between two runs of one copy.
+MAX_DRIFT = 8
 
 
 def raw_words(text: Column) -> Column:
@@ -52,14 +51,6 @@ def _windows(words: Column, size: int) -> Column:
         lambda i: F.struct(i.alias("at"), F.xxhash64(*(F.get(words, i + (k - 1)) for k in range(size))).alias("hash"))))
 
 
-def _anchors(words: Column, window: int) -> Column:
-    """The longest literal words of the middle window, which every run over half of the item covers."""
-    start = F.greatest(F.floor((F.size(words) - window) / 2), F.lit(0)).cast("int") + 1
-    literal = F.filter(F.array_distinct(F.slice(words, start, window)), lambda w: (w != "") & ~F.lit(SLOTS).contains(w))
-    return F.slice(F.sort_array(F.transform(literal, lambda w: F.struct(F.length(w).alias("length"), w.alias("word"))), asc=False),
-                   1, ANCHORS)["word"]
-
-
 def _distinct(values: Column) -> Column:
     return F.size(F.array_distinct(values))
 
@@ -68,16 +59,17 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, window: int = WI
                          min_coverage: float = MIN_COVERAGE) -> DataFrame:
     """Pairs of a document row and a benchmark item whose template it holds.
 
-    A pair is reported when a run of the text has at least ``min_coverage`` of
-    the item's windows of ``window`` template words and the values in its
-    placeholders correspond one to one to the item's.  Items with fewer words
-    are one window; texts and items that are NULL or have no word match
-    nothing.  Returns the private row key, ``item_id``, ``coverage`` (0 to 1)
+    A pair is reported when a passage of the text has at least ``min_coverage``
+    of the item's windows of ``window`` template words and the values in their
+    placeholders correspond one to one to the item's.  A passage may have up to
+    ``MAX_DRIFT`` words more or fewer than the item between its runs.  Items
+    with fewer words are one window; texts and items that are NULL or have no
+    word match nothing.  Returns the private row key, ``item_id``, ``coverage`` (0 to 1)
     and ``verbatim`` (no value differs), one row for each pair; repeated rows
     of ``docs`` count as one.
     """
     items = (benchmark.select("item_id", raw_words(F.col("text")).alias("_raw"))
-             .withColumn("_words", template_words(F.col("_raw"))).where(F.size("_words") > 0).distinct()
+             .withColumn("_words", template_words(F.col("_raw"))).where(F.exists("_words", lambda w: w != "")).distinct()
              .withColumns({"_size": F.least(F.size("_words"), F.lit(window)), "_item": F.xxhash64("item_id", "_raw")}))
     items = materialize(items, "benchmark-words")
     # At most ``window`` sizes: that of short items and the full one.
@@ -94,44 +86,42 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, window: int = WI
         table = F.broadcast(table)
 
     keyed = with_row_key(docs).select(ID, DIGEST, F.col("text").alias("_text"))
-    # A text must hold all anchors of an item; each sets one bit.
-    anchors = (items.select("_item", _anchors(F.col("_words"), window).alias("_all"))
-               .select("_item", F.posexplode("_all").alias("_bit", "_anchor"), (F.pow(F.lit(2), F.size("_all")) - 1).cast("int").alias("_mask"))
-               .withColumn("_bit", F.pow(F.lit(2), F.col("_bit")).cast("int")))
-    if fits_broadcast(anchors, ["_anchor"]):
-        anchors = F.broadcast(anchors)
-    near = (keyed.select(ID, DIGEST, F.explode_outer(raw_words(F.col("_text"))).alias("_anchor")).join(anchors, "_anchor")
-            .groupBy(ID, DIGEST, "_item").agg(F.bit_or("_bit").alias("_bits"), F.first("_mask").alias("_mask"))
-            .where("_bits = _mask").select(ID, DIGEST).distinct())
-    near = materialize(near, "benchmark-candidates")
-    if fits_broadcast(near, [], max_rows=MAX_BROADCAST_KEYS):
-        near = F.broadcast(near)
-    keyed = keyed.join(near, same_row(keyed, near), "left_semi")
     words = keyed.select(ID, DIGEST, raw_words(F.col("_text")).alias("_raw")).select(
         ID, DIGEST, template_words(F.col("_raw")).alias("_words")).select(ID, DIGEST, hashes)
     met = (words.select(ID, DIGEST, F.explode_outer(of_text).alias("_w"))
            .select(ID, DIGEST, F.col("_w.at").alias("_at"), F.col("_w.hash").alias("_hash"))
            .join(table, "_hash"))
-    # Windows of one copied passage share the shift between the two positions.
+    # Windows of one copied run share the shift between the two positions; a word more or less starts the next run.
     runs = (met.groupBy(ID, DIGEST, "_item", (F.col("_at") - F.col("_item_at")).alias("_shift"))
-            .agg((F.count_distinct("_item_at") / F.first("_windows")).alias("coverage"),
-                 F.min("_item_at").alias("_from"), F.max("_item_at").alias("_to"))
-            .where(F.col("coverage") >= min_coverage))
+            .agg(F.first("_windows").alias("_windows"), F.collect_set("_item_at").alias("_places")))
+    nearby = Window.partitionBy(ID, DIGEST, "_item").orderBy("_shift").rangeBetween(-MAX_DRIFT, MAX_DRIFT)
+    runs = (runs.withColumn("_runs", F.collect_list(F.struct(F.size("_places").alias("n"), "_shift", "_places")).over(nearby))
+            .withColumn("coverage", F.size(F.array_distinct(F.flatten("_runs._places"))) / F.col("_windows"))
+            .where(F.col("coverage") >= min_coverage)
+            .select(ID, DIGEST, "_item", "coverage", F.sort_array("_runs", asc=False).alias("_runs")).distinct())
     runs = materialize(runs, "benchmark-runs")
 
-    # The values behind the placeholders of each run.
+    # The values behind the placeholders; where runs overlap, the longest one tells the place in the text.
     found = runs.join(items, "_item").withColumnsRenamed({ID: "_run_id", DIGEST: "_run_digest"})
     texts = keyed.join(found, keyed[ID].eqNullSafe(F.col("_run_id")) & (keyed[DIGEST] == F.col("_run_digest")))
     texts = texts.withColumn("_doc_raw", raw_words(F.col("_text"))).drop("_text")
-    slots = F.filter(F.transform(
-        F.sequence(F.col("_from"), F.col("_to") + F.col("_size") - 1),
-        lambda p: F.struct(F.get("_words", p - 1).alias("word"), F.get("_raw", p - 1).alias("item"),
-                           F.get("_doc_raw", p + F.col("_shift") - 1).alias("doc"))),
-        lambda x: F.lit(SLOTS).contains(x["word"]))
-    pairs = texts.select(ID, DIGEST, "item_id", "coverage", slots.alias("_slots"))
+    shift = lambda p: F.get(F.filter("_runs", lambda r: F.exists(
+        r["_places"], lambda at: p.between(at, at + F.col("_size") - 1))), F.lit(0))["_shift"]
+    matched = F.filter(F.transform(
+        F.sequence(F.lit(1), F.size("_words")),
+        lambda p: F.struct(F.get("_words", p - 1).alias("word"), F.get("_raw", p - 1).alias("item"), shift(p).alias("shift"), p.alias("at"))),
+        lambda x: x["shift"].isNotNull())
+    is_slot = lambda x: F.lit(SLOTS).contains(x["word"])
+    slots = F.transform(F.filter("_matched", is_slot), lambda x: F.struct(
+        x["word"], x["item"], F.get("_doc_raw", x["at"] + x["shift"] - 1).alias("doc")))
+    pairs = texts.withColumn("_matched", matched).select(
+        ID, DIGEST, "item_id", "coverage", slots.alias("_slots"), F.exists("_matched", lambda x: ~is_slot(x)).alias("_literal"))
+    verbatim = F.col("_slots.item") == F.col("_slots.doc")
     fits = (_distinct(F.col("_slots")) == _distinct(F.col("_slots.item"))) & (_distinct(F.col("_slots")) == _distinct(F.col("_slots.doc")))
+    # Placeholders alone fit any row of numbers or names, so there the values must be the item's.
+    fits &= F.col("_literal") | verbatim
     return (pairs.where(fits).groupBy(ID, DIGEST, "item_id")
-            .agg(F.max("coverage").alias("coverage"), F.max(F.col("_slots.item") == F.col("_slots.doc")).alias("verbatim")))
+            .agg(F.max("coverage").alias("coverage"), F.max(verbatim).alias("verbatim")))
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

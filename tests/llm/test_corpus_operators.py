@@ -186,6 +186,20 @@ def test_benchmark_items_with_other_values_are_found(spark, docs, empty):
     assert decontaminate.benchmark_leaks(df, bench.limit(0)).count() == 0
 
 
+def test_benchmark_items_with_changed_middle(spark):
+    """Made-up questions of 30 words, copied with one word replaced, added or left out in the middle."""
+    rng = random.Random(8)
+    plain = ["".join(rng.choice("abcdefgh") for _ in range(7)) for _ in range(30)]
+    numbers = plain[:11] + ["12", "Ann", "30", "km", "Bob", "7", "45", "Eve"] + plain[19:]
+    middle = max(plain[11:19])
+    texts = [plain[:15] + ["instead"] + plain[16:], plain[:15] + ["also"] + plain[15:], plain[:15] + plain[16:],
+             [("instead" if w == middle else w) for w in plain], numbers, plain[:8]]
+    bench = spark.createDataFrame([(1, " ".join(plain)), (2, " ".join(numbers))], "item_id long, text string")
+    df = spark.createDataFrame([(i, "so " + " ".join(t) + " then") for i, t in enumerate(texts)], "doc_id long, text string")
+    got = sorted((r["doc_id"], r["item_id"]) for r in decontaminate.benchmark_leaks(df, bench).collect())
+    assert got == [(0, 1), (1, 1), (2, 1), (3, 1), (4, 2)]
+
+
 def test_licenses(spark, empty):
     text = license_scan.MIT_TERMS.upper().replace(" ", "\n", 5)
     df = spark.createDataFrame([(1, "Copyright (c) 2020 Nobody\n" + text), (2, "Hi\nreleased under the M.I.T. licence\nreleased under the MIT licence"),
