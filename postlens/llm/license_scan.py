@@ -71,7 +71,7 @@ KNOWN_LICENSES = [
 
 def plain_words(text: Column) -> Column:
     """Lower case, no copyright lines or punctuation, single spaces."""
-    out = F.regexp_replace(F.lower(text), r"(?m)^[^\w\n]*+(?:copyright|\(c\)|©)(?:\W.*)?$", " ")
+    out = F.regexp_replace(F.lower(text), r"(?m)^[^\w\n(©]*+(?:\((?!c\))[^\w\n(©]*+)*+(?:copyright|\(c\)|©)(?:\W.*)?$", " ")
     return F.trim(F.regexp_replace(out, r"[^\p{L}\p{M}\p{N}]+", " "))
 
 

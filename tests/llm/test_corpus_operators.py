@@ -210,6 +210,13 @@ def test_licenses(spark, empty):
     assert license_scan.scan_licenses(empty, known).count() == 0
 
 
+def test_copyright_lines_are_left_out(spark):
+    """Made-up copyright lines in all forms."""
+    lines = ["(c) 2020 Nobody", "© 2020 Nobody", " * (C) Nobody", "(Copyright 2020 Nobody)", "-- ((c) Nobody", "Copyright (c) 2020 Nobody"]
+    df = spark.createDataFrame([(f"{line}\nUse it",) for line in [*lines, "-" * 100_000, "(" * 100_000]], "text string")
+    assert {r[0] for r in df.select(license_scan.canonical_license_text(F.col("text"))).collect()} == {"use it"}
+
+
 def test_urls(spark):
     urls = ["http://WWW.example.com/en/1", "https://a.example.com/en/1?x", "http://b.com/", "http://b.com", "ftp://x.net/es/", None, "no url",
             "http://xexample.com/en/2", "http://x.net/es#/"]
