@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.llm import (decontaminate, fingerprints, language_id, license_scan, line_dedup, near_duplicates, packing,
-                          personal_data, quality, url_filter)
+from postlens.llm import (centroids, decontaminate, fingerprints, language_id, license_scan, line_dedup, manifest, near_duplicates,
+                          packing, personal_data, quality, sharding, url_filter)
 from postlens.sources.tables import read_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -80,3 +80,32 @@ def url_verdicts_of_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     rules = spark.createDataFrame(URL_RULES, "host string, path string, action string")
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
     return url_filter.judge_urls(pages, rules).select("page_id", "host", "path", "rule", "verdict")
+
+
+MANIFEST_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
+CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+
+
+def manifest_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merkle manifest of all documents, and whether it notices that a third of them lost their capitals."""
+    docs = read_table(spark, data_dir, "documents")
+    altered = [F.translate("text", CAPITALS, CAPITALS.lower()) if name == "text" else F.col(name) for name in MANIFEST_FIELDS]
+    tampered = F.when(F.crc32(F.col("doc_id").cast("string")) % 3 == 0, manifest.row_digest(*altered))
+    found = manifest.merkle_manifest(docs, MANIFEST_FIELDS, extra={"tampered": tampered})
+    root = manifest.folded(F.coalesce("tampered", "leaf"), F.col("witness"))
+    return found.select("doc_id", "leaf", "subroot", "root", manifest.witness_digest(F.col("witness")).alias("proof_sha256"),
+                        root.alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def shards_of_documents(spark: SparkSession, data_dir: str, shards: int = 16) -> DataFrame:
+    """Shard and slot of every document by its id, and its shard if one more were added."""
+    text = F.coalesce("text", F.lit(""))
+    docs = read_table(spark, data_dir, "documents").select(
+        "doc_id", (F.octet_length(text).cast("long") + 1).alias("size"), F.crc32(text).alias("text_crc32"), F.lit("key").alias("law"))
+    placed = sharding.number_slots(sharding.assign_shards(docs, ["doc_id"], shards), shards)
+    return placed.select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
+
+
+def clusters_of_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nearest of 40 centroids for every embedding vector."""
+    return centroids.cluster_vectors(read_table(spark, data_dir, "embeddings")).drop("centroid")
