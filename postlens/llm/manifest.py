@@ -6,8 +6,9 @@ subroot, and the subroots, ordered by group, become the root in the same way.
 
 The tree is built by appending.  A task appends up to 512 consecutive leaves to a block; a leaf's witness starts
 empty and is extended whenever a subtree above the leaf is completed by its last sibling.  The digests of whole
-blocks are then appended to blocks of their own, until one is left, and their witnesses extend those below.  So no
-task ever holds more than a block, and each round has a 512th of the rows of the one before.
+blocks are then appended to blocks of their own, until one is left.  So no task ever holds more than a block, and each
+round has a 512th of the rows of the one before.  On the way down, a block's own witness is sent once, ahead of its
+nodes, and extends theirs; complete witnesses, which are long, are made where they are used and never shuffled.
 
 Defined results: NULL fields are part of a leaf's digest and differ from empty ones; a NULL group comes first, a
 NULL id before others.  Rows with equal ids are ordered by digest, and equal rows are leaves of their own.  An
@@ -17,11 +18,12 @@ empty table has an empty manifest.  Columns that are not named as fields are ign
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from postlens.llm.common import ID, materialize
 
@@ -30,8 +32,13 @@ BLOCK_LEVELS = 3
 BLOCK = FANOUT ** BLOCK_LEVELS
 
 GROUP, POS, SIZE, LEAF, ROW, PART = "_mk_group", "_mk_pos", "_mk_size", "_mk_leaf", "_mk_row", "_mk_part"
-WITNESS_TYPE = "array<struct<before: string, after: string>>"
-APPENDED_SCHEMA = f"{GROUP} string, {POS} long, {SIZE} long, witness {WITNESS_TYPE}, top string"
+NODE_SCHEMA = f"{GROUP} string, {POS} long, {SIZE} long, {LEAF} string"
+
+# What a block's nodes inherit from above: the block's own witness, and the digests of its group and of the table.
+SIBLINGS = T.StructType([T.StructField("before", T.StringType()), T.StructField("after", T.StringType())])
+INHERITED = T.StructType([T.StructField("witness", T.ArrayType(SIBLINGS)), T.StructField("subroot", T.StringType()),
+                          T.StructField("root", T.StringType())])
+WITNESS = pa.list_(pa.struct([("before", pa.string()), ("after", pa.string())]))
 
 
 def row_digest(*fields: Column) -> Column:
@@ -102,49 +109,66 @@ def _height(nodes: int) -> int:
     return levels
 
 
-def _append_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Append sorted nodes to their blocks; a block is handed on when the next one begins."""
-    schema = pa.schema([(GROUP, pa.string()), (POS, pa.int64()), (SIZE, pa.int64()),
-                        ("witness", pa.list_(pa.struct([("before", pa.string()), ("after", pa.string())]))), ("top", pa.string())])
-    key, first, block = None, 0, None
-
-    def handed_on() -> pa.RecordBatch:
-        group, _, size = key
-        top, n = block.close(), len(block.witnesses)
-        runs = [[{"before": b, "after": a} for b, a in w] for w in block.witnesses]
-        return pa.RecordBatch.from_arrays([pa.array([group] * n), pa.array(range(first, first + n)), pa.array([size] * n, pa.int64()),
-                                           pa.array(runs, schema.field("witness").type), pa.array([top] * n)], schema=schema)
-
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of one block after the other, from sorted rows."""
+    rows, key = [], None
     for batch in batches:
-        for group, pos, size, digest in zip(*(batch.column(c).to_pylist() for c in (GROUP, POS, SIZE, LEAF))):
-            if key != (group, pos // BLOCK, size):
-                if block:
-                    yield handed_on()
-                key, first, block = (group, pos // BLOCK, size), pos, OpenBlock(_height(size))
-            block.append(digest)
-    if block:
-        yield handed_on()
-
-
-def _block() -> Column:
-    return F.floor(F.col(POS) / BLOCK)
-
-
-def _grow(nodes: DataFrame, largest: int) -> DataFrame:
-    """Witness and top digest of every node; ``largest`` is the size of the longest group.
-
-    A round leaves one node per block.  Those are appended in the next round, until every group fits in one block.
+        start = 0
+        for i, at in enumerate(zip(batch[GROUP].to_pylist(), (pos // BLOCK for pos in batch[POS].to_pylist()))):
+            if at != key:
+                rows.append(batch.slice(start, i - start))
+                if key:
+                    yield pa.Table.from_batches(rows)
+                rows, start, key = [], i, at
+        rows.append(batch.slice(start))
+    if key:
+        yield pa.Table.from_batches(rows)
+
+
+def _appended(nodes: pa.Table) -> OpenBlock:
+    block = OpenBlock(_height(nodes[SIZE][0].as_py()))
+    for digest in nodes[LEAF].to_pylist():
+        block.append(digest)
+    return block
+
+
+def _tops(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One node per block: its digest, placed among the blocks of its group."""
+    for nodes in _blocks(batches):
+        group, pos, size = (nodes[c][0].as_py() for c in (GROUP, POS, SIZE))
+        yield pa.RecordBatch.from_pydict({GROUP: [group], POS: [pos // BLOCK], SIZE: [-(-size // BLOCK)], LEAF: [_appended(nodes).close()]})
+
+
+def _witnessed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The nodes of each block with complete witnesses; the first row of a block holds what they inherit."""
+    for rows in _blocks(batches):
+        above, subroot, root = (rows[c][0].as_py() for c in INHERITED.names)
+        nodes = rows.slice(1).drop_columns(INHERITED.names)
+        block = _appended(nodes)
+        block.close()
+        witnesses = [[{"before": before, "after": after} for before, after in own] + above for own in block.witnesses]
+        n = len(witnesses)
+        for name, column in zip(INHERITED.names, (pa.array(witnesses, WITNESS), pa.array([subroot] * n), pa.array([root] * n))):
+            nodes = nodes.append_column(name, column)
+        yield from nodes.to_batches()
+
+
+def _dealt(nodes: DataFrame) -> DataFrame:
+    """Each block's nodes in order in one task, after the row without a digest that they inherit from."""
+    return nodes.repartition(GROUP, F.floor(F.col(POS) / BLOCK)).sortWithinPartitions(GROUP, POS, F.col(LEAF).asc_nulls_first())
+
+
+def _grow(nodes: DataFrame, largest: int, crown: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Add witness, subroot and root to every node; ``largest`` is the number of nodes in the longest group.
+
+    A round leaves one node per block, and those are appended in the next round.  ``crown`` gives the last node of
+    each group what it inherits.
     """
-    dealt = nodes.repartition(GROUP, _block()).sortWithinPartitions(GROUP, POS)
-    appended = materialize(dealt.select(GROUP, POS, SIZE, LEAF).mapInArrow(_append_sorted, APPENDED_SCHEMA), "manifest-blocks")
-    if largest <= BLOCK:
-        return appended.drop(SIZE)
-    tops = appended.where(F.col(POS) % BLOCK == 0).select(
-        GROUP, _block().alias(POS), F.ceil(F.col(SIZE) / BLOCK).alias(SIZE), F.col("top").alias(LEAF))
-    above = _grow(tops, -(-largest // BLOCK)).select(
-        F.col(GROUP).alias("_up_group"), F.col(POS).alias("_up_pos"), F.col("witness").alias("_up_witness"), F.col("top").alias("_up_top"))
-    joined = appended.join(above, (F.col(GROUP) == F.col("_up_group")) & (_block() == F.col("_up_pos")))
-    return joined.select(GROUP, POS, F.concat("witness", "_up_witness").alias("witness"), F.col("_up_top").alias("top"))
+    tops = materialize(_dealt(nodes.select(GROUP, POS, SIZE, LEAF)).mapInArrow(_tops, NODE_SCHEMA), "manifest-blocks")
+    above = crown(tops) if largest <= BLOCK else _grow(tops, -(-largest // BLOCK), crown)
+    inherited = above.select(GROUP, (F.col(POS) * BLOCK).alias(POS), *INHERITED.names)
+    rows = _dealt(nodes.unionByName(inherited, allowMissingColumns=True))
+    return rows.mapInArrow(_witnessed, T.StructType(nodes.schema.fields + INHERITED.fields))
 
 
 def _placed(leaves: DataFrame, order: Sequence[str]) -> tuple[DataFrame, int]:
@@ -177,13 +201,14 @@ def merkle_manifest(rows: DataFrame, fields: Sequence[str], id_col: str = "doc_i
                                      F.monotonically_increasing_id().alias("_mk_copy"), *[c.alias(f"_mk_extra_{n}") for n, c in extra.items()]),
                          "manifest-leaves")
     placed, largest = _placed(leaves, [ID, LEAF, "_mk_copy"])
-    placed = materialize(placed, "manifest-placed")
-    grown = _grow(placed, largest)
-    subroots = grown.where(F.col(POS) == 0).select(F.lit("").alias(GROUP), F.col(GROUP).alias("_mk_of"), F.col("top").alias(LEAF))
-    subroots, groups = _placed(subroots, ["_mk_of"])
-    subroots = materialize(subroots, "manifest-subroots")
-    roots = (_grow(subroots, groups).withColumnsRenamed({"witness": "_root_witness", "top": "root"}).drop(GROUP)
-             .join(subroots.select(POS, F.col("_mk_of").alias(GROUP), F.col(LEAF).alias("subroot")), POS).drop(POS))
-    return (placed.join(grown, [GROUP, POS]).join(roots, GROUP)
-            .select(F.col(ID).alias(id_col), F.col(LEAF).alias("leaf"), F.concat("witness", "_root_witness").alias("witness"),
-                    "subroot", "root", *[F.col(f"_mk_extra_{n}").alias(n) for n in extra]))
+
+    def groups_crown(subroots: DataFrame) -> DataFrame:
+        """The subroots, in the order of their groups, are the leaves of the tree that ends in the root."""
+        ordered = subroots.select(F.lit("").alias(GROUP), F.col(GROUP).alias("_mk_of"), LEAF)
+        ordered, groups = _placed(ordered, ["_mk_of"])
+        grown = _grow(materialize(ordered, "manifest-subroots"), groups, lambda top: top.select(
+            GROUP, POS, F.array().cast(INHERITED["witness"].dataType).alias("witness"), F.lit("").alias("subroot"), F.col(LEAF).alias("root")))
+        return grown.select(F.col("_mk_of").alias(GROUP), F.lit(0).cast("long").alias(POS), "witness", F.col(LEAF).alias("subroot"), "root")
+
+    return _grow(materialize(placed, "manifest-placed"), largest, groups_crown).select(
+        F.col(ID).alias(id_col), F.col(LEAF).alias("leaf"), *INHERITED.names, *[F.col(f"_mk_extra_{n}").alias(n) for n in extra])
