@@ -5,34 +5,27 @@ first).  A label matches a text when any of its keywords is a literal
 substring of the (already lower-cased) text: there are no word boundaries, so
 ``spa`` matches ``space``.
 
-Dictionaries are small, fixed-size dimension tables.  ``load_dictionary``
-checks the size before collecting the rows to the driver and turns them into
-literal ``contains`` tests inside one ``CASE`` expression, so labelling a post
-is a narrow, codegen-compiled map with no shuffle and no Python.  Larger
-dictionaries go through ``operators.labelling.first_label_by_join`` instead.
+Dictionaries are dimension tables kept by hand.  ``load_dictionary`` validates
+one, collects it and turns it into an index (see ``functions.substrings``)
+inside the labelling expression, so labelling a post is a narrow map with no
+shuffle and no Python, with the same plan for a dictionary of any length.
 """
 
 from __future__ import annotations
 
+import json
 import warnings
+from collections import Counter, defaultdict
 from dataclasses import dataclass
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postlens.functions.substrings import contains_any, found_ids, keyword_index
+
 # Default label of each built-in taxonomy when no keyword matches.
 DEFAULT_LABELS = {"activity": "Others", "mode": "Not_Defined", "risk": "Not_Risky"}
 
-# Largest dictionary compiled into an expression; beyond it, use the join path.
-MAX_EXPRESSION_KEYWORDS = 5000
-MAX_EXPRESSION_BYTES = 1 << 20
-
-
-class DictionaryTooLarge(ValueError):
-    """Raised when a dictionary is too large to compile into one expression."""
-
 
 @dataclass(frozen=True)
 class Dictionary:
@@ -43,91 +36,106 @@ class Dictionary:
     default: str | None
 
     @property
-    def keyword_count(self) -> int:
-        return sum(len(k) for _, _, k in self.labels)
+    def keywords(self) -> list[tuple[str, int]]:
+        """Every keyword with the place of its label in priority order."""
+        return [(keyword, place) for place, (_, _, keywords) in enumerate(self.labels) for keyword in keywords]
+
+    @property
+    def index(self) -> Column:
+        return keyword_index(self.keywords)
+
+    @property
+    def names(self) -> str:
+        """The labels in priority order, as a JSON array."""
+        return json.dumps([label for label, _, _ in self.labels], ensure_ascii=False)
+
+
+def dictionary_issues(rows: list[tuple[str, int, str]]) -> list[tuple[str, str | None, str]]:
+    """Problems of one taxonomy's ``(label, priority, keyword)`` rows as ``(label, keyword, issue)``.
+
+    The issues are those that ``operators.taxonomy_checks.taxonomy_issues`` reports for a whole table.
+    """
+    labels_of, priorities, at_priority = defaultdict(set), defaultdict(set), defaultdict(set)
+    for label, priority, keyword in rows:
+        labels_of[keyword].add(label)
+        priorities[label].add(priority)
+        at_priority[priority].add(label)
+    found = {(label, keyword, "duplicate_row") for (label, _, keyword), n in Counter(rows).items() if n > 1}
+    for label, priority, keyword in rows:
+        trimmed = keyword.strip(" \t\n\x0b\f\r")
+        checks = {"upper_case": keyword != keyword.lower(), "edge_space": keyword != trimmed, "empty_keyword": not trimmed,
+                  "shared_keyword": len(labels_of[keyword]) > 1}
+        found |= {(label, keyword, issue) for issue, failed in checks.items() if failed}
+        if len(priorities[label]) > 1 or len(at_priority[priority]) > 1:
+            found.add((label, None, "priority_conflict"))
+    return sorted(found, key=lambda issue: (issue[2], issue[0], issue[1] or ""))
 
 
 def load_dictionary(taxonomy: DataFrame, name: str, default: str | None = None,
-                    fold_keywords: bool = True,
-                    max_keywords: int = MAX_EXPRESSION_KEYWORDS) -> Dictionary:
-    """Collect one taxonomy of a ``(taxonomy, label, priority, keyword)`` table.
+                    fold_keywords: bool = True, strict: bool = False) -> Dictionary:
+    """Validate and collect one taxonomy of a ``(taxonomy, label, priority, keyword)`` table.
 
     ``fold_keywords`` lower-cases keywords with the same rule as the text
     (Spark's ``lower``); with ``False`` they are used exactly as stored, so a
     keyword with a capital never matches lower-cased input.  Keywords are never
     trimmed.  A label's priority is its smallest one; equal priorities are
     ordered by label.  Repeated rows are used once.
+
+    Every problem found is named in one warning, or in an error when ``strict``.
     """
-    keyword = F.lower("keyword") if fold_keywords else F.col("keyword")
-    rows = (taxonomy.where(F.col("taxonomy") == name)
-            .select("label", "priority", keyword.alias("keyword"))
-            .where(F.col("keyword").isNotNull())
-            .distinct())
-    collected = rows.limit(max_keywords + 1).collect()
-    if len(collected) > max_keywords or sum(
-            len(r["keyword"].encode()) + len((r["label"] or "").encode()) for r in collected) > MAX_EXPRESSION_BYTES:
-        raise DictionaryTooLarge(f"taxonomy {name!r} is too large for one expression")
-    _warn_on_dead_keywords(name, [r["keyword"] for r in collected], fold_keywords)
+    rows = (taxonomy.where((F.col("taxonomy") == name) & F.col("keyword").isNotNull() & F.col("label").isNotNull())
+            .select("label", "priority", "keyword", F.lower("keyword").alias("folded")).collect())
+    _report_issues(name, dictionary_issues([(r["label"], r["priority"], r["keyword"]) for r in rows]), fold_keywords, strict)
     by_label: dict[str, tuple[int, set[str]]] = {}
-    for r in collected:
+    for r in rows:
         prio, kws = by_label.get(r["label"], (r["priority"], set()))
-        kws.add(r["keyword"])
+        kws.add(r["folded"] if fold_keywords else r["keyword"])
         by_label[r["label"]] = (min(prio, r["priority"]), kws)
     ordered = sorted(by_label.items(), key=lambda kv: (kv[1][0], kv[0]))
     labels = tuple((label, prio, tuple(sorted(kws))) for label, (prio, kws) in ordered)
-    if default is None:
-        default = DEFAULT_LABELS.get(name)
-    return Dictionary(name=name, labels=labels, default=default)
+    return Dictionary(name=name, labels=labels, default=DEFAULT_LABELS.get(name) if default is None else default)
+
 
+ISSUE_MEANING = {
+    "duplicate_row": "are entered twice", "edge_space": "have a space at an edge, which must match too",
+    "empty_keyword": "are blank and match almost every text", "shared_keyword": "belong to several labels",
+    "priority_conflict": "labels share a priority or have several", "upper_case": "with capitals never match lower-cased text",
+}
 
-def _warn_on_dead_keywords(name: str, keywords: list[str], folded: bool) -> None:
-    """Warn about keywords that can never match, or that match every text."""
-    problems = []
-    if not folded:
-        capitals = sorted({k for k in keywords if k != k.lower()})
-        if capitals:
-            problems.append(f"{len(capitals)} keywords with capitals never match lower-cased text "
-                            f"({', '.join(capitals[:5])})")
-    if any(k == "" for k in keywords):
-        problems.append("an empty keyword matches every text")
-    if problems:
-        warnings.warn(f"taxonomy {name!r}: " + "; ".join(problems), stacklevel=3)
+
+def _report_issues(name: str, issues: list[tuple[str, str | None, str]], folded: bool, strict: bool) -> None:
+    by_kind: dict[str, list[str]] = defaultdict(list)
+    for label, keyword, issue in issues:
+        if not (folded and issue == "upper_case"):
+            by_kind[issue].append(label if keyword is None else keyword)
+    if not by_kind:
+        return
+    text = f"taxonomy {name!r}: " + "; ".join(
+        f"{len(found)} {ISSUE_MEANING[issue]} ({', '.join(found[:5])})" for issue, found in by_kind.items())
+    if strict:
+        raise ValueError(text)
+    warnings.warn(text, stacklevel=3)
 
 
 def any_keyword(text: Column, keywords) -> Column:
     """True when any keyword is a substring of ``text``; NULL text gives NULL."""
-    tests = [text.contains(F.lit(k)) for k in keywords]
-    if not tests:
-        return F.lit(False)
-    # A balanced tree: the depth of a chain would grow with the dictionary and overflow the stack.
-    while len(tests) > 1:
-        tests = [reduce(or_, tests[i:i + 2]) for i in range(0, len(tests), 2)]
-    return tests[0]
+    return contains_any(text, keyword_index((keyword, 0) for keyword in keywords))
 
 
-def label_tests(text: Column, d: Dictionary) -> list[tuple[str, Column]]:
-    """(label, match test) pairs in priority order."""
-    return [(label, any_keyword(text, kws)) for label, _, kws in d.labels]
+def _label_at(d: Dictionary, place: Column) -> Column:
+    return F.get(F.from_json(F.lit(d.names), "array<string>"), place)
 
 
 def first_label(text: Column, d: Dictionary, default: str | None = None) -> Column:
     """The matching label with the smallest priority, else the default."""
-    fallback = F.lit(d.default if default is None else default)
-    tests = label_tests(text, d)
-    if not tests:
-        return fallback
-    expr = F.when(tests[0][1], F.lit(tests[0][0]))
-    for label, test in tests[1:]:
-        expr = expr.when(test, F.lit(label))
-    return expr.otherwise(fallback)
+    found = _label_at(d, F.array_min(found_ids(text, d.index)))
+    return F.coalesce(found, F.lit(d.default if default is None else default))
 
 
 def all_labels(text: Column, d: Dictionary) -> Column:
     """Every matching label once, in priority order; an empty array when none."""
-    tests = label_tests(text, d)
-    if not tests:
-        return F.array().cast("array<string>")
-    return F.array_compact(F.array(*[F.when(t, F.lit(label)) for label, t in tests]))
+    places = F.coalesce(F.array_sort(F.array_distinct(found_ids(text, d.index))), F.array().cast("array<int>"))
+    return F.transform(places, lambda place: _label_at(d, place))
 
 
 def label_combination(text: Column, d: Dictionary, default: str | None = None) -> Column:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from postlens.functions.labels import Dictionary
+from postlens.functions.substrings import found_ids_sql, index_json
 
 
 def sql_string(value: str) -> str:
@@ -18,17 +19,11 @@ def sql_string(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def label_case_sql(arg: str, d: Dictionary) -> str:
-    """SQL text of the first-match ``CASE`` over ``lower(arg)`` for one dictionary."""
-    low = f"lower({arg})"
-    branches = []
-    for label, _, keywords in d.labels:
-        test = " OR ".join(f"contains({low}, {sql_string(k)})" for k in keywords) or "false"
-        branches.append(f"WHEN {test} THEN {sql_string(label)}")
+def first_label_sql(text: str, d: Dictionary) -> str:
+    """SQL text of the first-match label of ``lower(text)``, as ``functions.labels.first_label`` gives it."""
+    found = found_ids_sql(f"lower({text})", sql_string(index_json(d.keywords)))
     default = "NULL" if d.default is None else sql_string(d.default)
-    if not branches:
-        return default
-    return "CASE " + " ".join(branches) + f" ELSE {default} END"
+    return f"coalesce(get(from_json({sql_string(d.names)}, 'array<string>'), array_min({found})), {default})"
 
 
 def register_label_functions(spark: SparkSession, dicts: dict[str, Dictionary],
@@ -38,6 +33,6 @@ def register_label_functions(spark: SparkSession, dicts: dict[str, Dictionary],
     for key, d in dicts.items():
         name = f"{key}{suffix}"
         spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(text STRING) RETURNS STRING "
-                  f"RETURN {label_case_sql('text', d)}")
+                  f"RETURN {first_label_sql('text', d)}")
         names[key] = name
     return names

@@ -1,26 +1,21 @@
 """Keyword labelling of posts and raw lines.
 
-``label_columns`` adds one first-match label per taxonomy as native ``CASE``
-expressions (see ``functions.labels``); the input is lower-cased once and the
-optimizer keeps that projection single.  ``first_label_by_join`` and
-``all_labels_by_join`` give the same answers for dictionaries too large for
-one expression, through the contains join and a per-row aggregate;
-``label_with_taxonomy`` and ``with_labels_array`` pick the path by size.
+``label_columns`` adds one first-match label per taxonomy as a native
+expression (see ``functions.labels``); the input is lower-cased once and the
+optimizer keeps that projection single.  Dictionaries of any length take the
+same way.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.functions.labels import (
-    DEFAULT_LABELS, MAX_EXPRESSION_KEYWORDS, Dictionary, DictionaryTooLarge, all_labels,
-    any_keyword, first_label, label_combination, label_words, load_dictionary,
+    Dictionary, all_labels, any_keyword, first_label, label_combination, label_words, load_dictionary,
 )
 from postlens.functions.text import lower_text
 from postlens.operators.partitioning import spread
-from postlens.operators.terms import contains_join
-from postlens.session import scratch_path
 
 TEXT_KEY = '"text":'
 LOWERED = "_lowered_text"
@@ -36,7 +31,7 @@ def post_lines(lines: DataFrame, value: str = "value") -> DataFrame:
 
 def dictionaries(taxonomy: DataFrame, names=("activity", "mode", "risk"),
                  fold_keywords: bool = True) -> dict[str, Dictionary]:
-    """Load several taxonomies of one table (each size-checked)."""
+    """Load and validate several taxonomies of one table."""
     return {n: load_dictionary(taxonomy, n, fold_keywords=fold_keywords) for n in names}
 
 
@@ -95,98 +90,13 @@ def mention_words(labelled: DataFrame, labels: str = "labels",
     return labelled.select(F.explode(words).alias(out))
 
 
-def first_label_by_join(df: DataFrame, text: str, taxonomy: DataFrame, name: str, default: str,
-                        row_id: str, fold_keywords: bool = True, out: str = "label") -> DataFrame:
-    """First-match labels for dictionaries of any size.
-
-    ``row_id`` must identify the rows of ``df``.  Texts are paired with the
-    keywords they contain (broadcast or n-gram contains join), each row keeps
-    its smallest ``(priority, label)``, and rows with no match get ``default``.
-    """
-    keywords = _keyword_table(taxonomy, name, fold_keywords)
-    texts = spread(df).select(F.col(row_id).alias("_rid"), lower_text(F.col(text)).alias("_low"))
-    best = (contains_join(texts, keywords, "_low", "_kw")
-            .groupBy("_rid").agg(F.min(F.struct("_prio", "_label")).alias("_best")))
-    return (df.join(best, df[row_id] == best["_rid"], "left")
-            .withColumn(out, F.coalesce(F.col("_best._label"), F.lit(default)))
-            .drop("_rid", "_best"))
-
-
-def _keyword_table(taxonomy: DataFrame, name: str, fold_keywords: bool) -> DataFrame:
-    """``(_kw, _label, _prio)`` of one taxonomy; a label's priority is its smallest one."""
-    kw = F.lower("keyword") if fold_keywords else F.col("keyword")
-    rows = taxonomy.where(F.col("taxonomy") == name)
-    prio = rows.groupBy(F.col("label").alias("_label")).agg(F.min("priority").alias("_prio"))
-    return (rows.select(kw.alias("_kw"), F.col("label").alias("_label")).distinct()
-            .join(prio, "_label"))
-
-
-def _stage_with_ids(df: DataFrame) -> DataFrame:
-    """``df`` plus ``_row_id``, written under the checkpoint root so ids never change."""
-    spark = df.sparkSession
-    path = scratch_path(spark, "labelled_rows")
-    df.withColumn("_row_id", F.monotonically_increasing_id()).write.parquet(path)
-    return spark.read.parquet(path)
-
-
-def all_labels_by_join(df: DataFrame, text: str, taxonomy: DataFrame, name: str, row_id: str,
-                       fold_keywords: bool = True, out: str = "labels") -> DataFrame:
-    """Every matching label (priority order, each once) for dictionaries of any size.
-
-    Texts are paired with the keywords they contain by the contains join; each
-    row gathers its distinct labels, at most the dictionary's label count.
-    """
-    keywords = _keyword_table(taxonomy, name, fold_keywords)
-    texts = spread(df).select(F.col(row_id).alias("_rid"), lower_text(F.col(text)).alias("_low"))
-    found = (contains_join(texts, keywords, "_low", "_kw")
-             .select("_rid", "_prio", "_label").distinct()
-             .groupBy("_rid")
-             .agg(F.sort_array(F.collect_list(F.struct("_prio", "_label"))).alias("_found")))
-    labels = F.coalesce(F.transform("_found", lambda e: e["_label"]), F.array().cast("array<string>"))
-    return (df.join(found, df[row_id] == found["_rid"], "left")
-            .withColumn(out, labels).drop("_rid", "_found"))
-
-
 def with_labels_array(df: DataFrame, text: str, taxonomy: DataFrame, name: str,
-                      out: str = "labels", fold_keywords: bool = True,
-                      max_keywords: int = MAX_EXPRESSION_KEYWORDS) -> DataFrame:
-    """Add every matching label of one taxonomy, compiled when it fits, else by join."""
-    try:
-        d = load_dictionary(taxonomy, name, fold_keywords=fold_keywords, max_keywords=max_keywords)
-    except DictionaryTooLarge:
-        staged = _stage_with_ids(df)
-        return all_labels_by_join(staged, text, taxonomy, name, "_row_id",
-                                  fold_keywords=fold_keywords, out=out).drop("_row_id")
-    return with_all_labels(df, text, d, out=out)
-
-
-def combination_of(labels: str, default: str) -> Column:
-    """Labels joined by one space, or ``default`` when there are none."""
-    return F.coalesce(F.nullif(F.array_join(F.col(labels), " "), F.lit("")), F.lit(default))
+                      out: str = "labels", fold_keywords: bool = True) -> DataFrame:
+    """Add every matching label of one taxonomy, in priority order."""
+    return with_all_labels(df, text, load_dictionary(taxonomy, name, fold_keywords=fold_keywords), out=out)
 
 
 def label_with_taxonomy(df: DataFrame, text: str, taxonomy: DataFrame, names: dict[str, str],
-                        fold_keywords: bool = True,
-                        max_keywords: int = MAX_EXPRESSION_KEYWORDS) -> DataFrame:
-    """Add a first-match label column per taxonomy (``names``: taxonomy -> column).
-
-    Dictionaries that fit are compiled into expressions (no shuffle).  Larger
-    ones go through ``first_label_by_join``; for that path the rows first get
-    ids in a table written under the checkpoint root, so a recomputed task can
-    never renumber rows between the two sides of the join.
-    """
-    compiled, large = {}, []
-    for name in names:
-        try:
-            compiled[name] = load_dictionary(taxonomy, name, fold_keywords=fold_keywords,
-                                             max_keywords=max_keywords)
-        except DictionaryTooLarge:
-            large.append(name)
-    out = label_columns(df, text, compiled, names={k: names[k] for k in compiled}) if compiled else df
-    if not large:
-        return out
-    staged = _stage_with_ids(out)
-    for name in large:
-        staged = first_label_by_join(staged, text, taxonomy, name, DEFAULT_LABELS.get(name),
-                                     "_row_id", fold_keywords=fold_keywords, out=names[name])
-    return staged.drop("_row_id")
+                        fold_keywords: bool = True) -> DataFrame:
+    """Add a first-match label column per taxonomy (``names``: taxonomy -> column)."""
+    return label_columns(df, text, dictionaries(taxonomy, tuple(names), fold_keywords), names=names)

@@ -12,12 +12,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.functions.labels import DEFAULT_LABELS, Dictionary, label_words
+from postlens.functions.labels import Dictionary, label_words
 from postlens.functions.text import lower_text
 from postlens.functions.sql import register_label_functions
 from postlens.operators.counts import share
 from postlens.operators.labelling import (
-    combination_of, dictionaries, label_with_taxonomy, with_labels_array,
+    dictionaries, label_with_taxonomy, with_any_keyword, with_label_combination, with_labels_array,
 )
 from postlens.operators.partitioning import spread
 from postlens.operators.taxonomy_checks import dead_labels, taxonomy_issues
@@ -177,15 +177,15 @@ def post_all_activities(spark: SparkSession, data_dir: str) -> DataFrame:
 def post_risk_combination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per post: Not_Risky, Risky or both ('Not_Risky Risky')."""
     posts = _posts(spark, data_dir).select("post_id", "text")
-    labelled = with_labels_array(posts, "text", _taxonomy(spark, data_dir), "risk")
-    return labelled.select("post_id", combination_of("labels", DEFAULT_LABELS["risk"]).alias("combination"))
+    risk = _dicts(spark, data_dir, ("risk",))["risk"]
+    return with_label_combination(posts, "text", risk).select("post_id", "combination")
 
 
 def leisure_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts mentioning any activity keyword (any keyword means some label matches)."""
     posts = _posts(spark, data_dir).select("post_id", "text")
-    labelled = with_labels_array(posts, "text", _taxonomy(spark, data_dir), "activity")
-    return labelled.where(F.size("labels") > 0).select("post_id", "text")
+    keywords = [keyword for keyword, _ in _dicts(spark, data_dir, ("activity",))["activity"].keywords]
+    return with_any_keyword(posts, "text", keywords).where("matched").select("post_id", "text")
 
 
 def activity_label_words(spark: SparkSession, data_dir: str) -> DataFrame:

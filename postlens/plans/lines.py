@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postlens.functions.labels import load_dictionary
 from postlens.operators.labelling import (
-    combination_of, label_counts, label_with_taxonomy, mention_words, post_lines, with_labels_array,
+    label_counts, label_with_taxonomy, mention_words, post_lines, with_label_combination, with_labels_array,
 )
 from postlens.operators.reports import chart_series, word_weights
 from postlens.plans.common import by_count, output_folder, write_mode
@@ -20,7 +21,6 @@ from postlens.sinks.reports import read_csv_report, write_csv_report
 from postlens.sources.tables import read_feed, read_taxonomy
 
 REPORT_SCHEMA = "word STRING, count BIGINT"
-DEFAULTS = {"activity": "Others", "mode": "Not_Defined", "risk": "Not_Risky"}
 
 LOWER_LINE_SQL = "lower(replace(value, 'İ', 'i' || chr(775)))"
 
@@ -160,8 +160,8 @@ def mode_mentions_report(spark: SparkSession, data_dir: str, out: str | None = N
 
 def risk_overlap_report(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Lines per risk combination: Not_Risky, Risky or 'Not_Risky Risky'."""
-    combos = _line_labels(spark, data_dir, "risk").select(
-        combination_of("labels", DEFAULTS["risk"]).alias("word"))
+    risk = load_dictionary(read_taxonomy(spark, data_dir), "risk", fold_keywords=False)
+    combos = with_label_combination(_lines(spark, data_dir).select("value"), "value", risk, out="word").select("word")
     return _save_csv(spark, label_counts(combos, "word"), "risk_overlap_report", out)
 
 

@@ -22,11 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from postlens.functions.dates import utc_day
-from postlens.functions.labels import (
-    MAX_EXPRESSION_KEYWORDS, Dictionary, DictionaryTooLarge, first_label, load_dictionary,
-)
-from postlens.functions.text import lower_text
-from postlens.operators.labelling import label_with_taxonomy, post_lines
+from postlens.functions.labels import Dictionary, load_dictionary
+from postlens.operators.labelling import label_columns, post_lines
 from postlens.operators.track import track_filter
 from postlens.sources.feed import FEED_SCHEMA, archive_rows, with_status
 
@@ -154,52 +151,19 @@ def read_running_counts(spark: SparkSession, out_path: str, name: str = "word")
                        f"{name} STRING, count BIGINT").select(name, "count")
 
 
-def line_label(d: Dictionary) -> Column:
-    """First-match label of a raw line (lower-cased, keywords as loaded)."""
-    return first_label(lower_text(F.col("value")), d)
-
-
 def start_label_counts(lines: DataFrame, d: Dictionary, out_path: str, checkpoint: str,
                        available_now: bool = True) -> StreamingQuery:
     """Running first-match label counts over the post lines of the stream."""
-    return start_running_counts(post_lines(lines), line_label(d), out_path, checkpoint,
-                                available_now=available_now)
+    labelled = label_columns(post_lines(lines), "value", {d.name: d}, names={d.name: "word"})
+    return start_running_counts(labelled, F.col("word"), out_path, checkpoint, available_now=available_now)
 
 
 def start_taxonomy_counts(lines: DataFrame, taxonomy: DataFrame, name: str, out_path: str,
                           checkpoint: str, fold_keywords: bool = False,
-                          max_keywords: int = MAX_EXPRESSION_KEYWORDS,
                           available_now: bool = True) -> StreamingQuery:
-    """Running first-match label counts for a taxonomy of any size.
-
-    A dictionary that compiles into one expression uses ``start_label_counts``.
-    A larger one is applied per micro-batch with the exact join path of the
-    batch jobs; each batch adds its counts to the totals of the previous
-    batch's snapshot and writes the new totals under ``batch_id=<n>``, so a
-    replayed batch recomputes the same totals from the same earlier snapshot.
-    """
-    try:
-        d = load_dictionary(taxonomy, name, fold_keywords=fold_keywords, max_keywords=max_keywords)
-        return start_label_counts(lines, d, out_path, checkpoint, available_now=available_now)
-    except DictionaryTooLarge:
-        pass
-
-    def add_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        labelled = label_with_taxonomy(post_lines(batch), "value", taxonomy, {name: "word"},
-                                       fold_keywords=fold_keywords, max_keywords=max_keywords)
-        delta = labelled.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
-        try:
-            earlier = spark.read.parquet(out_path).where(F.col("batch_id") < batch_id)
-            previous = earlier.groupBy("word").agg(F.max_by("count", "batch_id").alias("count"))
-        except AnalysisException:
-            previous = spark.createDataFrame([], "word STRING, count BIGINT")
-        totals = (previous.unionByName(delta).groupBy("word")
-                  .agg(F.sum("count").cast("bigint").alias("count")))
-        totals.repartition(1).write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}")
-
-    writer = (lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(add_batch))
-    return _trigger(writer, available_now, None).start()
+    """Running first-match label counts for one taxonomy of a dictionary table."""
+    d = load_dictionary(taxonomy, name, fold_keywords=fold_keywords)
+    return start_label_counts(lines, d, out_path, checkpoint, available_now=available_now)
 
 
 def start_country_counts(lines: DataFrame, out_path: str, checkpoint: str,

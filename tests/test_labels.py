@@ -1,15 +1,16 @@
 """Keyword labelling against a brute-force reading of the same dictionary."""
 
+import random
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from postlens.functions.labels import any_keyword, load_dictionary
+from postlens.functions.labels import any_keyword, dictionary_issues, load_dictionary
 from postlens.functions.sql import register_label_functions
 from postlens.operators.labelling import (
-    first_label_by_join, label_columns, label_with_taxonomy, mention_words, post_lines,
-    with_all_labels, with_label_combination, with_labels_array,
+    label_columns, mention_words, post_lines, with_all_labels, with_label_combination,
 )
 from postlens.operators.taxonomy_checks import dead_labels, taxonomy_issues
 
@@ -122,13 +123,6 @@ def test_sql_functions_equal_dataframe_labels(spark, taxonomy, lines):
     assert "Python" not in plan
 
 
-def test_join_labelling_equals_expression(spark, taxonomy, lines):
-    d = load_dictionary(taxonomy, "activity", fold_keywords=True)
-    expr = {r.seq: r.activity for r in label_columns(lines, "value", {"activity": d}).collect()}
-    joined = first_label_by_join(lines, "value", taxonomy, "activity", "Others", row_id="seq")
-    assert {r.seq: r.label for r in joined.collect()} == expr
-
-
 WORDS = st.sampled_from(["raft", "rafting", "swim", "bake", "cook", "fun", "yoga", "YOGA", "spa",
                          "kayak", "driving", "x", " ", "Sp", "A"])
 
@@ -160,20 +154,48 @@ def test_taxonomy_checks(spark, taxonomy):
                     ("activity", "Theme Park"): "shadowed"}
 
 
-def test_large_dictionaries_use_the_join_path(spark, taxonomy, lines):
-    names = {"activity": "activity", "mode": "mode", "risk": "risk"}
-    compiled = label_with_taxonomy(lines, "value", taxonomy, names, fold_keywords=False)
-    joined = label_with_taxonomy(lines, "value", taxonomy, names, fold_keywords=False, max_keywords=2)
-    cols = ["seq", "activity", "mode", "risk"]
-    assert sorted(compiled.select(cols).collect()) == sorted(joined.select(cols).collect())
-
-
-def test_large_dictionaries_give_the_same_label_arrays(spark, taxonomy, lines):
-    for name in ("activity", "risk"):
-        compiled = with_labels_array(lines, "value", taxonomy, name, fold_keywords=False)
-        joined = with_labels_array(lines, "value", taxonomy, name, fold_keywords=False, max_keywords=1)
-        assert sorted((r.seq, r.labels) for r in compiled.collect()) == sorted(
-            (r.seq, r.labels) for r in joined.collect())
+def made_up_dictionary(spark, keywords, rng):
+    """Keywords of 2 to 7 letters, many of them parts of others, dealt to 300 labels with shared priorities."""
+    rows = [("activity", f"label {n % 300}", n % 40, "".join(rng.choice("abcde") for _ in range(rng.randint(4, 9)))) for n in range(keywords)]
+    return rows, spark.createDataFrame(rows, "taxonomy string, label string, priority int, keyword string")
+
+
+@pytest.mark.filterwarnings("ignore:taxonomy")
+@pytest.mark.parametrize("keywords", [10, 1000, 5000, 20_000])
+def test_dictionaries_of_any_size_label_like_brute_force(spark, keywords):
+    rng = random.Random(keywords)
+    rows, table = made_up_dictionary(spark, keywords, rng)
+    texts = [None, "", "é" * 50] + ["".join(rng.choice("abcdeXY ") for _ in range(rng.randint(1, 60))) for _ in range(80)]
+    d = load_dictionary(table, "activity")
+    posts = spark.createDataFrame(list(enumerate(texts)), "id int, t string")
+    got = with_all_labels(label_columns(posts, "t", {"activity": d}), "t", d)
+    assert "Join" not in got._jdf.queryExecution().executedPlan().toString()
+    priority = {}
+    for _, label, prio, _ in rows:
+        priority[label] = min(prio, priority.get(label, prio))
+    for r in got.collect():
+        found = {(priority[label], label) for _, label, _, keyword in rows if r.t is not None and keyword in r.t.lower()}
+        assert r.labels == [label for _, label in sorted(found)]
+        assert r.activity == (min(found)[1] if found else "Others")
+
+
+def test_sql_functions_take_long_dictionaries(spark):
+    _, table = made_up_dictionary(spark, 8000, random.Random(1))
+    with pytest.warns(UserWarning):
+        d = load_dictionary(table, "activity")
+    register_label_functions(spark, {"long": d})
+    posts = spark.createDataFrame([("xx ABCDE abbacd",), ("zzz",), (None,)], "t string")
+    posts.createOrReplaceTempView("long_posts")
+    assert spark.sql("SELECT t, long_label(t) AS activity FROM long_posts").collect() == label_columns(posts, "t", {"activity": d}).collect()
+
+
+def test_validation_names_the_issues_of_the_table_check(spark, taxonomy):
+    for name in ("activity", "mode", "risk"):
+        rows = [(label, prio, kw) for t, label, prio, kw in TAXONOMY if t == name]
+        table = taxonomy_issues(taxonomy.where(F.col("taxonomy") == name)).collect()
+        assert set(dictionary_issues(rows)) == {(r.label, r.keyword, r.issue) for r in table}
+    with pytest.raises(ValueError, match="entered twice"):
+        load_dictionary(taxonomy, "activity", strict=True)
 
 
 def test_loading_warns_about_dead_keywords(spark, taxonomy):

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from postlens.operators.labelling import label_with_taxonomy, with_labels_array
 from postlens.operators.partitioning import fits_broadcast, spread
 from postlens.sources.tables import read_posts, read_taxonomy
+from tests.helpers import bag
 
 
 def test_spread_only_narrow_inputs(spark, small_dir):
@@ -24,16 +25,14 @@ def test_fits_broadcast_counts_bytes(spark):
     assert not fits_broadcast(df, ["t"], max_rows=2, max_bytes=500)
 
 
-def test_join_path_matches_compiled_path_on_the_archive(spark, small_dir):
+def test_keywords_that_match_nothing_change_no_label(spark, small_dir):
     posts = read_posts(spark, small_dir).select("post_id", "captured_at", "text")
     taxonomy = read_taxonomy(spark, small_dir)
+    padding = spark.range(6000).select(F.explode(F.array(*map(F.lit, ("activity", "mode", "risk")))).alias("taxonomy"), F.lit("Never").alias("label"),
+                                       F.lit(0).alias("priority"), F.concat(F.lit("qqqq"), "id").alias("keyword"))
     names = {"activity": "activity", "mode": "mode", "risk": "risk"}
-    cols = ["post_id", "captured_at", "activity", "mode", "risk"]
-    compiled = label_with_taxonomy(posts, "text", taxonomy, names).select(cols)
-    joined = label_with_taxonomy(posts, "text", taxonomy, names, max_keywords=10).select(cols)
-    assert sorted(compiled.collect()) == sorted(joined.collect())
-    arrays = [sorted((r.post_id, r.captured_at, tuple(r.labels)) for r in
-                     with_labels_array(posts, "text", taxonomy, "activity", max_keywords=m).collect())
-              for m in (5000, 10)]
-    assert arrays[0] == arrays[1]
+    short, long = (label_with_taxonomy(posts, "text", t, names) for t in (taxonomy, taxonomy.unionByName(padding)))
+    assert bag(short.collect()) == bag(long.collect())
+    short, long = (with_labels_array(posts, "text", t, "activity") for t in (taxonomy, taxonomy.unionByName(padding)))
+    assert bag(short.collect()) == bag(long.collect())
     assert posts.where(F.col("text").isNull()).count() > 0

@@ -130,15 +130,13 @@ def test_totals_before_any_batch_are_empty(spark, fresh_dir):
     assert read_daily_counts(spark, f"{fresh_dir}/never_written").columns == ["day", "posts"]
 
 
-def test_large_dictionary_counts_survive_restart(spark, small_dir, chunks, fresh_dir):
+def test_label_counts_of_a_taxonomy_survive_restart(spark, small_dir, chunks, fresh_dir):
     taxonomy = read_taxonomy(spark, small_dir)
     src, out, ckpt = f"{fresh_dir}/src", f"{fresh_dir}/out", f"{fresh_dir}/ckpt"
     deliver(chunks[:2], src)
-    run(start_taxonomy_counts(read_feed_stream(spark, src, 1), taxonomy, "activity", out, ckpt,
-                              max_keywords=5))
+    run(start_taxonomy_counts(read_feed_stream(spark, src, 1), taxonomy, "activity", out, ckpt))
     deliver(chunks, src)
-    run(start_taxonomy_counts(read_feed_stream(spark, src, 2), taxonomy, "activity", out, ckpt,
-                              max_keywords=5))
+    run(start_taxonomy_counts(read_feed_stream(spark, src, 2), taxonomy, "activity", out, ckpt))
     streamed = {(r.word, r["count"]) for r in read_running_counts(spark, out).collect()}
     d = load_dictionary(taxonomy, "activity", fold_keywords=False)
     lines = post_lines(read_feed(spark, small_dir))
