@@ -13,7 +13,6 @@ shuffle and no Python, with the same plan for a dictionary of any length.
 
 from __future__ import annotations
 
-import json
 import warnings
 from collections import Counter, defaultdict
 from dataclasses import dataclass
@@ -21,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postlens.functions.substrings import contains_any, found_ids, keyword_index
+from postlens.functions.substrings import constant_strings, contains_any, found_ids, keyword_index
 
 # Default label of each built-in taxonomy when no keyword matches.
 DEFAULT_LABELS = {"activity": "Others", "mode": "Not_Defined", "risk": "Not_Risky"}
@@ -44,10 +43,6 @@ class Dictionary:
     def index(self) -> Column:
         return keyword_index(self.keywords)
 
-    @property
-    def names(self) -> str:
-        """The labels in priority order, as a JSON array."""
-        return json.dumps([label for label, _, _ in self.labels], ensure_ascii=False)
 
 
 def dictionary_issues(rows: list[tuple[str, int, str]]) -> list[tuple[str, str | None, str]]:
@@ -123,7 +118,7 @@ def any_keyword(text: Column, keywords) -> Column:
 
 
 def _label_at(d: Dictionary, place: Column) -> Column:
-    return F.get(F.from_json(F.lit(d.names), "array<string>"), place)
+    return F.get(constant_strings(label for label, _, _ in d.labels), place)
 
 
 def first_label(text: Column, d: Dictionary, default: str | None = None) -> Column:

@@ -8,6 +8,8 @@ DataFrame labelling and never runs Python.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import SparkSession
 
 from postlens.functions.labels import Dictionary
@@ -23,7 +25,8 @@ def first_label_sql(text: str, d: Dictionary) -> str:
     """SQL text of the first-match label of ``lower(text)``, as ``functions.labels.first_label`` gives it."""
     found = found_ids_sql(f"lower({text})", sql_string(index_json(d.keywords)))
     default = "NULL" if d.default is None else sql_string(d.default)
-    return f"coalesce(get(from_json({sql_string(d.names)}, 'array<string>'), array_min({found})), {default})"
+    names = sql_string(json.dumps([label for label, _, _ in d.labels], ensure_ascii=False))
+    return f"coalesce(get(from_json({names}, 'array<string>'), array_min({found})), {default})"
 
 
 def register_label_functions(spark: SparkSession, dicts: dict[str, Dictionary],

@@ -36,6 +36,11 @@ def keyword_index(keywords: Iterable[tuple[str, int]]) -> Column:
     return F.from_json(F.lit(index_json(keywords)), INDEX_TYPE)
 
 
+def constant_strings(values: Iterable[str]) -> Column:
+    """A constant array of strings, also for very many."""
+    return F.from_json(F.lit(json.dumps(list(values), ensure_ascii=False)), "array<string>")
+
+
 def found_ids(text: Column, index: Column) -> Column:
     """Ids of the keywords that ``text`` contains, one per keyword; empty for NULL text.
 

@@ -253,7 +253,7 @@ def label_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def label_posts_in_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """The post labels computed in SQL through registered named functions."""
     names = register_label_functions(spark, _dicts(spark, data_dir))
-    _posts(spark, data_dir).createOrReplaceTempView("labelled_posts_source")
+    spread(_posts(spark, data_dir).select("post_id", "text")).createOrReplaceTempView("labelled_posts_source")
     return spark.sql(
         f"SELECT post_id, {names['activity']}(text) AS activity, {names['mode']}(text) AS mode, "
         f"{names['risk']}(text) AS risk FROM labelled_posts_source")

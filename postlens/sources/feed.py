@@ -51,13 +51,13 @@ def _string_field(v: Column) -> Column:
     return F.when(F.schema_of_variant(v) == "STRING", v.cast("string"))
 
 
-def with_status(df: DataFrame, value: str = "value") -> DataFrame:
-    """Add ``_valid`` (one JSON object), ``_status`` (parsed) and ``_text`` (string text).
+def with_status(df: DataFrame, value: str = "value", schema: T.StructType = STATUS_SCHEMA) -> DataFrame:
+    """Add ``_valid`` (one JSON object), ``_status`` (parsed with ``schema``) and ``_text`` (string text).
 
     Narrow batch inputs are spread over the cluster first; parsing is the
     costly part of every line job.
     """
-    valid, status = wrapped_object(F.col(value), STATUS_SCHEMA)
+    valid, status = wrapped_object(F.col(value), schema)
     return (spread(df).withColumn("_parsed", F.struct(valid.alias("ok"), status.alias("status")))
             .withColumn("_valid", F.col("_parsed.ok"))
             .withColumn("_status", F.when(F.col("_valid"), F.col("_parsed.status")))
