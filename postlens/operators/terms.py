@@ -1,24 +1,30 @@
 """Listed terms: cleaning the term file and the substring (contains) join.
 
 The contains join pairs each text with every listed term it contains as a
-literal, case-sensitive substring.  Spark has no substring index, so the
-default plan broadcasts the term list (after checking its size) and runs a
-``BroadcastNestedLoopJoin``: the large post side is never shuffled, and the
-pairs feed straight into a partial aggregate.  Term lists above the broadcast
-limit use an exact n-gram equi-join: each term is keyed by its first ``n``
-characters, each text by its distinct ``n``-grams, and the candidates are
-confirmed with ``contains``; terms shorter than ``n`` stay on the nested loop.
+literal, case-sensitive substring.  For lists up to the broadcast limit Spark
+broadcasts the terms and runs a ``BroadcastNestedLoopJoin``: the large post
+side is never shuffled, and the pairs feed straight into a partial aggregate.
+
+Longer lists are joined through an index.  A term is filed under the rarest of
+its pieces of up to four characters, counted over the texts themselves, so
+common word beginnings attract no texts.  Of each text only its row number
+and the pieces found in the index are shuffled; each candidate is then
+confirmed with ``contains``.  The texts are written once and shuffled once,
+however many terms there are.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlens.functions.text import trim_whitespace
 from postlens.operators.partitioning import MAX_BROADCAST_ROWS, fits_broadcast, spread
+from postlens.session import write_scratch
 
-NGRAM = 4
+PIECE = 4
+MAX_FILED_PIECES = 4_000_000
+ROW, TERM = "_contains_row", "_contains_term"
 
 
 def clean_terms(term_lines: DataFrame, value: str = "value", line_no: str | None = "line_no",
@@ -37,36 +43,46 @@ def clean_terms(term_lines: DataFrame, value: str = "value", line_no: str | None
 
 
 def contains_join(left: DataFrame, right: DataFrame, text: str, term: str,
-                  max_broadcast: int = MAX_BROADCAST_ROWS, ngram: int = NGRAM) -> DataFrame:
+                  max_broadcast: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Inner join of ``left`` rows with ``right`` rows whose ``term`` occurs in ``text``.
 
     One output row per (left row, right row) pair, however often the term
     occurs.  NULL text matches nothing; an empty term matches every non-NULL
     text.  Column names of the two sides must not clash.
     """
-    cond = F.col(text).contains(F.col(term))
-    text_cols = [c for c, t in right.dtypes if t == "string"]
-    if fits_broadcast(right, text_cols, max_rows=max_broadcast):
-        return spread(left).join(F.broadcast(right), cond, "inner")
-    return _ngram_contains_join(left, right, text, term, ngram, max_broadcast)
-
-
-def _ngram_contains_join(left: DataFrame, right: DataFrame, text: str, term: str,
-                         n: int, max_broadcast: int) -> DataFrame:
-    gram = "_contains_gram"
-    long_terms = right.where(F.length(term) >= n).withColumn(gram, F.substring(term, 1, n))
-    short_terms = right.where(F.length(term) < n)
-    grams = F.array_distinct(F.transform(
-        F.sequence(F.lit(1), F.greatest(F.length(text) - n + 1, F.lit(1))),
-        lambda i: F.substring(F.col(text), i, n)))
-    exploded = left.where(F.length(text) >= n).withColumn(gram, F.explode(grams))
-    long_pairs = (exploded.join(long_terms, gram, "inner")
-                  .where(F.col(text).contains(F.col(term))).drop(gram))
-    if not fits_broadcast(short_terms, [c for c, t in right.dtypes if t == "string"],
-                          max_rows=max_broadcast):
-        raise ValueError("too many terms shorter than the n-gram length to broadcast")
-    short_pairs = left.join(F.broadcast(short_terms), F.col(text).contains(F.col(term)), "inner")
-    return long_pairs.unionByName(short_pairs)
+    if fits_broadcast(right, [c for c, t in right.dtypes if t == "string"], max_rows=max_broadcast):
+        return spread(left).join(F.broadcast(right), F.col(text).contains(F.col(term)), "inner")
+    return indexed_contains_join(left, right, text, term)
+
+
+def _pieces(c: Column, lengths: list[int]) -> Column:
+    """Distinct substrings of the given lengths."""
+    of_length = lambda n: F.transform(F.sequence(F.lit(1), F.length(c) - n + 1), lambda i: F.substring(c, i, F.lit(n)))
+    none = F.array().cast("array<string>")
+    return F.array_distinct(F.concat(*[F.when(F.length(c) >= n, of_length(n)).otherwise(none) for n in lengths]))
+
+
+def indexed_contains_join(left: DataFrame, right: DataFrame, text: str, term: str) -> DataFrame:
+    """``contains_join`` for term lists of any length, through each term's rarest piece."""
+    rows = write_scratch(left.where(F.col(text).isNotNull()).withColumn(ROW, F.monotonically_increasing_id()), "contains-texts")
+    own_length = F.least(F.length(TERM), F.lit(PIECE))
+    terms = right.select(F.col(term).alias(TERM)).where(F.col(TERM) != "").distinct()
+    lengths = sorted(r[0] for r in terms.select(own_length).distinct().collect())  # 1 to PIECE at most
+    if not lengths:
+        return rows.join(right, F.col(term) == "").drop(ROW)
+    of_term = F.explode(F.filter(_pieces(F.col(TERM), lengths), lambda piece: F.length(piece) == own_length))
+    in_texts = rows.select(ROW, F.explode(_pieces(F.col(text), lengths)).alias("_piece"))
+    often = in_texts.groupBy("_piece").agg(F.count(F.lit(1)).alias("_texts"))
+    ranked = terms.select(TERM, of_term.alias("_piece")).join(often, "_piece", "left").groupBy(TERM).agg(
+        F.min(F.struct(F.coalesce("_texts", F.lit(0)).alias("n"), "_piece")).alias("_best"))
+    # A term with a piece that no text has cannot occur.
+    rarest = write_scratch(ranked.where("_best.n > 0").select(TERM, F.col("_best._piece").alias("_piece")), "contains-index")
+    filed = rarest.select("_piece").distinct()
+    filed = F.broadcast(filed) if fits_broadcast(filed, ["_piece"], max_rows=MAX_FILED_PIECES) else filed
+    candidates = in_texts.join(filed, "_piece", "left_semi").join(rarest, "_piece").select(ROW, TERM)
+    found = rows.join(candidates, ROW).where(F.col(text).contains(F.col(TERM)))
+    pairs = found.join(right, F.col(TERM) == F.col(term)).select(*left.columns, *right.columns)
+    return pairs.unionByName(rows.join(right, F.col(term) == "").select(*left.columns, *right.columns))
 
 
 def term_counts(posts: DataFrame, terms: DataFrame, text: str = "text", term: str = "term",

@@ -1,10 +1,12 @@
 """Roll-ups, rankings, chart tables and the contains join."""
 
+import random
+
 import pytest
 
 from postlens.operators.counts import rollup_tail, rollup_tail_by_regroup, top_k, top_k_per_group
 from postlens.operators.reports import chart_series, exclude_keys, word_weights
-from postlens.operators.terms import _ngram_contains_join, clean_terms, contains_join
+from postlens.operators.terms import clean_terms, contains_join, indexed_contains_join
 
 
 def counts(spark, pairs):
@@ -98,16 +100,28 @@ def test_contains_join_semantics(spark, posts):
     assert got == {1: 1, 2: 4, 3: 4, 4: 1, 5: 1, 6: 6}
 
 
-def test_ngram_join_equals_broadcast(spark, posts):
+def test_indexed_join_equals_broadcast(spark, posts):
     terms = spark.createDataFrame([(1, "River"), (2, "ing"), (3, "a"), (4, "hello"), (5, "the c"),
                                    (6, ""), (7, "zzz"), (8, "riv")], "line_no int, value string")
     fast = contains_join(posts, terms, "text", "value")
-    exact = _ngram_contains_join(posts, terms, "text", "value", 4, 100)
+    exact = indexed_contains_join(posts, terms, "text", "value")
     def key(df):
         return sorted((r.post_id, r.line_no) for r in df.collect())
     assert key(fast) == key(exact)
 
 
+def test_long_term_lists_equal_brute_force(spark):
+    rng = random.Random(6)
+    texts = [None, "", "a", "é" * 30] + ["".join(rng.choice("abcdé ") for _ in range(rng.randrange(80))) for _ in range(150)]
+    listed = ["", "", "é", "zz"] + ["".join(rng.choice("abcdé ") for _ in range(rng.randint(1, 9))) for _ in range(5000)]
+    posts = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
+    terms = spark.createDataFrame(list(enumerate(listed)), "line_no int, value string")
+    got = contains_join(posts, terms, "text", "value", max_broadcast=100)
+    assert got.columns == ["id", "text", "line_no", "value"]
+    assert sorted((r.id, r.line_no) for r in got.collect()) == [
+        (i, n) for i, text in enumerate(texts) if text is not None for n, term in enumerate(listed) if term in text]
+
+
 def test_clean_terms(spark):
     lines = spark.createDataFrame([(1, " Sun "), (2, "sun"), (3, "\t"), (4, "Sun"), (5, ""), (6, "a b\r\n")],
                                   "line_no int, value string")
