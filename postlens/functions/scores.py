@@ -37,6 +37,15 @@ def is_json_object(c: Column | str) -> Column:
     return wrapped_object(c, T.MapType(T.StringType(), T.StringType()))[0]
 
 
+# One JSON object whose values are all numbers.  Quoted numbers differ from numbers only in the text itself, as a
+# parser reads both as doubles.
+_KEY = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_NUMBER = r"(?:-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+|NaN|[+-]?INF|-?Infinity)"
+_SPACE = r"[ \t\n\r]*+"
+_PAIR = f"{_SPACE}{_KEY}{_SPACE}:{_SPACE}{_NUMBER}{_SPACE}"
+NUMBERS_OBJECT = rf"\A{_SPACE}\{{(?:{_PAIR}(?:,{_PAIR})*+|{_SPACE})\}}{_SPACE}\z"
+
+
 def parse_scores(c: Column | str) -> Column:
     """``map<string,double>`` from a JSON object of numbers, else NULL.
 
@@ -45,14 +54,7 @@ def parse_scores(c: Column | str) -> Column:
     Keys are kept exactly as written.
     """
     col = F.col(c) if isinstance(c, str) else c
-    wrapped = F.from_json(F.concat(F.lit("["), col, F.lit("]")), "array<map<string,double>>",
-                          {"allowSingleQuotes": "false"})
-    valid_object = F.ltrim(col, F.lit(JSON_SPACE)).startswith("{") & (F.size(wrapped) == 1) & F.size(
-        F.from_json(F.concat(F.lit('{"x":'), col, F.lit("}")), "map<string,string>")).eqNullSafe(1)
-    scores = wrapped.getItem(0)
-    quoted_value = col.rlike(r'(?<!\\)"\s*:\s*"')  # "NaN" in quotes would read as a number
-    all_numeric = ~F.exists(F.map_values(scores), lambda v: v.isNull()) & ~quoted_value
-    return F.when(F.coalesce(valid_object & all_numeric, F.lit(False)), scores)
+    return F.when(col.rlike(NUMBERS_OBJECT), F.from_json(col, "map<string,double>", {"allowSingleQuotes": "false"}))
 
 
 def top_class(scores: Column | str, default: str = NOT_DEFINED) -> Column:

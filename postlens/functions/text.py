@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-URL_PATTERN = r"(?i)https?://\S+"
+URL_PATTERN = r"(?i)https?://[^\s\x0B\x85\p{Z}]+"  # up to any Unicode white space
 TAG_SIGNS = "#@"
 NOT_KEPT = r"[^A-Za-z0-9/]"
 EDGE_WHITESPACE = " \t\r\n"

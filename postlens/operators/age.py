@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.functions.scores import NOT_DEFINED, parse_scores, top_class
+from postlens.functions.text import clean_text
+from postlens.operators.classify import Scorer
+from postlens.session import write_scratch
 
 
 def latest_response(age_scores: DataFrame) -> DataFrame:
@@ -57,3 +60,33 @@ def band_per_post_row_counts(posts: DataFrame, age_scores: DataFrame) -> DataFra
     return (parts.where(F.col("p.n") > 0)
             .groupBy(F.col("p.ageGroup").alias("ageGroup"))
             .agg(F.sum("p.n").cast("bigint").alias("count")))
+
+
+def posts_without_band(posts: DataFrame, age_scores: DataFrame) -> DataFrame:
+    """post_id and ``clean`` text of each post with text whose latest response, if any, names no band.
+
+    The text is that of the post's latest row that has one.  Posts with a band are taken out before any text is
+    shuffled.
+    """
+    banded = latest_response(age_scores).where(response_band() != NOT_DEFINED).select("post_id")
+    latest = F.max(F.struct("captured_at", "text")).alias("_latest")
+    return (posts.where(F.col("text").isNotNull()).select("post_id", "captured_at", "text").join(banded, "post_id", "left_anti")
+            .groupBy("post_id").agg(latest).select("post_id", clean_text(F.col("_latest.text")).alias("clean")))
+
+
+def score_missing(posts: DataFrame, age_scores: DataFrame, scorer: Scorer) -> DataFrame:
+    """post_id, clean and response of every post that lacks a band, with each distinct text scored once.
+
+    Accounts that post one text over and over cost one call.  The responses are stored before they are joined back, so
+    no later step can repeat a call; only a task that fails or is lost makes its calls again.
+    """
+    missing = write_scratch(posts_without_band(posts, age_scores), "posts-without-band")
+    scored = write_scratch(scorer(missing.select("clean").distinct(), "clean", "response"), "scored-texts")
+    return missing.join(scored, "clean").select("post_id", "clean", "response")
+
+
+def as_responses(scored: DataFrame, age_scores: DataFrame) -> DataFrame:
+    """Newly scored posts as rows of the stored responses, with ids above all earlier ones."""
+    last = age_scores.agg(F.max("response_id")).first()[0] or 0
+    return scored.select((F.monotonically_increasing_id() + last + 1).alias("response_id"), "post_id",
+                         F.current_timestamp().alias("received_at"), "response")

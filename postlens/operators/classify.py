@@ -1,32 +1,26 @@
 """Text classification of posts into age bands (or any label set).
 
-Two ways to score text:
-
-* ``fit_text_classifier`` fits a ``pyspark.ml`` pipeline (tokenizer, hashed
-  term frequencies, IDF, multinomial logistic regression) on a labelled table;
-  prediction is a row-wise map on the executors, and the model can be saved
-  and loaded so predictions repeat exactly.
-* ``score_text`` runs a caller-supplied scorer over a text column in an
-  iterator Pandas UDF: the scorer is built once per task and gets Arrow
-  batches, never single rows.  ``pipeline_scorer`` turns a fitted classifier
-  into such a scorer (same hashing, weights and coefficients, so the same top
-  class); ``fit_hashed_naive_bayes`` builds one from Spark aggregates of a
-  labelled table.  Both models have a size fixed by their parameters.
+A scorer adds a column of raw responses, JSON objects from class to score, to a
+table of texts.  There are two kinds:
+
+* ``model_scorer`` applies a ``pyspark.ml`` pipeline fitted on a labelled table
+  (tokenizer, hashed term frequencies, IDF, multinomial logistic regression),
+  a row-wise map on the executors.  The model can be saved and loaded, so
+  predictions repeat exactly.
+* ``task_scorer`` wraps any Python scorer, such as a client of a service or
+  another library's model, in an iterator Pandas UDF: it is set up once per task
+  and gets Arrow batches, never single rows.
 """
 
 from __future__ import annotations
 
-import itertools
-import json
-import zlib
 from collections.abc import Callable, Iterator
 
-import numpy as np
 import pandas as pd
-from pyspark import SparkContext
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IDF, HashingTF, RegexTokenizer, StringIndexer
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -117,20 +111,31 @@ def holdout_accuracy(model: PipelineModel, test: DataFrame, text: str = "text",
                     F.avg((F.col("_pred") == F.col(label)).cast("double")).alias("accuracy"))
 
 
-# ---------------------------------------------------------------- scorers ----
+Scorer = Callable[[DataFrame, str, str], DataFrame]
+MakeScorer = Callable[[], Callable[[pd.Series], pd.Series]]
 
-def score_text(df: DataFrame, text: str, make_scorer: Callable[[], Callable[[pd.Series], pd.Series]],
-               out: str = "scores") -> DataFrame:
-    """Add the scorer's raw output (a JSON object of class scores) per row.
 
-    ``make_scorer`` runs once per task (load a model, open a client) and
-    returns a function from a batch of texts to a batch of JSON strings.
-    """
+def model_scorer(model: PipelineModel, classes=AGE_BANDS) -> Scorer:
+    """A scorer whose responses give each of ``classes`` the model's probability, 0 if it never saw that class."""
+    labels = class_labels(model)
+
+    def score(df: DataFrame, text: str, out: str) -> DataFrame:
+        # The model's own columns get fixed names; the caller's are parked in one column.
+        row = spread(df).select(F.struct("*").alias("_row"), F.coalesce(text, F.lit("")).alias("clean"), F.lit(labels[0]).alias("label"))
+        probability = vector_to_array("probability")
+        scores = F.struct(*[(probability[labels.index(c)] if c in labels else F.lit(0.0)).alias(c) for c in classes])
+        response = F.when(F.col("_row")[text].isNotNull(), F.to_json(scores))
+        return model.transform(row).select("_row.*", response.alias(out))
+
+    return score
+
 
-    return spread(df).withColumn(out, scorer_udf(make_scorer)(F.col(text)))
+def task_scorer(make_scorer: MakeScorer) -> Scorer:
+    """A scorer from ``make_scorer``, which runs once per task and returns a function from texts to JSON strings."""
+    return lambda df, text, out: spread(df).withColumn(out, scorer_udf(make_scorer)(F.col(text)))
 
 
-def scorer_udf(make_scorer: Callable[[], Callable[[pd.Series], pd.Series]]):
+def scorer_udf(make_scorer: MakeScorer):
     """An iterator Pandas UDF (string -> string) around a per-task scorer."""
 
     @F.pandas_udf("string")
@@ -142,148 +147,7 @@ def scorer_udf(make_scorer: Callable[[], Callable[[pd.Series], pd.Series]]):
     return _score
 
 
-def register_scorer(spark, name: str, make_scorer: Callable[[], Callable[[pd.Series], pd.Series]]) -> str:
+def register_scorer(spark, name: str, make_scorer: MakeScorer) -> str:
     """Register a scorer as the SQL function ``name(text) -> scores JSON`` for this session."""
     spark.udf.register(name, scorer_udf(make_scorer))
     return name
-
-
-def murmur3_32(data: bytes, seed: int = 42) -> int:
-    """MurmurHash3 (x86, 32-bit) as a signed int: the hash Spark's ``HashingTF`` uses."""
-    c1, c2, mask = 0xCC9E2D51, 0x1B873593, 0xFFFFFFFF
-    h = seed & mask
-    n = len(data)
-    end = n - n % 4
-    for i in range(0, end, 4):
-        k = (int.from_bytes(data[i:i + 4], "little") * c1) & mask
-        k = (((k << 15) | (k >> 17)) & mask) * c2 & mask
-        h ^= k
-        h = ((h << 13) | (h >> 19)) & mask
-        h = (h * 5 + 0xE6546B64) & mask
-    if n > end:
-        k = (int.from_bytes(data[end:], "little") * c1) & mask
-        k = (((k << 15) | (k >> 17)) & mask) * c2 & mask
-        h ^= k
-    h ^= n
-    h ^= h >> 16
-    h = (h * 0x85EBCA6B) & mask
-    h ^= h >> 13
-    h = (h * 0xC2B2AE35) & mask
-    h ^= h >> 16
-    return h - (1 << 32) if h >= (1 << 31) else h
-
-
-def pipeline_scorer(model: PipelineModel):
-    """A per-task scorer that applies a fitted ``fit_text_classifier`` pipeline in NumPy.
-
-    The tokenizer pattern, hashing size, IDF weights and logistic-regression
-    coefficients are read from the model and broadcast once (their size is
-    classes x hashed features, fixed by the model, not by the data).  Scores
-    are the model's class probabilities, so the top class equals Spark's own
-    prediction.  Returns a zero-argument factory for ``score_text``.
-    """
-    tokenizer, hashing, idf, lr = (model.stages[0], model.stages[1], model.stages[2],
-                                   model.stages[-1])
-    params = {
-        "classes": class_labels(model),
-        "pattern": tokenizer.getPattern(),
-        "lower": tokenizer.getToLowercase(),
-        "min_len": tokenizer.getMinTokenLength(),
-        "features": hashing.getNumFeatures(),
-        "idf": idf.idf.toArray(),
-        "coef": lr.coefficientMatrix.toArray(),
-        "intercept": lr.interceptVector.toArray(),
-    }
-    shared = SparkContext.getOrCreate().broadcast(params)
-
-    def make_scorer():
-        import re
-
-        m = shared.value
-        split = re.compile(m["pattern"])
-        cache: dict[str, int] = {}
-
-        def index(token: str) -> int:
-            i = cache.get(token)
-            if i is None:
-                i = cache[token] = murmur3_32(token.encode("utf-8")) % m["features"]
-            return i
-
-        def score(batch: pd.Series) -> pd.Series:
-            present = batch.notna().to_numpy()
-            texts = batch[present].tolist()
-            ids = [[index(t) for t in split.split(v.lower() if m["lower"] else v)
-                    if len(t) >= m["min_len"]] for v in texts]
-            lengths = np.fromiter((len(x) for x in ids), dtype=np.int64, count=len(ids))
-            flat = np.fromiter(itertools.chain.from_iterable(ids), dtype=np.int64,
-                               count=int(lengths.sum()))
-            rows = np.repeat(np.arange(len(ids)), lengths)
-            weight = m["idf"][flat]
-            margins = np.column_stack([
-                np.bincount(rows, weights=m["coef"][c, flat] * weight, minlength=len(ids))
-                for c in range(len(m["classes"]))]) + m["intercept"]
-            p = np.exp(margins - margins.max(axis=1, keepdims=True))
-            p = p / p.sum(axis=1, keepdims=True)
-            out = np.full(len(batch), None, dtype=object)
-            out[present] = [json.dumps(dict(zip(m["classes"], r.tolist()))) for r in p]
-            return pd.Series(out, index=batch.index)
-
-        return score
-
-    return make_scorer
-
-
-def _bucket(token: str, buckets: int) -> int:
-    return zlib.crc32(token.encode("utf-8")) % buckets
-
-
-def fit_hashed_naive_bayes(train: DataFrame, text: str = "text", label: str = "label",
-                           buckets: int = 1 << 15, alpha: float = 1.0):
-    """Multinomial naive Bayes over hashed tokens of the cleaned text.
-
-    Spark counts tokens per (class, bucket) with a CRC-32 hash that Python
-    reproduces exactly; the model is at most classes x buckets numbers, so its
-    size does not grow with the data.  Returns a zero-argument factory for
-    ``score_text``.
-    """
-    tokens = F.split(F.lower(clean_text(F.col(text))), " ")
-    tok = train.select(F.col(label).alias("label"), F.explode(tokens).alias("tok")).where(
-        F.col("tok") != "")
-    bucket = F.pmod(F.crc32(F.encode("tok", "UTF-8")), F.lit(buckets))
-    counts = tok.groupBy("label", bucket.alias("b")).agg(F.count(F.lit(1)).alias("n"))
-    docs = train.groupBy(F.col(label).alias("label")).agg(F.count(F.lit(1)).alias("n"))
-    classes = sorted(r["label"] for r in docs.collect())
-    index = {c: i for i, c in enumerate(classes)}
-    prior = np.zeros(len(classes))
-    for r in docs.collect():
-        prior[index[r["label"]]] = r["n"]
-    table = np.full((len(classes), buckets), alpha)
-    for r in counts.collect():
-        table[index[r["label"]], r["b"]] += r["n"]
-    log_prior = np.log(prior / prior.sum())
-    log_lik = np.log(table / table.sum(axis=1, keepdims=True))
-    model = train.sparkSession.sparkContext.broadcast((classes, log_prior, log_lik, buckets))
-
-    def make_scorer():
-        classes_, log_prior_, log_lik_, buckets_ = model.value
-
-        def score(batch: pd.Series) -> pd.Series:
-            present = batch.notna().to_numpy()
-            texts = batch[present].tolist()
-            ids = [[_bucket(t, buckets_) for t in v.lower().split(" ") if t] for v in texts]
-            lengths = np.fromiter((len(x) for x in ids), dtype=np.int64, count=len(ids))
-            flat = np.fromiter(itertools.chain.from_iterable(ids), dtype=np.int64,
-                               count=int(lengths.sum()))
-            rows = np.repeat(np.arange(len(ids)), lengths)
-            logp = np.column_stack([
-                np.bincount(rows, weights=log_lik_[c, flat], minlength=len(ids))
-                for c in range(len(classes_))]) + log_prior_
-            p = np.exp(logp - logp.max(axis=1, keepdims=True))
-            p = p / p.sum(axis=1, keepdims=True)
-            out = np.full(len(batch), None, dtype=object)
-            out[present] = [json.dumps(dict(zip(classes_, np.round(r, 6).tolist()))) for r in p]
-            return pd.Series(out, index=batch.index)
-
-        return score
-
-    return make_scorer

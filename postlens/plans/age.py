@@ -8,15 +8,16 @@ from pyspark.sql import functions as F
 from postlens.functions.scores import NOT_DEFINED, parse_scores, top_class
 from postlens.functions.text import clean_text, clean_text_legacy
 from postlens.operators.age import (
-    band_per_post_row_counts, latest_band_per_post, latest_response, response_band,
+    as_responses, band_per_post_row_counts, latest_band_per_post, latest_response, response_band, score_missing,
 )
 from postlens.operators.classify import (
-    fit_text_classifier, holdout_accuracy, load_model, pipeline_scorer, predict_classes,
-    save_model, score_text, training_rows,
+    Scorer, fit_text_classifier, holdout_accuracy, load_model, model_scorer, predict_classes, save_model, training_rows,
 )
 from postlens.operators.labelling import label_with_taxonomy
 from postlens.operators.partitioning import spread
 from postlens.plans.common import output_folder, write_mode
+from postlens.session import write_scratch
+from postlens.sinks.replace import folder_exists
 from postlens.sinks.reports import read_json_report, write_json_report
 from postlens.sources.tables import read_age_labels, read_age_scores, read_posts, read_taxonomy
 
@@ -25,7 +26,7 @@ HOLDOUT_MODULUS = 5
 
 CLEAN_POST_TEXT_SQL = """
 SELECT post_id, trim(regexp_replace(regexp_replace(translate(
-         regexp_replace(text, '(?i)https?://[^ \\t\\n\\x0B\\f\\r]+', ' ', 'g'), '#@', ''),
+         regexp_replace(text, '(?i)https?://[^\\s\\x0B\\x85\\p{Z}]+', ' ', 'g'), '#@', ''),
          '[^A-Za-z0-9/]', ' ', 'g'), ' +', ' ', 'g')) AS clean
 FROM posts
 """
@@ -140,17 +141,29 @@ def age_band_counts_model(spark: SparkSession, data_dir: str, out: str | None =
     return read_json_report(spark, path, AGE_REPORT_SCHEMA)
 
 
-def score_text_with_model(spark: SparkSession, data_dir: str,
-                          saved_model: str | None = None) -> DataFrame:
-    """Raw class scores of each post's cleaned text from a per-task scorer.
+def score_text_with_model(spark: SparkSession, data_dir: str, scorer: Scorer | None = None) -> DataFrame:
+    """Raw class scores of each post's cleaned text from any scorer, by default the age classifier.
 
-    The scorer applies the age classifier fitted on the labelled texts (its
-    hashing, IDF weights and coefficients, broadcast once) inside an iterator
-    Pandas UDF; any other ``make_scorer`` can be passed to
-    ``operators.classify.score_text`` the same way.  NULL text is not scored.
+    Pass ``operators.classify.task_scorer(make_scorer)`` for a Python scorer, or ``model_scorer(model)`` for a saved
+    classifier.  NULL text is not scored.
     """
-    make_scorer = pipeline_scorer(_classifier(spark, data_dir, saved_model))
+    scorer = scorer or model_scorer(_classifier(spark, data_dir, None))
     posts = read_posts(spark, data_dir).select("post_id", clean_text(F.col("text")).alias("clean"))
-    scored = score_text(posts.where(F.col("clean").isNotNull()), "clean", make_scorer, out="response")
-    return scored.select("post_id", "response", parse_scores(F.col("response")).alias("scores"),
-                         top_class(parse_scores(F.col("response")), NOT_DEFINED).alias("age_band"))
+    scored = scorer(posts.where(F.col("clean").isNotNull()), "clean", "response")
+    return scored.select("post_id", "response", parse_scores(F.col("response")).alias("scores")).withColumn(
+        "age_band", top_class("scores", NOT_DEFINED))
+
+
+def age_score_backfill(spark: SparkSession, data_dir: str, scorer: Scorer | None = None, out: str | None = None) -> DataFrame:
+    """Score every archived post that has text but no usable response yet, and store the new responses.
+
+    ``out`` is a folder of responses added by earlier runs; they count as stored, and the new ones are appended to it.
+    So a second run scores only posts that still have no band.
+    """
+    place, stored = output_folder(spark, "age_responses", out), read_age_scores(spark, data_dir)
+    if out and folder_exists(spark, out):
+        stored = stored.unionByName(spark.read.schema(stored.schema).parquet(out))
+    scorer = scorer or model_scorer(_classifier(spark, data_dir, None))
+    scored = write_scratch(score_missing(read_posts(spark, data_dir), stored, scorer), "backfilled-posts")
+    as_responses(scored, stored).write.mode("append").parquet(place)
+    return scored

@@ -11,9 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.operators.classify import (
-    fit_text_classifier, pipeline_scorer, score_text, training_rows,
-)
+from postlens.operators.classify import Scorer, fit_text_classifier, model_scorer, training_rows
 from postlens.functions.scores import NOT_DEFINED, parse_scores, top_class
 from postlens.functions.text import clean_text
 from postlens.operators.track import phrase_table
@@ -107,17 +105,18 @@ def archive_feed_stream(spark: SparkSession, data_dir: str, out: str | None = No
 
 
 def age_band_sample_report(spark: SparkSession, data_dir: str, out: str | None = None,
-                           limit: int = SAMPLE_LIMIT) -> DataFrame:
+                           limit: int = SAMPLE_LIMIT, scorer: Scorer | None = None) -> DataFrame:
     """Capture a fresh sample from the stream, score each text, count per band.
 
+    ``scorer`` is any scorer of ``operators.classify``, by default the classifier fitted on the labelled texts.
     The sample is read only after the capture query has finished.  NULL or
     missing text is 'Not Defined' and is not scored.
     """
     sample = capture_filtered_sample(spark, data_dir, out=out, limit=limit)
     text = parsed_status(F.col("value"))["text"].cast("string")
     posts = sample.select(clean_text(text).alias("clean"))
-    make_scorer = pipeline_scorer(fit_text_classifier(training_rows(read_age_labels(spark, data_dir))))
-    scored = score_text(posts.where(F.col("clean").isNotNull()), "clean", make_scorer, out="response")
+    scorer = scorer or model_scorer(fit_text_classifier(training_rows(read_age_labels(spark, data_dir))))
+    scored = scorer(posts.where(F.col("clean").isNotNull()), "clean", "response")
     bands = scored.select(top_class(parse_scores(F.col("response")), NOT_DEFINED).alias("ageGroup"))
     missing = posts.where(F.col("clean").isNull()).select(F.lit(NOT_DEFINED).alias("ageGroup"))
     return bands.unionByName(missing).groupBy("ageGroup").agg(F.count(F.lit(1)).alias("count"))

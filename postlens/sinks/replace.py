@@ -29,7 +29,7 @@ def put_in_place(spark: SparkSession, written: dict[str, str]) -> None:
     try:
         for place, folder in written.items():
             parent, _, name = place.rstrip("/").rpartition("/")
-            if _exists(spark, place):
+            if folder_exists(spark, place):
                 earlier = f"{parent}/_replaced/{name}-{uuid.uuid4().hex[:12]}"
                 _make_folder(spark, f"{parent}/_replaced")
                 _rename(spark, place, earlier)
@@ -48,7 +48,8 @@ def _file_system(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything is at ``path``, in whatever store it is."""
     fs, p = _file_system(spark, path)
     return fs.exists(p)
 

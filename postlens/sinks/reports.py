@@ -10,10 +10,14 @@ calling job created itself.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 NULL_VALUE = r"\N"
 
+# A text of backslashes and an N gets one more backslash when written, so none reads like NULL.
+LIKE_NULL = r"^\\+N$"
+
 
 def write_json_report(df: DataFrame, path: str, order: list[Column] | None = None,
                       mode: str = "errorifexists") -> str:
@@ -34,9 +38,11 @@ def write_csv_report(df: DataFrame, path: str, order: list[Column] | None = None
                      mode: str = "errorifexists") -> str:
     """Write CSV with a header to ``path`` as one part file, every row included.
 
-    Values are quoted, so edge spaces, line breaks and empty strings are kept; NULL is written as ``\\N``.
+    Values are quoted, so edge spaces, line breaks and empty strings are kept; NULL is written as ``\\N``
+    and the text ``\\N`` as ``\\\\N``.
     """
-    out = df.repartition(1)
+    out = df.withColumns({c: F.when(F.col(c).rlike(LIKE_NULL), F.concat(F.lit("\\"), c)).otherwise(F.col(c))
+                          for c, kind in df.dtypes if kind == "string"}).repartition(1)
     if order:
         out = out.sortWithinPartitions(*order)
     (out.write.mode(mode)
@@ -51,12 +57,12 @@ def write_csv_report(df: DataFrame, path: str, order: list[Column] | None = None
 
 def read_csv_report(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """Read a CSV report back with its header and an explicit schema."""
-    return (spark.read.schema(schema)
-            .option("header", True)
-            .option("multiLine", True)
-            .option("nullValue", NULL_VALUE)
-     .option("quoteAll", True)
-     .option("nullValue", NULL_VALUE)
-            .option("ignoreLeadingWhiteSpace", False)
-            .option("ignoreTrailingWhiteSpace", False)
-            .csv(path))
+    saved = (spark.read.schema(schema)
+             .option("header", True)
+             .option("multiLine", True)
+             .option("nullValue", NULL_VALUE)
+             .option("ignoreLeadingWhiteSpace", False)
+             .option("ignoreTrailingWhiteSpace", False)
+             .csv(path))
+    return saved.withColumns({c: F.when(F.col(c).rlike(LIKE_NULL), F.substring(c, 2, 1 << 30)).otherwise(F.col(c))
+                              for c, kind in saved.dtypes if kind == "string"})

@@ -43,7 +43,7 @@ def duck():
         con = duckdb.connect()
         con.sql("SET TimeZone='UTC'")
         for t in ["posts", "feed", "age_scores", "age_labels", "term_lines", "taxonomy",
-                  "track_phrases"]:
+                  "track_phrases", "country_aliases"]:
             path = os.path.join(data_dir, f"{t}.parquet")
             if os.path.exists(path):
                 con.sql(f"CREATE VIEW {t} AS SELECT * FROM '{path}'")

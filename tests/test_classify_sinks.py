@@ -1,16 +1,20 @@
 """Text classifiers, per-task scorers and report round trips."""
 
+import datetime
 import json
+import os
 
 from pyspark.sql import functions as F
 
+from postlens.functions.scores import parse_scores, top_class
+from postlens.functions.text import clean_text
 from postlens.operators.classify import (
-    AGE_BANDS, fit_hashed_naive_bayes, fit_text_classifier, load_model, predict_classes,
-    save_model, score_text, training_rows,
+    AGE_BANDS, fit_text_classifier, load_model, model_scorer, predict_classes, save_model, task_scorer, training_rows,
 )
 from postlens.plans import age
 from postlens.sinks.reports import read_csv_report, read_json_report, write_csv_report, write_json_report
-from postlens.sources.tables import read_age_labels
+from postlens.sources.tables import read_age_labels, read_posts
+from tests.helpers import bag
 
 
 def test_holdout_accuracy(spark, medium_dir):
@@ -41,15 +45,65 @@ def test_saved_model_repeats_predictions(spark, small_dir, fresh_dir):
     assert {first[1], first[3]} <= set(AGE_BANDS)
 
 
-def test_hashed_scorer_runs_once_per_task(spark, small_dir):
-    make = fit_hashed_naive_bayes(training_rows(read_age_labels(spark, small_dir)))
-    df = spark.createDataFrame([("hello there",), ("",)], "t string")
-    out = score_text(df, "t", make).collect()
-    for r in out:
-        scores = json.loads(r.scores)
-        assert set(scores) <= set(AGE_BANDS) and abs(sum(scores.values()) - 1) < 1e-3
-    plan = score_text(df, "t", make)._jdf.queryExecution().executedPlan().toString()
-    assert "ArrowEvalPython" in plan
+def counting_scorer(log_dir):
+    """A made-up scorer: the band depends on the text's length; every call leaves its texts in a file of its own."""
+    def make_scorer():
+        import json as js
+        import uuid
+
+        def score(texts):
+            with open(f"{log_dir}/{uuid.uuid4().hex}", "w") as f:
+                f.write("\n".join(texts))
+            return texts.map(lambda t: js.dumps({AGE_BANDS[len(t) % 6]: 0.0 if t == "no band" else 0.75}))
+        return score
+    return task_scorer(make_scorer)
+
+
+def scored_texts(log_dir):
+    return [line for name in os.listdir(log_dir) for line in open(f"{log_dir}/{name}").read().split("\n")]
+
+
+def test_any_scorer_can_be_supplied(spark, small_dir, tmp_path):
+    rows = age.score_text_with_model(spark, small_dir, scorer=counting_scorer(tmp_path))
+    assert "ArrowEvalPython" in rows._jdf.queryExecution().executedPlan().toString()
+    for r in rows.limit(50).collect():
+        assert r.scores == json.loads(r.response) and r.age_band in r.scores
+
+
+def test_backfill_scores_each_text_once_and_only_where_needed(spark, tmp_path):
+    from postlens.operators.age import as_responses, score_missing
+    at = lambda h: datetime.datetime(2026, 3, 1, h)
+    # Posts made up for the test: repeats, equal texts after cleaning, a later version, missing texts.
+    posts = spark.createDataFrame([
+        (1, at(1), "hello"), (1, at(2), "hello again"), (1, at(3), None), (2, at(1), "#hello again"), (3, at(1), "has a band"),
+        (4, at(1), "no band"), (5, at(1), None), (6, at(1), "??"), (7, at(1), "bad response"), (1, at(2), "hello again")],
+        "post_id long, captured_at timestamp, text string")
+    stored = spark.createDataFrame([
+        (1, 3, at(4), '{"13-17": 0.5}'), (2, 7, at(4), '{"13-17": 0.5}'), (9, 7, at(5), "<html>")],
+        "response_id long, post_id long, received_at timestamp, response string")
+    (tmp_path / "first").mkdir()
+    first = score_missing(posts, stored, counting_scorer(tmp_path / "first"))
+    assert {(r.post_id, r.clean) for r in first.collect()} == {
+        (1, "hello again"), (2, "hello again"), (4, "no band"), (6, ""), (7, "bad response")}
+    assert sorted(scored_texts(tmp_path / "first")) == ["", "bad response", "hello again", "no band"]
+    added = as_responses(first, stored)
+    assert added.where("response_id <= 9").count() == 0
+    (tmp_path / "second").mkdir()
+    second = score_missing(posts, stored.unionByName(added), counting_scorer(tmp_path / "second"))
+    assert [(r.post_id, r.clean) for r in second.collect()] == [(4, "no band")]
+    assert scored_texts(tmp_path / "second") == ["no band"]
+
+
+def test_backfill_job_stores_its_responses(spark, small_dir, fresh_dir):
+    out = f"{fresh_dir}/responses"
+    first = age.age_score_backfill(spark, small_dir, out=out).collect()
+    latest = {r.post_id: r.age_band for r in age.latest_age_band_per_post(spark, small_dir).collect()}
+    with_text = {r.post_id for r in spark.read.parquet(f"{small_dir}/posts.parquet").where("text IS NOT NULL").collect()}
+    assert {r.post_id for r in first} == {i for i in with_text if latest[i] == "Not Defined"} and len(first) == len({r.post_id for r in first})
+    assert len({(r.clean, r.response) for r in first}) == len({r.clean for r in first})
+    assert all(list(json.loads(r.response)) == list(AGE_BANDS) for r in first)
+    assert age.age_score_backfill(spark, small_dir, out=out).count() == 0
+    assert spark.read.parquet(out).count() == len(first)
 
 
 def test_json_report_round_trip_keeps_null_key(spark, fresh_dir):
@@ -86,18 +140,12 @@ def test_jobs_never_replace_a_callers_folder(spark, small_dir, fresh_dir):
     assert sorted(map(tuple, kept), key=str) == sorted(map(tuple, first), key=str)
 
 
-def test_pipeline_scorer_agrees_with_spark(spark, small_dir):
-    from postlens.functions.scores import parse_scores, top_class
-    from postlens.functions.text import clean_text
-    from postlens.operators.classify import pipeline_scorer
-    from postlens.sources.tables import read_posts
+def test_model_scorer_agrees_with_predictions(spark, small_dir):
     model = fit_text_classifier(training_rows(read_age_labels(spark, small_dir)))
-    posts = read_posts(spark, small_dir).select("post_id", "text").where(F.col("text").isNotNull())
-    spark_bands = predict_classes(model, posts, out="band").select("post_id", "text", "band")
-    scored = score_text(posts.select("post_id", "text", clean_text(F.col("text")).alias("clean")),
-                        "clean", pipeline_scorer(model))
-    py_bands = scored.select("post_id", "text", top_class(parse_scores("scores")).alias("band"))
-    assert sorted(map(tuple, spark_bands.collect())) == sorted(map(tuple, py_bands.collect()))
+    posts = read_posts(spark, small_dir).select("post_id", clean_text(F.col("text")).alias("clean"))
+    bands = predict_classes(model, posts, text="clean", out="band")
+    scored = model_scorer(model)(posts, "clean", "response").select("post_id", "clean", top_class(parse_scores("response")).alias("band"))
+    assert bag(bands.collect()) == bag(scored.collect())
 
 
 def test_reports_reuse_a_saved_model(spark, small_dir, fresh_dir):
@@ -112,7 +160,7 @@ def test_reports_reuse_a_saved_model(spark, small_dir, fresh_dir):
 
 def test_csv_report_keeps_every_character(spark, fresh_dir):
     from postlens.sinks.reports import read_csv_report, write_csv_report
-    values = ["a\nb", "c\rd", "", None, ' "x", ', "\\"]
+    values = ["a\nb", "c\rd", "", None, ' "x", ', "\\", "\\N", "\\\\N", "N", "''"]
     df = spark.createDataFrame([(v, i) for i, v in enumerate(values)], "word string, count long")
     path = write_csv_report(df, f"{fresh_dir}/report")
     assert {r["count"]: r["word"] for r in read_csv_report(spark, path, df.schema).collect()} == dict(enumerate(values))

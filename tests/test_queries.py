@@ -8,7 +8,7 @@ import os
 
 import pytest
 
-from postlens.plans import accounts, age, archive, countries, feed, labels, lines, oracles, terms
+from postlens.plans import accounts, age, archive, countries, feed, labels, lines, oracles, terms, trends
 from tests.helpers import bag, same_as_sql
 
 CASES = [
@@ -61,6 +61,11 @@ CASES = [
     (feed.broken_feed_lines, oracles.BROKEN_FEED_LINES_SQL),
     (feed.track_filter_posts, feed.TRACK_FILTER_SQL),
     (feed.track_phrase_hits, feed.TRACK_PHRASE_HITS_SQL),
+    (trends.activity_trend_weekly, trends.ACTIVITY_TREND_WEEKLY_SQL),
+    (trends.trending_hashtags, trends.TRENDING_HASHTAGS_SQL),
+    (trends.account_activity_comparison, trends.ACCOUNT_ACTIVITY_COMPARISON_SQL),
+    (trends.country_counts_merged, trends.COUNTRY_COUNTS_MERGED_SQL),
+    (trends.unlabelled_words, trends.UNLABELLED_WORDS_SQL),
     (age.clean_post_text, age.CLEAN_POST_TEXT_SQL),
     (age.clean_post_text_legacy, age.CLEAN_POST_TEXT_LEGACY_SQL),
 ]

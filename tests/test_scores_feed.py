@@ -21,6 +21,15 @@ from postlens.sources.feed import archive_rows, broken_lines, parse_feed_lines,
     ('{"13-17":"0.9"}', "Not Defined"),
     ('<html>502 Bad Gateway</html>', "Not Defined"),
     ('{"13-17":0.3,', "Not Defined"),
+    ('{": ": 0.5}', ": "),
+    ('{": \\": \\"": 0.5, "x": -Infinity}', ': ": "'),
+    ('{"a\\\\": "NaN"}', "Not Defined"),
+    ('{"a\\\\": NaN, "b": 1E+2}', "b"),
+    ('{"a": 01}', "Not Defined"),
+    ('{"a": 1,}', "Not Defined"),
+    ('{"a": [1]}', "Not Defined"),
+    ('{"a": 0.5}}', "Not Defined"),
+    ('{"' + "long \\n" * 8_000 + '": 0.5, "a": 0.6}', "a"),
 ])
 def test_top_class(spark, response, band):
     df = spark.createDataFrame([(response,)], "r string")

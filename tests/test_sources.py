@@ -4,10 +4,10 @@ import json
 
 from pyspark.sql import functions as F
 
-from postlens.operators.classify import fit_hashed_naive_bayes, register_scorer, training_rows
+from postlens.operators.classify import register_scorer
 from postlens.plans.countries import country_counts, posts_sql_view
 from postlens.sources.jsonl import read_posts_json, read_term_file
-from postlens.sources.tables import read_age_labels, read_posts
+from postlens.sources.tables import read_posts
 
 
 def test_json_lines_archive_reads_like_the_table(spark, small_dir, fresh_dir):
@@ -41,9 +41,8 @@ def test_sql_over_the_archive_view(spark, small_dir):
     assert got == read_posts(spark, small_dir).where("lang = 'en'").count()
 
 
-def test_registered_scorer_from_sql(spark, small_dir):
-    make = fit_hashed_naive_bayes(training_rows(read_age_labels(spark, small_dir)))
-    register_scorer(spark, "age_scores_of", make)
+def test_registered_scorer_from_sql(spark):
+    register_scorer(spark, "length_scores_of", lambda: lambda texts: texts.map(lambda t: json.dumps({"long": len(t) / 100})))
     # A text made up for the test.
-    out = spark.sql("SELECT age_scores_of('going to the beach with friends') AS s").first().s
-    assert abs(sum(json.loads(out).values()) - 1) < 1e-3
+    out = spark.sql("SELECT length_scores_of('going to the beach with friends') AS s").first().s
+    assert json.loads(out) == {"long": 0.31}

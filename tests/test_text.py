@@ -7,7 +7,7 @@ from postlens.functions.text import clean_text, clean_text_legacy, lower_text, w
 @pytest.fixture(scope="module")
 def texts(spark):
     # Post texts made up for the tests.
-    rows = [("Hi, there #sun @bo",), ("a - b",), ("see https://ex.am/p1 now",), ("café 24/7",),
+    rows = [("Hi, there #sun @bo",), ("a - b",), ("see https://ex.am/p1 now",), ("see https://ex.am/p1\u3000now\u00a0and HTTP://x.y\u2028then",), ("café 24/7",),
             (None,), ("HTTPS://X.Y/z tail",), ("  edges\tand\nlines  ",), ("a    b",)]
     return spark.createDataFrame(rows, "t string")
 
@@ -17,6 +17,7 @@ def test_clean_text_examples(texts):
     assert got["Hi, there #sun @bo"] == "Hi there sun bo"
     assert got["a - b"] == "a b"
     assert got["see https://ex.am/p1 now"] == "see now"
+    assert got["see https://ex.am/p1\u3000now\u00a0and HTTP://x.y\u2028then"] == "see now and then"
     assert got["café 24/7"] == "caf 24/7"
     assert got["HTTPS://X.Y/z tail"] == "tail"
     assert got["  edges\tand\nlines  "] == "edges and lines"
