@@ -52,9 +52,12 @@ SELECT coalesce(a.country, p.place.country) AS country, count(*) AS count
 FROM posts p LEFT JOIN country_aliases a ON a.spelling = p.place.country GROUP BY 1
 """
 
+# A capital sigma at the end of a word becomes a final sigma, which DuckDB's lower() leaves out.
+WITHOUT_LINKS_SQL = r"""regexp_replace(regexp_replace(text, '(?i)https?://[^\s\x0B\x85\p{Z}]+', ' ', 'g'), '(\p{L})Σ([^\p{L}]|$)', '\1ς\2', 'g')"""
+
 UNLABELLED_WORDS_SQL = POST_MATCHES_SQL + f""",
-x AS (SELECT p.rid, f.rid IS NULL AS unlabelled, unnest(list_distinct(regexp_extract_all(
-        {LOWER_TEXT_SQL.replace('text', "regexp_replace(text, '(?i)https?://[^\\s\\x0B\\x85\\p{Z}]+', ' ', 'g')")}, '{WORD}'))) AS word
+x AS (SELECT p.rid, f.rid IS NULL AS unlabelled,
+             unnest(list_distinct(regexp_extract_all({LOWER_TEXT_SQL.replace('text', WITHOUT_LINKS_SQL)}, '{WORD}'))) AS word
       FROM p LEFT JOIN f ON f.rid = p.rid AND f.taxonomy = 'activity' WHERE text IS NOT NULL)
 SELECT word, count(*) AS posts, count(*) FILTER (WHERE unlabelled) AS unlabelled FROM x GROUP BY 1 HAVING unlabelled > 0
 """
