@@ -1,12 +1,17 @@
-"""Groups of near-duplicate texts by regions of MinHash signatures.
-
-Every text becomes its set of word shingles and a MinHash signature.  Texts
-that agree in two neighbouring values of it share a region.  In small regions
-each text meets each other one.  In crowded regions, where that would take the
-square of their size, each text meets the most central one: the text whose
-regions hold the most others, such as the original of many edited copies.
-Pairs become links only after their full shingle sets are compared, and links
-are followed to connected groups.
+"""Groups of near-duplicate texts by an LSH forest of MinHash signatures.
+
+Every text becomes its set of word shingles and a MinHash signature.  The
+signature is read in 30 orders.  In each order, texts that share the longest
+prefix are neighbours: two values are enough where few texts share them, and
+where many do, the depth grows to four.  In a region of few texts each meets
+each other one.  Regions that stay crowded hold texts that are alike on the
+whole: copies of one original, each edited on its own, or letters from one form.
+
+There each text first meets the most central one, which connects most copies.
+Texts of a crowd that are still in different groups are then compared in full,
+block by block in tasks of their own, so no link is lost however large the
+crowd.  Pairs become links only after their full shingle sets are compared,
+and links are followed to connected groups.
 """
 
 from __future__ import annotations
@@ -26,10 +31,11 @@ SHINGLE_WORDS = 5
 MIN_PERCENT = 80
 
 HASHES = 60             # values of a signature
-REGIONS = HASHES // 2   # texts at 0.8 share none once in 10^13 cases
+ORDERS = HASHES // 2    # sets at 0.8 share no two-value prefix once in 10^13 cases, no four-value one once in 10^6
 CROWD = 16              # texts of a region that all meet each other, at most
-# Signatures of sets at 0.8 agree in fewer values once in about 100,000 cases.
-MIN_AGREEMENT = 0.57
+BLOCK = 192             # texts of a crowd in one block
+# Signatures of sets at 0.8 agree in fewer values once in about 10^9 cases.
+MIN_AGREEMENT = 0.43
 
 WORD_CACHE = 500_000
 MAX_BROADCAST_IDS = 500_000
@@ -106,13 +112,17 @@ def _values(signatures: pa.Array) -> np.ndarray:
 
 
 def _regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each region of a set: the hash of two neighbouring values and their place."""
+    """One row for each set and order: the hashes of its prefixes of two and of four values."""
+    first = np.arange(0, HASHES, 2)
     for batch in batches:
         if batch.num_rows:
             values = _values(batch.column("signature")).astype(np.uint64)
-            regions = _mix(_mix((values[:, ::2] << np.uint64(32)) + values[:, 1::2]) + PLACES[:REGIONS])
-            yield pa.RecordBatch.from_arrays([pa.array(regions.ravel().view(np.int64)), pa.array(
-                np.repeat(batch.column("set_id").to_numpy(), REGIONS))], ["region", "set_id"])
+            both = lambda a, b: _mix((values[:, a % HASHES] << np.uint64(32)) + values[:, b % HASHES])
+            shallow = _mix(both(first, first + 1) + PLACES[:ORDERS])
+            deep = _mix(shallow + both(first + 14, first + 27))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(x.ravel().view(np.int64)) for x in (shallow, deep)] + [pa.array(np.repeat(batch.column("set_id").to_numpy(), ORDERS))],
+                ["shallow", "deep", "set_id"])
 
 
 def _likely(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
@@ -129,28 +139,32 @@ def _likely(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
     return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(run, "a long, b long, likeness float")
 
 
-def _meetings(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Pairs (a, b) of sets that meet in a region, and the ``set_id`` of those in crowded regions."""
-    rows = sets.mapInArrow(_regions, "region long, set_id long")
-    crowded = materialize(rows.groupBy("region").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > CROWD), "crowded-regions")
+def _split(rows: DataFrame, region: str) -> tuple[DataFrame, DataFrame]:
+    """Pairs (a, b) of sets that meet in small regions, and the rows of crowded ones with their size ``n``."""
+    crowded = materialize(rows.groupBy(region).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > CROWD), "crowded-regions")
     if fits_broadcast(crowded, [], max_rows=MAX_BROADCAST_IDS):
         crowded = F.broadcast(crowded)
-    small = (rows.join(crowded, "region", "left_anti").groupBy("region").agg(F.collect_list("set_id").alias("all"))
+    pairs = (rows.join(crowded, region, "left_anti").groupBy(region).agg(F.collect_list("set_id").alias("all"))
              .where(F.size("all") > 1).select("all", F.posexplode("all").alias("at", "a"))
              .select("a", F.explode(F.slice("all", F.col("at") + 2, F.lit(CROWD))).alias("b")))
-    crowd = materialize(rows.join(crowded, "region").groupBy("set_id").agg(
-        F.collect_list("region").alias("regions"), F.sum("n").alias("central")), "crowds")
+    return pairs, rows.join(crowded, region)
+
+
+def _meetings(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Pairs (a, b) of sets that meet, and among them those of a crowded region's sets with its most central one."""
+    near, many = _split(sets.mapInArrow(_regions, "shallow long, deep long, set_id long"), "shallow")
+    deeper, crowd = _split(materialize(many.select("deep", "set_id"), "deeper-regions"), "deep")
+    crowd = materialize(crowd.groupBy("set_id").agg(F.collect_list("deep").alias("regions"), F.sum("n").alias("central")), "crowds")
     held = crowd.select("set_id", "central", F.explode("regions").alias("region"))
-    # Equally central texts share the regions among them.
-    centre = held.groupBy("region").agg(F.max(F.struct("central", F.xxhash64("region", "set_id").alias("draw"), "set_id")).alias("centre"))
+    centre = held.groupBy("region").agg(F.max(F.struct("central", "set_id")).alias("centre"))
     central = held.join(centre.select("region", F.col("centre.set_id").alias("b")), "region").select(F.col("set_id").alias("a"), "b")
-    pairs = small.union(central).where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    return pairs, crowd.select("set_id")
+    ordered = lambda pairs: pairs.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    central = materialize(ordered(central), "central-meetings")
+    return ordered(near.union(deeper).union(central)), central
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, sketch: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
-    """The pairs whose full shingle sets are similar enough."""
-    wanted = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
+def _shingle_sets(wanted: DataFrame, docs: DataFrame, sketch: DataFrame, shingle_words: int) -> DataFrame:
+    """``set_id`` and ``shingles`` of the wanted sets, each made again from one text that has it."""
     holders = materialize(sketch.join(wanted, "set_id").groupBy("set_id").agg(F.min("doc_id").alias("_holder")), "set-holders")
     ids = holders.select("_holder").distinct()
     if fits_broadcast(ids, [], max_rows=MAX_BROADCAST_IDS):
@@ -164,6 +178,12 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, sketch: DataFrame, shingle_wor
                 pa.array([xxhash.xxh3_64_intdigest(s.tobytes()) - 2**63 for s in found], pa.int64()),
                 pa.array([s.tobytes() for s in found], pa.binary())], ["set_id", "shingles"])
 
+    made = docs.join(ids, docs["doc_id"].eqNullSafe(ids["_holder"]), "left_semi").select("text").mapInArrow(sets, "set_id long, shingles binary")
+    return materialize(made.dropDuplicates(["set_id"]), "shingle-sets")
+
+
+def _confirmed(pairs: DataFrame, docs: DataFrame, sketch: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
+    """The pairs whose full shingle sets are similar enough."""
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
@@ -174,14 +194,85 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, sketch: DataFrame, shingle_wor
                 keep.append(100 * shared >= min_percent * (len(a) + len(b) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    table = docs.join(ids, docs["doc_id"].eqNullSafe(ids["_holder"]), "left_semi").select("text").mapInArrow(
-        sets, "set_id long, shingles binary").dropDuplicates(["set_id"])
-    table = materialize(table, "shingle-sets")
+    wanted = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
+    table = _shingle_sets(wanted, docs, sketch, shingle_words)
     return (pairs.select("a", "b").join(table.withColumnsRenamed({"set_id": "a", "shingles": "set_a"}), "a")
             .join(table.withColumnsRenamed({"set_id": "b", "shingles": "set_b"}), "b")
             .mapInArrow(similar, "a long, b long"))
 
 
+def shared_shingles(sets: list[np.ndarray]) -> np.ndarray:
+    """Sizes of the intersections of all the sets with each other."""
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, place, held_by = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    common = held_by[place] > 1  # other shingles are in no intersection
+    _, place = np.unique(place[common], return_inverse=True)
+    owner, out = owner[common], np.zeros((len(sets), len(sets)), np.float32)
+    order = np.argsort(place, kind="stable")
+    owner, place = owner[order], place[order]
+    for start in range(0, int(place[-1]) + 1 if len(place) else 0, 4096):
+        at = slice(*np.searchsorted(place, [start, start + 4096]))
+        held = np.zeros((len(sets), 4096), np.float32)
+        held[owner[at], place[at] - start] = 1
+        out += held @ held.T
+    return out
+
+
+def _joined_groups(rows: pa.Table, min_percent: int) -> pa.Table:
+    """Links (a, b) between the groups of two blocks' sets, as few as connect them."""
+    ids, roots = rows["set_id"].to_pylist(), rows["root"].to_pylist()
+    sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in rows["shingles"]]
+    shared, sizes = shared_shingles(sets), np.array([len(s) for s in sets])
+    similar = np.triu(100 * shared >= min_percent * (sizes[:, None] + sizes[None, :] - shared), 1)
+    group = {root: root for root in roots}
+
+    def top(root: int) -> int:
+        while group[root] != root:
+            group[root] = root = group[group[root]]
+        return root
+
+    links = []
+    for i, j in np.argwhere(similar & (np.array(roots)[:, None] != np.array(roots)[None, :])).tolist():
+        a, b = top(roots[i]), top(roots[j])
+        if a != b:
+            group[a] = b
+            links.append((ids[i], ids[j]))
+    return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+
+def _crowd_links(central: DataFrame, groups: DataFrame, sets: DataFrame, docs: DataFrame, sketch: DataFrame,
+                 shingle_words: int, min_percent: int) -> DataFrame | None:
+    """Links between sets of a crowd that are still in different groups; None where there are none such.
+
+    Sets are dealt to blocks by size, as sets that differ by more than a quarter cannot be similar.  Every two blocks
+    of neighbouring sizes are compared in one go, unless both belong to one group already.
+    """
+    crowds = connected(central).withColumnsRenamed({"node": "set_id", "root": "crowd"})
+    group = groups.withColumnRenamed("node", "set_id")
+    members = crowds.join(sets.select("set_id", "n_shingles"), "set_id").join(group, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
+    members = materialize(members, "crowd-members")
+    parted = members.groupBy("crowd").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x <> y").select("crowd")
+    step = F.floor(F.log(F.col("n_shingles").cast("double")) / F.log(F.lit(100 / min(min_percent, 99))) * (1 - 1e-9))
+    open_sets = materialize(members.join(parted, "crowd").withColumn("step", step), "open-crowds")
+    if open_sets.isEmpty():
+        return None
+    # Sets of a large group get blocks of their own, so that two blocks of one group need not meet.
+    large = open_sets.groupBy("crowd", "root").agg(F.when(F.count(F.lit(1)) > BLOCK, F.col("root")).alias("large"))
+    dealt = open_sets.join(large, ["crowd", "root"]).withColumn("large", F.coalesce("large", F.lit(0)))
+    parts = dealt.groupBy("crowd", "step", "large").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("parts"))
+    dealt = dealt.join(parts, ["crowd", "step", "large"]).withColumn("block", F.xxhash64("large", F.pmod(F.xxhash64("set_id"), "parts")))
+    dealt = materialize(dealt.select("crowd", "step", "block", "set_id", "root"), "crowd-blocks")
+    blocks = dealt.groupBy("crowd", "step", "block").agg(F.min("root").alias("x"), F.max("root").alias("y"))
+    other = blocks.select("crowd", F.explode(F.array(F.col("step"), F.col("step") - 1)).alias("step"), F.col("step").alias("step_b"),
+                          F.col("block").alias("block_b"), F.col("x").alias("x_b"), F.col("y").alias("y_b"))
+    met = blocks.join(other, ["crowd", "step"]).where("(step_b > step or block_b >= block) and not (x = y and x_b = y_b and x = x_b)")
+    met = materialize(met.select("crowd", "step", "block", "step_b", "block_b").withColumn("meeting", F.monotonically_increasing_id()), "crowd-meetings")
+    ends = met.select("meeting", "crowd", "step", "block").union(met.select("meeting", "crowd", "step_b", "block_b")).distinct()
+    shingles = _shingle_sets(dealt.select("set_id"), docs, sketch, shingle_words)
+    rows = ends.join(dealt, ["crowd", "step", "block"]).join(shingles, "set_id").select("meeting", "set_id", "root", "shingles")
+    return materialize(rows.groupBy("meeting").applyInArrow(lambda t: _joined_groups(t, min_percent), "a long, b long"), "crowd-links")
+
+
 def connected(links: DataFrame) -> DataFrame:
     """``node`` and ``root``, the smallest node reachable, for every node of the links (a, b).
 
@@ -219,33 +310,25 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, m
     """
     sketch = materialize(sketches(docs, shingle_words), "sketches")
     sets = materialize(sketch.where("set_id is not null").select("set_id", "n_shingles", "signature").dropDuplicates(["set_id"]), "distinct-sets")
-    links = groups = None
-    open_sets = sets
-    while True:
-        met, crowd = _meetings(open_sets)
-        pairs = materialize(_likely(met, open_sets, min_percent), "meetings")
-        # The most similar other text connects most groups.
-        ends = pairs.select(F.explode(F.array("a", "b")).alias("node"), F.struct("likeness", "a", "b").alias("pair"))
-        best = ends.groupBy("node").agg(F.max("pair").alias("pair")).select("pair.a", "pair.b").distinct()
-        found = materialize(_confirmed(best, docs, sketch, shingle_words, min_percent), "confirmed")
-        links = found if links is None else links.union(found)
+    met, central = _meetings(sets)
+    pairs = materialize(_likely(met, sets, min_percent), "meetings")
+    # The most similar other text connects most groups.
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("node"), F.struct("likeness", "a", "b").alias("pair"))
+    best = ends.groupBy("node").agg(F.max("pair").alias("pair")).select("pair.a", "pair.b").distinct()
+    links = materialize(_confirmed(best, docs, sketch, shingle_words, min_percent), "confirmed")
+    groups = connected(links)
+    # All other pairs matter only where they join two groups.
+    root = lambda side: groups.withColumnsRenamed({"node": side, "root": f"root_{side}"})
+    rest = (pairs.join(best, ["a", "b"], "left_anti").join(root("a"), "a", "left").join(root("b"), "b", "left")
+            .where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).select("a", "b"))
+    more = materialize(_confirmed(materialize(rest, "open-meetings"), docs, sketch, shingle_words, min_percent), "confirmed")
+    if not more.isEmpty():
+        links = links.union(more)
         groups = connected(links)
-        # All other pairs matter only where they join two groups.
-        root = lambda side: groups.withColumnsRenamed({"node": side, "root": f"root_{side}"})
-        rest = (pairs.join(best, ["a", "b"], "left_anti").join(root("a"), "a", "left").join(root("b"), "b", "left")
-                .where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).select("a", "b"))
-        rest = materialize(rest, "open-meetings")
-        more = materialize(_confirmed(rest, docs, sketch, shingle_words, min_percent), "confirmed")
-        if not more.isEmpty():
-            links = links.union(more)
-            groups = connected(links)
-        # Texts of a crowd that are still alone meet again without the others, as long as that finds links.
-        if found.isEmpty() and more.isEmpty():
-            break
-        alone = materialize(crowd.join(groups, F.col("set_id") == F.col("node"), "left_anti"), "alone")
-        if alone.isEmpty():
-            break
-        open_sets = materialize(sets.join(alone, "set_id", "left_semi"), "open-sets")
+    if not central.isEmpty():
+        last = _crowd_links(central, groups, sets, docs, sketch, shingle_words, min_percent)
+        if last is not None and not last.isEmpty():
+            groups = connected(links.union(last))
 
     members = sketch.groupBy("set_id").agg(F.min("doc_id").alias("first")).where("set_id is not null").join(
         groups, F.col("set_id") == F.col("node"), "left").withColumn("root", F.coalesce("root", "set_id"))

@@ -72,6 +72,31 @@ def test_near_duplicates_equal_brute_force(spark):
     assert {r["doc_id"]: r["component_id"] for r in near_duplicates.near_duplicate_groups(df).collect()} == dict(enumerate(group))
 
 
+def test_letters_from_one_form_equal_brute_force(spark):
+    """Made-up letters from one form with 26 two-way choices: most are alike, few similar enough to link."""
+    rng = random.Random(7)
+    form = [words(rng, 7).split() for _ in range(26)]
+    texts = [" ".join(" ".join(part) + (" yes" if rng.random() < 0.5 else " no") for part in form) for _ in range(1500)]
+    held = np.array([[text.split()[7::8][i] == "yes" for i in range(26)] for text in texts])
+    sets = [{tuple(t.split()[i:i + 5]) for i in range(len(t.split()) - 4)} for t in texts]
+    group = list(range(len(texts)))
+
+    def top(i):
+        while group[i] != i:
+            i = group[i]
+        return i
+
+    for a in range(len(texts)):
+        for b in np.flatnonzero((held[:a] != held[a]).sum(axis=1) <= 8):  # more differences leave far less than 80 %
+            if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                low, high = sorted((top(a), top(int(b))))
+                group[high] = low
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    expected = {i: top(i) for i in range(len(texts))}
+    assert 500 < len(set(expected.values())) < 1500
+    assert {r["doc_id"]: r["component_id"] for r in near_duplicates.near_duplicate_groups(df).collect()} == expected
+
+
 def test_edited_copies_are_linked_to_their_original(spark):
     """Made-up copies, each edited on its own: similar to the original, but not to each other."""
     rng = random.Random(6)
