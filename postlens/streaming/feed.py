@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import time
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -25,6 +24,7 @@ from postlens.functions.dates import utc_day
 from postlens.functions.labels import Dictionary, load_dictionary
 from postlens.operators.labelling import label_columns, post_lines
 from postlens.operators.track import track_filter
+from postlens.sinks.replace import folder_exists, new_folder, put_in_place
 from postlens.sources.feed import FEED_SCHEMA, archive_rows, with_status
 
 
@@ -97,13 +97,15 @@ def run_until_capped(spark: SparkSession, query: StreamingQuery, out_path: str,
 
 
 def _sink_rows(spark: SparkSession, out_path: str) -> int:
-    try:
-        return spark.read.text(out_path).count()
-    except Exception:
-        return 0
+    return spark.read.text(out_path).count() if folder_exists(spark, out_path) else 0
 
 
-def _write_batch_updates(out_path: str):
+# Micro-batches after which their folders are put together, so that reading totals stays quick for months.
+COMPACT_EVERY = 500
+COMPACTED = "batch_id=-1"
+
+
+def _write_batch_updates(out_path: str, keys: list[str], value: str, compact_every: int):
     """A foreachBatch writer of each micro-batch's updated rows under ``batch_id=<n>``.
 
     A replayed batch rewrites only its own subfolder (made by this writer), so
@@ -111,11 +113,26 @@ def _write_batch_updates(out_path: str):
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        if batch_id and batch_id % compact_every == 0:
+            compact_updates(batch.sparkSession, out_path, keys, value)
         batch.repartition(1).write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}")
 
     return write
 
 
+def compact_updates(spark: SparkSession, out_path: str, keys: list[str], value: str) -> None:
+    """Replace all micro-batch folders by one with the newest value of each key.
+
+    Run it between micro-batches or while the query is stopped.  The new folder counts as older than any batch, so
+    batches that are replayed or still to come win over it.
+    """
+    if folder_exists(spark, out_path):
+        written = new_folder(out_path)
+        latest = spark.read.parquet(out_path).groupBy(*keys).agg(F.max_by(value, "batch_id").alias(value))
+        latest.repartition(1).write.parquet(f"{written}/{COMPACTED}")
+        put_in_place(spark, {out_path: written})
+
+
 def read_latest(spark: SparkSession, out_path: str, keys: list[str], value: str,
                 empty_schema: str) -> DataFrame:
     """Each key's value from the newest micro-batch that updated it.
@@ -123,16 +140,14 @@ def read_latest(spark: SparkSession, out_path: str, keys: list[str], value: str,
     Before the first batch has written anything the result is empty, with
     ``empty_schema``.
     """
-    try:
-        updates = spark.read.parquet(out_path)
-    except AnalysisException:
+    if not folder_exists(spark, out_path):
         return spark.createDataFrame([], empty_schema)
-    return updates.groupBy(*keys).agg(F.max_by(value, "batch_id").alias(value))
+    return spark.read.parquet(out_path).groupBy(*keys).agg(F.max_by(value, "batch_id").alias(value))
 
 
 def start_running_counts(lines: DataFrame, key: Column, out_path: str, checkpoint: str,
                          name: str = "word", available_now: bool = True,
-                         interval: str | None = None) -> StreamingQuery:
+                         interval: str | None = None, compact_every: int = COMPACT_EVERY) -> StreamingQuery:
     """Keep running ``count`` per ``key``; read the totals with ``read_running_counts``.
 
     Update-mode batches carry the keys whose totals changed; the state store
@@ -141,7 +156,7 @@ def start_running_counts(lines: DataFrame, key: Column, out_path: str, checkpoin
     counts = lines.groupBy(key.alias(name)).agg(F.count(F.lit(1)).alias("count"))
     writer = (counts.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(_write_batch_updates(out_path)))
+              .foreachBatch(_write_batch_updates(out_path, [name], "count", compact_every)))
     return _trigger(writer, available_now, interval).start()
 
 
@@ -200,7 +215,7 @@ def start_daily_counts(lines: DataFrame, out_path: str, checkpoint: str, waterma
 
     writer = (counts.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(_write_batch_updates(out_path)))
+              .foreachBatch(_write_batch_updates(out_path, ["day"], "posts", COMPACT_EVERY)))
     return _trigger(writer, available_now, interval).start()
 
 

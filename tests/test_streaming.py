@@ -13,9 +13,9 @@ from postlens.operators.track import phrase_table, track_filter
 from postlens.sources.feed import status_lines, with_status
 from postlens.sources.tables import read_feed, read_taxonomy, read_track_phrases
 from postlens.streaming.feed import (
-    read_daily_counts, read_feed_stream, read_running_counts, run_until_capped, start_archive,
+    compact_updates, read_daily_counts, read_feed_stream, read_running_counts, run_until_capped, start_archive,
     start_capture, start_country_counts, start_daily_counts, start_label_counts,
-    start_taxonomy_counts,
+    start_running_counts, start_taxonomy_counts,
 )
 
 from tests.helpers import same_as_sql
@@ -63,6 +63,22 @@ def test_label_counts_survive_restart(spark, small_dir, chunks, fresh_dir):
     assert streamed == {(r.word, r["count"]) for r in batch.collect()}
 
 
+def test_totals_survive_compaction_and_restart(spark, small_dir, chunks, fresh_dir):
+    src, out, ckpt = f"{fresh_dir}/src", f"{fresh_dir}/out", f"{fresh_dir}/ckpt"
+    totals = lambda: {(r.word, r["count"]) for r in read_running_counts(spark, out).collect()}
+    start = lambda: start_running_counts(read_feed_stream(spark, src, 1), F.substring("value", 3, 6), out, ckpt, compact_every=2)
+    deliver(chunks[:4], src)
+    run(start())
+    assert sorted(os.listdir(out)) == ["batch_id=-1", "batch_id=2", "batch_id=3"]
+    before = totals()
+    compact_updates(spark, out, ["word"], "count")
+    assert totals() == before and os.listdir(out) == ["batch_id=-1"]
+    deliver(chunks, src)
+    run(start())
+    exact = read_feed(spark, small_dir).groupBy(F.substring("value", 3, 6).alias("word")).count()
+    assert totals() == {(r.word, r["count"]) for r in exact.collect()}
+
+
 def test_country_counts_stream(spark, small_dir, chunks, fresh_dir):
     src = f"{fresh_dir}/src"
     deliver(chunks, src)
