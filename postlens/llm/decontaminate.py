@@ -1,7 +1,9 @@
 """Find benchmark questions in documents, re-parameterised ones included.
 
-Texts become templates: numbers, units after numbers and capitalised names turn
-into typed placeholders.  Windows of template words meet the benchmark's in a
+Texts become templates: numbers, units after numbers and names turn into typed
+placeholders, and other words into lower case.  The benchmark tells names from
+other words, so copies in capitals, title case or lower case have the same
+template.  Windows of template words meet the benchmark's in a
 hash join, so a question with other numbers or names is still found, and so is
 one with words replaced, added or left out.  The values that fill the
 placeholders must then correspond one to one, which tells a rewritten question
@@ -23,7 +25,7 @@ SLOTS = f"{NUMBER}{NAME}{UNIT}"
 UNITS = ["mm", "cm", "m", "km", "mg", "g", "kg", "ml", "l", "s", "min", "h", "hours", "hour", "minutes", "minute",
          "seconds", "second", "days", "day", "weeks", "years", "miles", "feet", "inches", "meters", "metres",
          "kilometers", "kilometres", "grams", "kilograms", "liters", "litres", "pounds", "dollars", "euros", "cents"]
-SEPARATORS = r"[\s\p{Punct}]+"
+SEPARATORS = r"[^\p{L}\p{M}\p{N}]+"
 
 WINDOW_WORDS = 8
 MIN_COVERAGE = 0.5
@@ -36,12 +38,27 @@ def raw_words(text: Column) -> Column:
     return F.split(text, SEPARATORS, -1)
 
 
-def template_words(words: Column) -> Column:
-    """The words lower-cased, with placeholders for numbers, names and units after numbers."""
+def benchmark_vocabulary(items: DataFrame) -> tuple[list[str], list[str]]:
+    """Lower-case forms of the items' names and of their other words.
+
+    A name is a word that the benchmark never has in lower case.  The lists grow with the benchmark's vocabulary, not
+    with the documents.
+    """
+    words = items.select(F.explode("_raw").alias("w")).where("w <> ''").groupBy(F.lower("w").alias("low")).agg(
+        F.min(F.col("w") != F.lower("w")).alias("is_name")).collect()
+    return [r["low"] for r in words if r["is_name"]], [r["low"] for r in words if not r["is_name"]]
+
+
+def template_words(words: Column, names: list[str], others: list[str]) -> Column:
+    """The words lower-cased, with placeholders for numbers, names and units after numbers.
+
+    Words that the benchmark does not have are names if they have a capital.
+    """
     is_number = lambda w: w.between("0", "9\uffff")
     before = lambda i: F.coalesce(F.get(words, i - 1), F.lit(""))
-    return F.transform(words, lambda w, i: F.when(is_number(w), NUMBER).when(w != F.lower(w), NAME)
-                       .when(is_number(before(i)) & w.isin(UNITS), UNIT).otherwise(w))
+    is_name = lambda w: F.lower(w).isin(names) | ((w != F.lower(w)) & ~F.lower(w).isin(others))
+    return F.transform(words, lambda w, i: F.when(is_number(w), NUMBER).when(is_name(w), NAME)
+                       .when(is_number(before(i)) & F.lower(w).isin(UNITS), UNIT).otherwise(F.lower(w)))
 
 
 def _windows(words: Column, size: int) -> Column:
@@ -68,8 +85,9 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, window: int = WI
     and ``verbatim`` (no value differs), one row for each pair; repeated rows
     of ``docs`` count as one.
     """
-    items = (benchmark.select("item_id", raw_words(F.col("text")).alias("_raw"))
-             .withColumn("_words", template_words(F.col("_raw"))).where(F.exists("_words", lambda w: w != "")).distinct()
+    items = benchmark.select("item_id", raw_words(F.col("text")).alias("_raw"))
+    names, others = benchmark_vocabulary(items)
+    items = (items.withColumn("_words", template_words(F.col("_raw"), names, others)).where(F.exists("_words", lambda w: w != "")).distinct()
              .withColumns({"_size": F.least(F.size("_words"), F.lit(window)), "_item": F.xxhash64("item_id", "_raw")}))
     items = materialize(items, "benchmark-words")
     # At most ``window`` sizes: that of short items and the full one.
@@ -87,7 +105,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, window: int = WI
 
     keyed = with_row_key(docs).select(ID, DIGEST, F.col("text").alias("_text"))
     words = keyed.select(ID, DIGEST, raw_words(F.col("_text")).alias("_raw")).select(
-        ID, DIGEST, template_words(F.col("_raw")).alias("_words")).select(ID, DIGEST, hashes)
+        ID, DIGEST, template_words(F.col("_raw"), names, others).alias("_words")).select(ID, DIGEST, hashes)
     met = (words.select(ID, DIGEST, F.explode_outer(of_text).alias("_w"))
            .select(ID, DIGEST, F.col("_w.at").alias("_at"), F.col("_w.hash").alias("_hash"))
            .join(table, "_hash"))
@@ -113,7 +131,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, window: int = WI
         lambda x: x["shift"].isNotNull())
     is_slot = lambda x: F.lit(SLOTS).contains(x["word"])
     slots = F.transform(F.filter("_matched", is_slot), lambda x: F.struct(
-        x["word"], x["item"], F.get("_doc_raw", x["at"] + x["shift"] - 1).alias("doc")))
+        x["word"], F.lower(x["item"]).alias("item"), F.lower(F.get("_doc_raw", x["at"] + x["shift"] - 1)).alias("doc")))
     pairs = texts.withColumn("_matched", matched).select(
         ID, DIGEST, "item_id", "coverage", slots.alias("_slots"), F.exists("_matched", lambda x: ~is_slot(x)).alias("_literal"))
     verbatim = F.col("_slots.item") == F.col("_slots.doc")

@@ -24,7 +24,6 @@ LONGEST_GRAM = 5
 BACKOFF = 0.4               # factor for every character that an n-gram is shorter
 UNKNOWN = "und"
 
-LETTER = re.compile(r"[^\W\d_]")
 NOT_LETTERS = r"[^\p{L}\p{M}]+"
 EDGES = re.compile(r"^[\W\d_]+|[\W\d_]+$")
 WORD_CACHE = 300_000
@@ -117,7 +116,7 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
             langs, scores = [], []
             for text in batch.column("text"):
                 text = text.as_py() or ""
-                if not model.languages or not LETTER.search(text):
+                if not model.languages or not any(map(str.isalpha, text)):
                     langs.append(UNKNOWN)
                     scores.append(0.0)
                     continue

@@ -4,6 +4,11 @@ Two copies of one licence differ in case, punctuation, line breaks, copyright
 lines and spelling (``licence`` and ``license``).  The canonical form removes
 these differences; entire canonical texts are then looked up by SHA-256 among
 those of known licences.
+
+Short licences carry their owner's copyright line, which is left out.  Long
+ones have fixed copyright lines of their own, which may stand anywhere in a
+line once the text is wrapped anew; so texts with such lines are looked up with
+and without them.
 """
 
 from __future__ import annotations
@@ -16,7 +21,7 @@ from postlens.operators.partitioning import fits_broadcast
 
 # Equivalent spellings as (pattern over lower-case words, replacement).
 SPELLINGS = [
-    (r"\b(licen|practi|offen|defen)ce(s|d)?\b", "$1se$2"),
+    (r"\b((?:sub)?licen|practi|offen|defen)ce(s|d|e|es)?\b", "$1se$2"),
     (r"\b(author|organ|recogn|util|minim|maxim|initial|custom)is(e|es|ed|ing|ation)\b", "$1iz$2"),
     (r"\b(fav|hon|behavi|lab|col)our", "$1or"),
     (r"\b(acknowledg|judg)ement", "$1ment"),
@@ -44,6 +49,24 @@ INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS
 AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR
 PERFORMANCE OF THIS SOFTWARE."""
 
+BSD_TERMS = """Redistribution and use in source and binary forms, with or without modification, are permitted provided
+that the following conditions are met:
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following
+disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
+disclaimer in the documentation and/or other materials provided with the distribution.
+{}THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES,
+INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT {} OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL,
+SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR
+SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY,
+WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF
+THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+
+BSD_NAMES = """3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or
+promote products derived from this software without specific prior written permission.
+"""
+
 # Licence texts and the one-line notices that stand for them.
 KNOWN_LICENSES = [
     ("MIT", MIT_TERMS),
@@ -52,6 +75,9 @@ KNOWN_LICENSES = [
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
     ("MIT", "SPDX-License-Identifier: MIT"),
+    *[(name, title + BSD_TERMS.format(names, holder)) for name, title, names in [
+        ("BSD-2-Clause", "", ""), ("BSD-2-Clause", "BSD 2-Clause License\n", ""),
+        ("BSD-3-Clause", "", BSD_NAMES), ("BSD-3-Clause", "BSD 3-Clause License\n", BSD_NAMES)] for holder in ("HOLDER", "OWNER", "HOLDERS")],
     ("ISC", ISC_TERMS),
     ("ISC", "ISC License\n" + ISC_TERMS),
     ("ISC", "SPDX-License-Identifier: ISC"),
@@ -69,10 +95,37 @@ KNOWN_LICENSES = [
 ]
 
 
+# Long licences as published, title to last line: SHA-256 and length of the canonical text.
+KNOWN_DIGESTS = [
+    ("Apache-2.0", "95f35d79ea3bab75c250549d6a03cef242e0547d78c99e26fcede49936fb0184", 9921),
+    ("GPL-2.0", "e9f649b235be267a9b1cc48a2e22951657af9f8d7e3c508935d86274648b46a3", 17200),
+    ("GPL-3.0", "2f85c8ae61c80fb6be2632959db6cebe0cbbc8b262352e4422f4fc84af0af198", 33501),
+    ("LGPL-2.1", "6e2523ec67c543e29e6d01ececd1d9a2f6e04d145835047b48e07de21d266235", 25300),
+    ("LGPL-3.0", "3ce770135de37fc153de7af30789ebf6cf1e9ad54eb9b487647ea8aa9ccae9c2", 7164),
+    ("MPL-2.0", "f82071285728ca3ec7685ee9bc4acdae0b8267142a4d20b8f1805eabedb4a98a", 14341),
+    ("CC0-1.0", "96bdc7f63190fb4bd1ae584b890300ed7517d858b34c945642a3b9b2f1612a5f", 6692),
+    ("GFDL-1.3", "06f2f604013cdf1f77b2c7422a98715eb317ca58e126d18e1620acca4e12ce1c", 22108),
+]
+
+# A line that is a copyright notice: the sign or word with a year or a place for one, or the usual line below it.
+NOTICE = (r"(?m)^[^\w\n(©]*+(?:(?:copyright\W{0,3}(?:\(c\)|©|(?:19|20)\d\d|[<\[{]?(?:year|yyyy))|(?:\(c\)|©)\W{0,3}(?:19|20)\d\d|©).*"
+          r"|all rights reserved\W*)$")
+NOTICE_SIGNS = r"copyright|\(c\)|©"
+
+
+def _words(text: Column) -> Column:
+    return F.trim(F.regexp_replace(text, r"[^\p{L}\p{M}\p{N}]+", " "))
+
+
 def plain_words(text: Column) -> Column:
     """Lower case, no copyright lines or punctuation, single spaces."""
-    out = F.regexp_replace(F.lower(text), r"(?m)^[^\w\n(©]*+(?:\((?!c\))[^\w\n(©]*+)*+(?:copyright|\(c\)|©)(?:\W.*)?$", " ")
-    return F.trim(F.regexp_replace(out, r"[^\p{L}\p{M}\p{N}]+", " "))
+    return _words(F.regexp_replace(F.lower(text), NOTICE, " "))
+
+
+def plain_forms(text: Column) -> Column:
+    """``plain_words`` and, for texts with copyright signs, also all words, as an array."""
+    low = F.lower(text)
+    return F.when(low.rlike(NOTICE_SIGNS), F.array_distinct(F.array(plain_words(text), _words(low)))).otherwise(F.array(_words(low)))
 
 
 def one_spelling(words: Column) -> Column:
@@ -92,25 +145,26 @@ def license_table(spark: SparkSession, licenses: list[tuple[str, str]] = KNOWN_L
     return spark.createDataFrame(licenses, "license string, text string")
 
 
-def match_licenses(units: DataFrame, known: DataFrame, text_col: str = "text") -> DataFrame:
+def match_licenses(units: DataFrame, known: DataFrame, text_col: str = "text",
+                   digests: list[tuple[str, str, int]] = KNOWN_DIGESTS) -> DataFrame:
     """Return the rows of ``units`` whose entire text is a known licence, with ``license``.
 
-    ``known`` has ``license`` and ``text``; equal canonical texts under several
-    names report the smallest name.  NULL and empty texts match nothing.  An
-    input column named ``license`` is replaced.
+    ``known`` has ``license`` and ``text``; ``digests`` adds canonical texts by name, SHA-256 and length.  Equal
+    canonical texts under several names report the smallest name.  NULL and empty texts match nothing.  An input
+    column named ``license`` is replaced.
     """
-    table = (known.select("license", canonical_license_text(F.col("text")).alias("_canonical"))
-             .where(F.length("_canonical") > 0)
-             .groupBy(F.sha2("_canonical", 256).alias("_license_digest"))
-             .agg(F.min("license").alias("license"), F.max(F.length("_canonical")).alias("_length")))
+    listed = units.sparkSession.createDataFrame(digests, "license string, digest string, length int")
+    table = (known.select("license", canonical_license_text(F.col("text")).alias("_canonical")).where(F.length("_canonical") > 0)
+             .select("license", F.sha2("_canonical", 256).alias("digest"), F.length("_canonical").alias("length")).unionByName(listed)
+             .groupBy(F.col("digest").alias("_license_digest")).agg(F.min("license").alias("license"), F.max("length").alias("_length")))
     if fits_broadcast(table, ["license"]):
         table = F.broadcast(table)
-    # A spelling changes a text's length by far less than half, so other lengths cannot match.
-    shortest, longest = table.agg(F.min("_length"), F.max("_length")).first()
-    # Exploding an array of one keeps the optimizer from repeating the replacements in later filters.
-    plain = units.drop("license").withColumn("_plain", F.explode(F.transform(F.array(text_col), plain_words)))
-    canonical = (plain.where(F.length("_plain").between((shortest or 0) // 2, 2 * (longest or 0)))
-                 .withColumn("_license_digest", F.sha2(one_spelling(F.col("_plain")), 256)))
+    # Spellings change a text's length by far less than a twentieth, so texts of other lengths cannot match.
+    lengths = F.array(*[F.lit(r["_length"]) for r in table.select("_length").distinct().collect()]).cast("array<int>")
+    # Exploding the forms keeps the optimizer from repeating the replacements in later filters.
+    plain = units.drop("license").withColumn("_plain", F.explode(plain_forms(F.col(text_col))))
+    fits = F.exists(lengths, lambda n: F.abs(F.length("_plain") - n) <= n / 20 + 4)
+    canonical = plain.where(fits).withColumn("_license_digest", F.sha2(one_spelling(F.col("_plain")), 256))
     return canonical.join(table.drop("_length"), "_license_digest").drop("_license_digest", "_plain")
 
 

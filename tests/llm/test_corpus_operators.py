@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import textwrap
 import zlib
 
 import numpy as np
@@ -225,6 +226,52 @@ def test_benchmark_items_with_changed_middle(spark):
     assert got == [(0, 1), (1, 1), (2, 1), (3, 1), (4, 2)]
 
 
+@pytest.mark.parametrize("change", [str.lower, str.upper, str.title, lambda t: t.replace(" ", "\u00a0"),
+                                    lambda t: t.replace("harbour", "\u201charbour\u201d").replace("red", "\u2018red\u2019")])
+def test_benchmark_items_in_other_typography_are_found(spark, change):
+    """Made-up questions, copied in other case, with no-break spaces and with curly quotes."""
+    items = ["How many red boats does Anna see before the old harbour closes at 9 and the last train leaves the quiet town?",
+             "Name the river that runs past the mill where Peter and his sister once kept their three grey horses."]
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    clean = "the old harbour and the mill are quiet when the last train leaves and Anna sees the river"
+    df = spark.createDataFrame([(i, f"so, {change(item)} and then") for i, item in enumerate(items)] + [(9, change(clean))], "doc_id long, text string")
+    got = {(r["doc_id"], r["item_id"], r["verbatim"]) for r in decontaminate.benchmark_leaks(df, bench).collect()}
+    assert got == {(0, 0, True), (1, 1, True)}
+
+
+# How published licences are commonly stored, each in a folder that many systems have.
+SYSTEM_LICENSES = "/usr/share/common-licenses"
+
+
+@pytest.mark.parametrize("file, name", [("Apache-2.0", "Apache-2.0"), ("GPL-3", "GPL-3.0"), ("GPL-2", "GPL-2.0"), ("MPL-2.0", "MPL-2.0"), ("CC0-1.0", "CC0-1.0")])
+def test_published_licenses_are_found_however_wrapped(spark, file, name):
+    path = os.path.join(SYSTEM_LICENSES, file)
+    if not os.path.exists(path):
+        pytest.skip("this system has no licence texts")
+    text = open(path, encoding="utf-8").read()
+    forms = [text, textwrap.fill(text, 60), textwrap.fill(text, 97), " ".join(text.split()), text.upper().replace("LICENSE", "LICENCE"), text[:-200]]
+    df = spark.createDataFrame(list(enumerate(forms)), "doc_id long, text string")
+    got = {r["doc_id"]: r["whole_text"] and r["licenses"] for r in license_scan.scan_licenses(df, license_scan.license_table(spark)).collect()}
+    assert got == {i: [name] for i in range(5)} | {5: False}
+
+
+def test_short_licenses_with_their_owner(spark):
+    mit = " ".join(license_scan.MIT_TERMS.split())
+    bsd = " ".join(license_scan.BSD_TERMS.format(license_scan.BSD_NAMES, "HOLDER").split())
+    owners = ["Copyright (c) 2020 Nobody", "(c) 2020 Nobody", "© 2020 Nobody", "Copyright 2019-2021, Nobody <no@body.example>", "Copyright (c) <year> <owner>"]
+    texts = [f"{title}\n\n{owner}\n{rights}\n{textwrap.fill(terms, width)}\n" for terms, title in ((mit, "MIT License"), (bsd, "BSD 3-Clause License"))
+             for owner in owners for rights, width in (("", 76), ("All rights reserved.", 79), ("", 10_000))]
+    df = spark.createDataFrame(list(enumerate(texts + [mit[:-9], "copyright holders be liable"])), "doc_id long, text string")
+    got = {r["doc_id"]: r["whole_text"] and r["licenses"] for r in license_scan.scan_licenses(df, license_scan.license_table(spark)).collect()}
+    assert [got[i] for i in range(32)] == [["MIT"]] * 15 + [["BSD-3-Clause"]] * 15 + [False, False]
+
+
+def test_texts_without_letters_have_no_language(spark):
+    rows = [(i, "the boat is in the old harbour and the sun is out", "en") for i in range(8)] + [(9, "½ ² ⅷ 12", "en"), (10, "_", None), (11, "12 é", None)]
+    got = {r["doc_id"]: r["lang_pred"] for r in language_id.identify_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()}
+    assert (got[9], got[10], got[11]) == ("und", "und", "en")
+
+
 def test_licenses(spark, empty):
     text = license_scan.MIT_TERMS.upper().replace(" ", "\n", 5)
     df = spark.createDataFrame([(1, "Copyright (c) 2020 Nobody\n" + text), (2, "Hi\nreleased under the M.I.T. licence\nreleased under the MIT licence"),
