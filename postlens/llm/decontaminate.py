@@ -49,16 +49,20 @@ def benchmark_vocabulary(items: DataFrame) -> tuple[list[str], list[str]]:
     return [r["low"] for r in words if r["is_name"]], [r["low"] for r in words if not r["is_name"]]
 
 
-def template_words(words: Column, names: list[str], others: list[str]) -> Column:
-    """The words lower-cased, with placeholders for numbers, names and units after numbers.
+def template_words(words: Column, low: Column, names: list[str], others: list[str]) -> Column:
+    """The words in lower case (``low``), with placeholders for numbers, names and units after numbers.
 
     Words that the benchmark does not have are names if they have a capital.
     """
     is_number = lambda w: w.between("0", "9\uffff")
     before = lambda i: F.coalesce(F.get(words, i - 1), F.lit(""))
-    is_name = lambda w: F.lower(w).isin(names) | ((w != F.lower(w)) & ~F.lower(w).isin(others))
-    return F.transform(words, lambda w, i: F.when(is_number(w), NUMBER).when(is_name(w), NAME)
-                       .when(is_number(before(i)) & F.lower(w).isin(UNITS), UNIT).otherwise(F.lower(w)))
+
+    def template(w: Column, i: Column) -> Column:
+        lowered = F.get(low, i)
+        is_name = F.when(w == lowered, lowered.isin(names)).otherwise(~lowered.isin(others))
+        return F.when(is_number(w), NUMBER).when(is_name, NAME).when(is_number(before(i)) & lowered.isin(UNITS), UNIT).otherwise(lowered)
+
+    return F.transform(words, template)
 
 
 def _windows(words: Column, size: int) -> Column:
@@ -87,7 +91,9 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, window: int = WI
     """
     items = benchmark.select("item_id", raw_words(F.col("text")).alias("_raw"))
     names, others = benchmark_vocabulary(items)
-    items = (items.withColumn("_words", template_words(F.col("_raw"), names, others)).where(F.exists("_words", lambda w: w != "")).distinct()
+    template = template_words(F.col("_raw"), F.col("_low"), names, others).alias("_words")
+    lower_words = F.transform("_raw", F.lower).alias("_low")
+    items = (items.select("*", lower_words).select("item_id", "_raw", template).where(F.exists("_words", lambda w: w != "")).distinct()
              .withColumns({"_size": F.least(F.size("_words"), F.lit(window)), "_item": F.xxhash64("item_id", "_raw")}))
     items = materialize(items, "benchmark-words")
     # At most ``window`` sizes: that of short items and the full one.
@@ -105,7 +111,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, window: int = WI
 
     keyed = with_row_key(docs).select(ID, DIGEST, F.col("text").alias("_text"))
     words = keyed.select(ID, DIGEST, raw_words(F.col("_text")).alias("_raw")).select(
-        ID, DIGEST, template_words(F.col("_raw"), names, others).alias("_words")).select(ID, DIGEST, hashes)
+        ID, DIGEST, "_raw", lower_words).select(ID, DIGEST, template).select(ID, DIGEST, hashes)
     met = (words.select(ID, DIGEST, F.explode_outer(of_text).alias("_w"))
            .select(ID, DIGEST, F.col("_w.at").alias("_at"), F.col("_w.hash").alias("_hash"))
            .join(table, "_hash"))
