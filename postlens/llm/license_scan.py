@@ -13,6 +13,9 @@ and without them.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -110,7 +113,7 @@ KNOWN_DIGESTS = [
 # A line that is a copyright notice: the sign or word with a year or a place for one, or the usual line below it.
 NOTICE = (r"(?m)^[^\w\n(©]*+(?:(?:copyright\W{0,3}(?:\(c\)|©|(?:19|20)\d\d|[<\[{]?(?:year|yyyy))|(?:\(c\)|©)\W{0,3}(?:19|20)\d\d|©).*"
           r"|all rights reserved\W*)$")
-NOTICE_SIGNS = r"copyright|\(c\)|©"
+NOTICE_SIGNS = ("copyright", "(c)", "©")
 
 
 def _words(text: Column) -> Column:
@@ -125,7 +128,7 @@ def plain_words(text: Column) -> Column:
 def plain_forms(text: Column) -> Column:
     """``plain_words`` and, for texts with copyright signs, also all words, as an array."""
     low = F.lower(text)
-    return F.when(low.rlike(NOTICE_SIGNS), F.array_distinct(F.array(plain_words(text), _words(low)))).otherwise(F.array(_words(low)))
+    return F.when(reduce(or_, map(low.contains, NOTICE_SIGNS)), F.array_distinct(F.array(plain_words(text), _words(low)))).otherwise(F.array(_words(low)))
 
 
 def one_spelling(words: Column) -> Column:
