@@ -116,11 +116,15 @@ def account_activity_comparison(spark: SparkSession, data_dir: str) -> DataFrame
     return compared.select("user_id", "activity", "posts", share("posts", "_own").alias("own_share"), others.alias("others_share"))
 
 
+def country_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``spelling`` and the ``country`` it stands for, one row per spelling."""
+    return read_table(spark, data_dir, "country_aliases").groupBy("spelling").agg(F.min("country").alias("country"))
+
+
 def country_counts_merged(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts per country, with the spellings of the alias table counted under the country they stand for."""
     counts = count_by(read_posts(spark, data_dir), country_col(), "spelling")
-    aliases = read_table(spark, data_dir, "country_aliases").groupBy("spelling").agg(F.min("country").alias("country"))
-    merged = counts.join(aliases, "spelling", "left").select(F.coalesce("country", "spelling").alias("country"), "count")
+    merged = counts.join(country_aliases(spark, data_dir), "spelling", "left").select(F.coalesce("country", "spelling").alias("country"), "count")
     return merged.groupBy("country").agg(F.sum("count").alias("count"))
 
 

@@ -8,10 +8,13 @@ import os
 
 import pytest
 
-from postlens.plans import accounts, age, archive, countries, feed, labels, lines, oracles, terms, trends
+from postlens.plans import accounts, age, archive, countries, feed, labels, lines, oracles, terms, travel, trends
 from tests.helpers import bag, same_as_sql
 
 CASES = [
+    (travel.travel_flows, travel.TRAVEL_FLOWS_SQL),
+    (travel.post_country_inferred, travel.POST_COUNTRY_INFERRED_SQL),
+    (travel.work_life_balance, travel.WORK_LIFE_BALANCE_SQL),
     (countries.country_counts_report, countries.COUNTRY_COUNTS_SQL),
     (countries.country_counts_legacy_rollup, countries.COUNTRY_LEGACY_SQL),
     (countries.country_counts_excluding, countries.COUNTRY_EXCLUDING_SQL),
