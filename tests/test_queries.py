@@ -8,10 +8,11 @@ import os
 
 import pytest
 
-from postlens.plans import accounts, age, archive, countries, feed, labels, lines, oracles, terms, travel, trends
+from postlens.plans import accounts, age, archive, countries, feed, labels, lines, oracles, reposts, terms, travel, trends
 from tests.helpers import bag, same_as_sql
 
 CASES = [
+    (reposts.repost_cascades, reposts.REPOST_CASCADES_SQL),
     (travel.travel_flows, travel.TRAVEL_FLOWS_SQL),
     (travel.post_country_inferred, travel.POST_COUNTRY_INFERRED_SQL),
     (travel.work_life_balance, travel.WORK_LIFE_BALANCE_SQL),
