@@ -1,11 +1,11 @@
 """Remove passages that several documents repeat.
 
-Texts are cut into lines, and lines at punctuation, so that a passage pasted
-into the middle of a line also has pieces of its own.  A rolling hash over the
-hashes of neighbouring pieces chooses the chunk boundaries: they depend only on
-the words next to them, so text inserted before a passage does not shift its
-chunks.  A chunk found in several documents stays in the one with the smallest
-id.  Hashes propose repeated chunks; only equal bytes are removed.
+Texts are cut into lines, and lines at punctuation and between words, so that a
+passage pasted into the middle of a line also has pieces of its own.  Chunks end
+at the local minima of a rolling hash over the hashes of the pieces.  These
+depend only on the words next to them, so text inserted before a passage does
+not shift its chunks.  A chunk found in several documents stays in the one with
+the smallest id.  Hashes propose repeated chunks; only equal bytes are removed.
 """
 
 from __future__ import annotations
@@ -16,28 +16,34 @@ from pyspark.sql.window import Window
 
 from postlens.llm.common import DIGEST, ID, materialize, same_row, with_row_key
 
-# A piece ends after a line break or punctuation.
-PIECE_END = r"(?<=[.,;:!?\n])(?![.,;:!?\n])"
+# A piece ends after a line break or punctuation and, where there was none for 24 characters, after every word.
+STOPS = ".,;:!?。、，；：！？\\n"
+PIECE_END = rf"(?<=[{STOPS}])(?![{STOPS}])|(?<=\s)(?<=[^{STOPS}]{{24}})"
+NEIGHBOURS = 3  # pieces on either side with larger rolling hashes make a boundary; chunks have at least as many pieces
 # Repeated runs of fewer characters stay: headlines, greetings, notices.
 MIN_RUN_CHARS = 100
-BOUNDARY = "\x1e"
+# Ends a chunk while texts are cut; the same character in a text is followed by a 0 meanwhile.
+MARK = "\x1e"
+BOUNDARY = MARK + "1"
+# Chunks that more than this share of all chunks equal are joined by broadcast; there are at most 10,000 of them.
+HOT_SHARE = 1e-4
 
 
 def with_chunks(docs: DataFrame, text_col: str, out: str = "_chunks") -> DataFrame:
-    """Add the text's content-defined chunks, of two pieces on average; joined, they are the text.
-
-    NULL gives NULL.  A text that holds the mark used here for boundaries is one chunk.
-    """
-    hashes = F.col("_hashes")
-    # The rolling hash covers a piece and the one before it; a boundary follows where it is even.
-    rolling = lambda i: F.get(hashes, i).bitwiseXOR(F.shiftright(F.coalesce(F.get(hashes, i - 1), F.lit(0)), 1))
+    """Add the text's content-defined chunks; joined, they are the text.  NULL gives NULL."""
+    # The rolling hash covers a piece and the one before it.  Its local minima are spaced more evenly than its multiples.
+    rolling = F.transform("_hashes", lambda h, i: h.bitwiseXOR(F.shiftright(F.coalesce(F.get("_hashes", i - 1), F.lit(0)), 1)))
+    around = lambda i: F.least(*(F.get("_rolling", i + k) for k in range(-NEIGHBOURS, NEIGHBOURS + 1) if k))
     marked = F.array_join(F.transform("_pieces", lambda p, i: F.when(
-        rolling(i).bitwiseAND(F.lit(1)) == 0, F.concat(p, F.lit(BOUNDARY))).otherwise(p)), "")
+        F.get("_rolling", i) < around(i), F.concat(p, F.lit(BOUNDARY))).otherwise(p)), "")
+    chunks = F.split(marked, BOUNDARY, -1)
+    restored = F.transform(chunks, lambda c: F.replace(c, F.lit(MARK + "0"), F.lit(MARK)))
     # One step per projection, as later steps read the arrays many times.
-    return (docs.withColumn("_pieces", F.split(text_col, PIECE_END, -1))
+    return (docs.withColumn("_pieces", F.split(F.replace(F.col(text_col), F.lit(MARK), F.lit(MARK + "0")), PIECE_END, -1))
             .withColumn("_hashes", F.transform("_pieces", lambda p: F.xxhash64(p)))
-            .withColumn(out, F.when(F.col(text_col).contains(BOUNDARY), F.array(text_col)).otherwise(F.split(marked, BOUNDARY, -1)))
-            .drop("_pieces", "_hashes"))
+            .withColumn("_rolling", rolling)
+            .withColumn(out, F.when(F.col(text_col).contains(MARK), restored).otherwise(chunks))
+            .drop("_pieces", "_hashes", "_rolling"))
 
 
 def repeated_runs(docs: DataFrame, min_run_chars: int = MIN_RUN_CHARS) -> DataFrame:
@@ -54,8 +60,13 @@ def repeated_runs(docs: DataFrame, min_run_chars: int = MIN_RUN_CHARS) -> DataFr
     shared = (found.groupBy("_hash").agg(F.min(ID).alias("_first"), F.max(ID).alias("_last"), F.count(F.lit(1)).alias("_n"),
                                          F.count(ID).alias("_ids"))
               .where((F.col("_first") != F.col("_last")) | ((F.col("_ids") > 0) & (F.col("_ids") < F.col("_n"))))
-              .select("_hash", "_first"))
-    held = found.join(shared, "_hash").withColumn("_repeat", F.coalesce(F.col(ID) > F.col("_first"), F.lit(True)))
+              .select("_hash", "_first", "_n"))
+    shared = materialize(shared, "shared-chunks")
+    # Holders of a very frequent chunk stay where they are instead of meeting in one task.
+    frequent = F.col("_n") > found.count() * HOT_SHARE
+    hot = F.broadcast(shared.where(frequent))
+    rest = found.join(hot, "_hash", "left_anti").join(shared.where(~frequent), "_hash")
+    held = found.join(hot, "_hash").unionByName(rest).withColumn("_repeat", F.coalesce(F.col(ID) > F.col("_first"), F.lit(True)))
     # Neighbouring positions differ from their rank by the same number.
     rank = F.row_number().over(Window.partitionBy(ID, DIGEST, "_repeat").orderBy("_at"))
     runs = (held.select(ID, DIGEST, "_repeat", "_at", "_hash", "_chars").distinct()

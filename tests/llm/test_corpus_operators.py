@@ -131,6 +131,35 @@ def test_chunks_join_to_the_text(docs):
     assert all(r["text"] == r["again"] for r in out.collect())
 
 
+def test_chunks_of_texts_with_the_mark_join_to_the_text(spark):
+    texts = ["\x1e", "a\x1e0b\x1e1, c\x1e. d", "no mark, here", "x" * 100_000, "、。" * 50]
+    df = line_dedup.with_chunks(spark.createDataFrame([(t,) for t in texts], "text string"), "text")
+    assert [r["again"] for r in df.select(F.array_join("_chunks", "").alias("again")).collect()] == texts
+
+
+@pytest.mark.parametrize("stops", [0, 3, 5, 7, 10])
+def test_passages_between_two_texts_are_found(spark, stops):
+    """Passages of 55 made-up words with few punctuation marks, each pasted into two texts; one text also holds the mark."""
+    rng = random.Random(stops)
+    rows, passages = [], []
+    for i in range(60):
+        passage = words(rng, 55).split()
+        for at in rng.sample(range(54), stops):
+            passage[at] += ","
+        passages.append(" ".join(passage))
+        rows += [(2 * i, f"{words(rng, 30)} {passages[-1]} {words(rng, 30)}"),
+                 (2 * i + 1, f"{words(rng, 25)} {passages[-1]} {words(rng, 25)}{chr(30) * (i == 0)}")]
+    got = {r["doc_id"]: r for r in line_dedup.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all(got[2 * i]["text"] == rows[2 * i][1] for i in range(60))
+    cut = [got[2 * i + 1]["removed_chars"] for i in range(60)]
+    assert sum(n >= 100 for n in cut) >= 57
+    assert all(n <= len(p) + 2 for n, p in zip(cut, passages))
+    # What was cut is one part of the passage, with the spaces around it.
+    for i in range(60):
+        before, after, n = rows[2 * i + 1][1], got[2 * i + 1]["text"], cut[i]
+        assert any(before[k:k + n] in f" {passages[i]} " and before[:k] + before[k + n:] == after for k in range(len(before)))
+
+
 def test_packing_round_trip(docs, rows, empty):
     from tokenizers import Tokenizer
     source = tokenizer_json()
@@ -198,6 +227,16 @@ def test_words_that_reveal_a_value_are_found(spark):
     assert found[99] == ["Zebulon"] and found[10] == []
 
 
+def test_a_name_inside_its_own_address_is_found(spark):
+    """Made-up lines: the name reveals the address, although the address holds it; parts of a number reveal nothing."""
+    lines = [(i, f"{w} Alice or alice@mail.example.org or +1 (555) 010-9999 {w}") for i, w in enumerate(["so", "then", "now", "here", "please", "soon"])]
+    lines += [(10 + i, f"{w} or (555) then now here please soon {i}") for i, w in enumerate(["so"] * 60)]
+    long = " ".join(f"word{i}" for i in range(5000))
+    df = spark.createDataFrame([*lines, (98, long), (99, "Alice was there")], "doc_id long, text string")
+    found = {r["doc_id"]: [s["value"] for s in r["term_spans"]] for r in personal_data.find_personal_data(df).collect()}
+    assert found[99] == ["Alice"] and found[98] == [] and found[10] == [] and found[0] == ["Alice"]
+
+
 def test_benchmark_items_with_other_values_are_found(spark, docs, empty):
     item = "A train leaves town at 9 with 120 people and Anna counts every red seat before it reaches the old harbour"
     other = item.replace("9", "7").replace("120", "85").replace("Anna", "Peter")
