@@ -31,6 +31,7 @@ DISCLOSURE = 0.9       # share of a value's information that a word may not reac
 MIN_LINES = 3          # different lines that must show word and value together
 TERM = "term"
 MAX_BROADCAST_TEXTS = 200_000
+LINE_CHARS = 2000      # longer lines are cut between words before words and values are paired
 
 
 def spans(text: Column, pattern: Column | str, kind: str) -> Column:
@@ -81,6 +82,18 @@ def with_base_spans(docs: DataFrame, text_col: str, out: str = "_base") -> DataF
     return docs.withColumn(out, F.concat(*(F.coalesce(found(kind), nothing) for kind in KINDS)))
 
 
+def _lines(text: str) -> Column:
+    """The text's lines, long ones in parts."""
+    parts = lambda line: F.regexp_extract_all(line, F.lit(rf"(?s).{{1,{LINE_CHARS}}}(?!\S)|\S+"), F.lit(0))
+    return F.flatten(F.transform(F.split(text, "\n"), lambda line: F.when(F.length(line) > LINE_CHARS, parts(line)).otherwise(F.array(line))))
+
+
+def _words_beside(line: Column, found: Column) -> Column:
+    """The line's different words in lower case, without those that hold a found value or a part of one."""
+    words = F.array_distinct(F.split(F.lower(generalise(line, found)), r"\s+"))
+    return F.filter(words, lambda w: (w != "") & ~w.rlike("<(?:" + "|".join(KINDS) + ")>"))
+
+
 def _lines_with(lines: DataFrame, terms: DataFrame) -> DataFrame:
     """``terms`` with ``_with_term``, the number of different ``lines`` (_id, _line) that hold each; terms in no line are left out."""
     if fits_broadcast(terms, ["term"]):
@@ -93,20 +106,19 @@ def revealing_terms(docs: DataFrame, disclosure: float = DISCLOSURE, min_lines:
     """Words that give away a personal value: ``term`` and ``share`` of the value's information.
 
     ``docs`` has ``_text``.  Equal lines count once, so copies of a document
-    are no evidence.  A word must stand in ``min_lines`` different lines with
-    the value; the share is PMI(word, value) / -log p(value).
+    are no evidence.  A word must stand beside the value, not inside it, in
+    ``min_lines`` different lines; the share is PMI(word, value) / -log p(value).
     """
-    lines = docs.select(F.explode_outer(F.split("_text", "\n")).alias("_line"))
+    lines = docs.select(F.explode_outer(_lines("_text")).alias("_line"))
     private = with_base_spans(lines.where(F.col("_line").rlike("[0-9@]")), "_line").where(F.size("_base") > 0)
-    words = lambda c: F.array_distinct(F.split(F.lower(c), r"\s+"))
-    private = materialize(private.select(F.xxhash64("_line").alias("_id"), "_line", F.array_distinct("_base.value").alias("_values")).distinct(),
-                          "private-lines")
+    private = private.select(F.xxhash64("_line").alias("_id"), _words_beside(F.col("_line"), F.col("_base")).alias("_words"),
+                             F.array_distinct("_base.value").alias("_values"))
+    private = materialize(private.distinct(), "private-lines")
     n = max(lines.agg(F.approx_count_distinct("_line")).first()[0], 1)
     values = private.select("_id", F.explode("_values").alias("_value"))
     # A value that every line holds carries no information to give away.
     often = values.groupBy("_value").agg(F.count(F.lit(1)).alias("_with_value")).where(F.col("_with_value").between(min_lines, n - 1))
-    pairs = (private.select("_id", F.explode(words(F.col("_line"))).alias("term")).join(values.join(often, "_value"), "_id")
-             .where((F.col("term") != "") & ~F.col("term").contains(F.lower("_value")) & ~F.lower("_value").contains(F.col("term")))
+    pairs = (private.select("_id", F.explode("_words").alias("term")).join(values.join(often, "_value"), "_id")
              .groupBy("term", "_value").agg(F.count(F.lit(1)).alias("_together"), F.first("_with_value").alias("_with_value"))
              .where(F.col("_together") >= min_lines))
     pairs = materialize(pairs, "terms-with-values")
