@@ -17,8 +17,7 @@ from pyspark.sql.window import Window
 from postlens.llm.common import DIGEST, ID, materialize, same_row, with_row_key
 
 # A piece ends after a line break or punctuation and, where there was none for 24 characters, after every word.
-STOPS = ".,;:!?。、，；：！？\\n"
-PIECE_END = rf"(?<=[{STOPS}])(?![{STOPS}])|(?<=\s)(?<=[^{STOPS}]{{24}})"
+PIECE_END = r"(?<=[.,;:!?\n])(?![.,;:!?\n])|(?<=[ \t])(?<=[^.,;:!?\n]{24})"
 NEIGHBOURS = 3  # pieces on either side with larger rolling hashes make a boundary; chunks have at least as many pieces
 # Repeated runs of fewer characters stay: headlines, greetings, notices.
 MIN_RUN_CHARS = 100
