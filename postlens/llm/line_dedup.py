@@ -10,7 +10,7 @@ the smallest id.  Hashes propose repeated chunks; only equal bytes are removed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -18,31 +18,46 @@ from postlens.llm.common import DIGEST, ID, materialize, same_row, with_row_key
 
 # A piece ends after a line break or punctuation and, where there was none for 24 characters, after every word.
 PIECE_END = r"(?<=[.,;:!?\n])(?![.,;:!?\n])|(?<=[ \t])(?<=[^.,;:!?\n]{24})"
+# The same rule as whole pieces, one match after the other, which is faster.  A piece after a space goes on without punctuation.
+PIECE = r"\G(?:(?<![ \t])[^.,;:!?\n]{0,23}+)?+[^.,;:!?\n \t]*+(?:[ \t]|[.,;:!?\n]++)"
 NEIGHBOURS = 3  # pieces on either side with larger rolling hashes make a boundary; chunks have at least as many pieces
 # Repeated runs of fewer characters stay: headlines, greetings, notices.
 MIN_RUN_CHARS = 100
-# Ends a chunk while texts are cut; the same character in a text is followed by a 0 meanwhile.
+# Ends a piece while texts are cut.  Texts that contain it are cut by ``PIECE_END``.
 MARK = "\x1e"
-BOUNDARY = MARK + "1"
 # Chunks that more than this share of all chunks equal are joined by broadcast; there are at most 10,000 of them.
 HOT_SHARE = 1e-4
 
 
+def pieces(text: Column) -> Column:
+    """The text's pieces as an array; joined, they are the text."""
+    return F.when(text.contains(MARK), F.split(text, PIECE_END, -1)).otherwise(F.split(F.regexp_replace(text, PIECE, "$0" + MARK), MARK, -1))
+
+
 def with_chunks(docs: DataFrame, text_col: str, out: str = "_chunks") -> DataFrame:
     """Add the text's content-defined chunks; joined, they are the text.  NULL gives NULL."""
     # The rolling hash covers a piece and the one before it.  Its local minima are spaced more evenly than its multiples.
     rolling = F.transform("_hashes", lambda h, i: h.bitwiseXOR(F.shiftright(F.coalesce(F.get("_hashes", i - 1), F.lit(0)), 1)))
-    around = lambda i: F.least(*(F.get("_rolling", i + k) for k in range(-NEIGHBOURS, NEIGHBOURS + 1) if k))
-    marked = F.array_join(F.transform("_pieces", lambda p, i: F.when(
-        F.get("_rolling", i) < around(i), F.concat(p, F.lit(BOUNDARY))).otherwise(p)), "")
-    chunks = F.split(marked, BOUNDARY, -1)
-    restored = F.transform(chunks, lambda c: F.replace(c, F.lit(MARK + "0"), F.lit(MARK)))
+
+    def is_minimum(i: Column) -> Column:
+        # Nearest neighbours first: most pieces are ruled out by one or two comparisons.
+        found = F
+        for k in range(1, NEIGHBOURS + 1):
+            for other in (i + k, i - k):
+                found = found.when(F.get("_rolling", other) <= F.get("_rolling", i), False)
+        return found.otherwise(True)
+
+    last = F.size("_pieces") - 1
+    ends = F.concat(F.array(F.lit(-1)), F.filter(F.sequence(F.lit(0), last), is_minimum), F.array(last))
+    chunks = F.transform(F.sequence(F.lit(1), F.size("_ends") - 1), lambda k: F.array_join(F.slice(
+        "_pieces", F.get("_ends", k - 1) + 2, F.get("_ends", k) - F.get("_ends", k - 1)), ""))
     # One step per projection, as later steps read the arrays many times.
-    return (docs.withColumn("_pieces", F.split(F.replace(F.col(text_col), F.lit(MARK), F.lit(MARK + "0")), PIECE_END, -1))
+    return (docs.withColumn("_pieces", pieces(F.col(text_col)))
             .withColumn("_hashes", F.transform("_pieces", lambda p: F.xxhash64(p)))
             .withColumn("_rolling", rolling)
-            .withColumn(out, F.when(F.col(text_col).contains(MARK), restored).otherwise(chunks))
-            .drop("_pieces", "_hashes", "_rolling"))
+            .withColumn("_ends", ends)
+            .withColumn(out, F.when(F.col(text_col).isNotNull(), chunks))
+            .drop("_pieces", "_hashes", "_rolling", "_ends"))
 
 
 def repeated_runs(docs: DataFrame, min_run_chars: int = MIN_RUN_CHARS) -> DataFrame:
@@ -91,26 +106,26 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     runs = repeated_runs(keyed.select(ID, DIGEST, F.col(text_col).alias("_text")), min_run_chars)
     runs = materialize(runs, "repeated-runs").withColumnsRenamed({ID: "_run_id", DIGEST: "_run_digest"})
     marked = keyed.join(runs, keyed[ID].eqNullSafe(F.col("_run_id")) & (keyed[DIGEST] == F.col("_run_digest")), "left")
-    marked = materialize(marked.drop(ID, DIGEST, "_run_id", "_run_digest"), "marked-documents")
+    # A text with runs is stored as its chunks, so that it is not cut again for the comparison and for the removal.
+    marked = with_chunks(marked.drop(ID, DIGEST, "_run_id", "_run_digest").withColumn(
+        "_cut_text", F.when(F.col("_runs").isNotNull(), F.col(text_col))), "_cut_text").drop("_cut_text")
+    marked = materialize(marked.withColumn(text_col, F.when(F.col("_runs").isNull(), F.col(text_col))), "marked-documents")
 
     # Byte comparison: all chunks of one hash must be equal.  Of n chunks about n*n/2^65 hashes fail, none in practice.
-    held = with_chunks(marked.where(F.col("_runs").isNotNull()).select(F.col(text_col).alias("_text"), "_runs"), "_text")
-    members = held.select("_chunks", F.explode("_runs").alias("_run")).select(F.explode(F.arrays_zip(
+    members = marked.select("_chunks", F.explode("_runs").alias("_run")).select(F.explode(F.arrays_zip(
         F.slice("_chunks", F.col("_run.first") + 1, F.col("_run.last") - F.col("_run.first") + 1).alias("chunk"),
         F.col("_run.hashes").alias("hash"))).alias("_m")).select("_m.*")
-    unequal = [r["hash"] for r in members.groupBy("hash").agg(F.min("chunk").alias("a"), F.max("chunk").alias("b"))
-               .where("a <> b").select("hash").collect()]
+    unequal = [r["hash"] for r in members.distinct().groupBy("hash").count().where("count > 1").select("hash").collect()]
 
     cuts = F.filter("_runs", lambda r: r["repeat"])
     if unequal:
         cuts = F.filter(cuts, lambda r: ~F.arrays_overlap(r["hashes"], F.array(*map(F.lit, unequal))))
-    chunked = with_chunks(marked.withColumn("_cuts", cuts).drop("_runs").withColumn(
-        "_cut_text", F.when(F.size("_cuts") > 0, F.col(text_col))), "_cut_text").drop("_cut_text")
     # What stays lies between the end of one cut and the start of the next.
     after = lambda k: F.coalesce(F.get("_cuts", k - 1)["last"] + 1, F.lit(0))
     until = lambda k: F.coalesce(F.get("_cuts", k)["first"], F.size("_chunks"))
     kept = F.array_join(F.flatten(F.transform(F.sequence(F.lit(0), F.size("_cuts")), lambda k: F.slice(
         "_chunks", after(k) + 1, until(k) - after(k)))), "")
-    out = chunked.withColumn("_kept", F.when(F.size("_cuts") > 0, kept).otherwise(F.col(text_col)))
+    out = (marked.withColumn("_cuts", cuts).withColumn(text_col, F.coalesce(text_col, F.array_join("_chunks", "")))
+           .withColumn("_kept", F.when(F.size("_cuts") > 0, kept).otherwise(F.col(text_col))))
     return (out.withColumn("removed_chars", F.coalesce(F.length(text_col) - F.length("_kept"), F.lit(0)))
-            .withColumn(text_col, F.col("_kept")).drop("_kept", "_cuts", "_chunks"))
+            .withColumn(text_col, F.col("_kept")).drop("_kept", "_cuts", "_chunks", "_runs"))

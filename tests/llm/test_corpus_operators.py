@@ -137,6 +137,23 @@ def test_chunks_of_texts_with_the_mark_join_to_the_text(spark):
     assert [r["again"] for r in df.select(F.array_join("_chunks", "").alias("again")).collect()] == texts
 
 
+def test_pieces_end_alike_with_and_without_the_mark(spark):
+    """Made-up texts of few characters, so that spaces, tabs, line breaks and punctuation meet in all orders."""
+    rng = random.Random(8)
+    texts = ["", " ", ".", "a" * 30, " " * 60] + ["".join(rng.choices("abé \t\n.,", [9, 9, 9, rng.randint(1, 9), 1, 1, rng.randint(0, 1), 1], k=rng.randint(1, 300)))
+                                                for _ in range(500)]
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    got = df.select(line_dedup.pieces(F.col("text")).alias("fast"), F.split("text", line_dedup.PIECE_END, -1).alias("plain")).collect()
+    assert all(r["fast"] == r["plain"] for r in got)
+
+
+def test_texts_are_cut_once_to_find_and_once_to_remove_passages(docs, monkeypatch):
+    calls, with_chunks = [], line_dedup.with_chunks
+    monkeypatch.setattr(line_dedup, "with_chunks", lambda *args: calls.append(args) or with_chunks(*args))
+    assert any(r["removed_chars"] for r in line_dedup.remove_repeated_passages(docs).collect())
+    assert len(calls) == 2
+
+
 @pytest.mark.parametrize("stops", [0, 3, 5, 7, 10])
 def test_passages_between_two_texts_are_found(spark, stops):
     """Passages of 55 made-up words with few punctuation marks, each pasted into two texts; one text also holds the mark."""
