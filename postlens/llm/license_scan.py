@@ -110,8 +110,8 @@ KNOWN_DIGESTS = [
     ("GFDL-1.3", "06f2f604013cdf1f77b2c7422a98715eb317ca58e126d18e1620acca4e12ce1c", 22108),
 ]
 
-# A line that is a copyright notice: the sign or word with a year or a place for one, or the usual line below it.
-NOTICE = (r"(?m)^[^\w\n(©]*+(?:(?:copyright\W{0,3}(?:\(c\)|©|(?:19|20)\d\d|[<\[{]?(?:year|yyyy))|(?:\(c\)|©)\W{0,3}(?:19|20)\d\d|©).*"
+# A line that is a copyright notice: it begins with a sign, or with the word and a sign, year or place for one; or the usual line below it.
+NOTICE = (r"(?m)^[^\w\n©]*+(?:(?:copyright\W{0,3}(?:\(c\)|©|(?:19|20)\d\d|[<\[{]?(?:year|yyyy))|(?<=\()c\)|©).*"
           r"|all rights reserved\W*)$")
 NOTICE_SIGNS = ("copyright", "(c)", "©")
 
