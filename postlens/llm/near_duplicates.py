@@ -163,14 +163,13 @@ def _meetings(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
     return ordered(near.union(deeper).union(central)), central
 
 
-def _shingle_sets(wanted: DataFrame, docs: DataFrame, sketch: DataFrame, shingle_words: int) -> DataFrame:
+def _shingle_sets(wanted: DataFrame, docs: DataFrame, sets: DataFrame, shingle_words: int) -> DataFrame:
     """``set_id`` and ``shingles`` of the wanted sets, each made again from one text that has it."""
-    holders = materialize(sketch.join(wanted, "set_id").groupBy("set_id").agg(F.min("doc_id").alias("_holder")), "set-holders")
-    ids = holders.select("_holder").distinct()
+    ids = materialize(sets.join(wanted, "set_id", "left_semi").select(F.col("first").alias("_holder")), "set-holders")
     if fits_broadcast(ids, [], max_rows=MAX_BROADCAST_IDS):
         ids = F.broadcast(ids)
 
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = _WordHashes()
         for batch in batches:
             found = [shingle_set(t.as_py(), shingle_words, words) for t in batch.column("text")]
@@ -178,12 +177,14 @@ def _shingle_sets(wanted: DataFrame, docs: DataFrame, sketch: DataFrame, shingle
                 pa.array([xxhash.xxh3_64_intdigest(s.tobytes()) - 2**63 for s in found], pa.int64()),
                 pa.array([s.tobytes() for s in found], pa.binary())], ["set_id", "shingles"])
 
-    made = docs.join(ids, docs["doc_id"].eqNullSafe(ids["_holder"]), "left_semi").select("text").mapInArrow(sets, "set_id long, shingles binary")
+    made = docs.join(ids, docs["doc_id"].eqNullSafe(ids["_holder"]), "left_semi").select("text").mapInArrow(again, "set_id long, shingles binary")
     return materialize(made.dropDuplicates(["set_id"]), "shingle-sets")
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, sketch: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
-    """The pairs whose full shingle sets are similar enough."""
+def _confirmed(pairs: DataFrame, docs: DataFrame, sets: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
+    """The pairs (a, b), with their other columns, whose full shingle sets are similar enough."""
+    columns = pairs.columns
+
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
@@ -192,13 +193,13 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, sketch: DataFrame, shingle_wor
                 both = np.sort(np.concatenate([a, b]), kind="stable")
                 shared = int((both[1:] == both[:-1]).sum())
                 keep.append(100 * shared >= min_percent * (len(a) + len(b) - shared))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+            yield batch.select(columns).filter(pa.array(keep, pa.bool_()))
 
-    wanted = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
-    table = _shingle_sets(wanted, docs, sketch, shingle_words)
-    return (pairs.select("a", "b").join(table.withColumnsRenamed({"set_id": "a", "shingles": "set_a"}), "a")
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id"))
+    table = _shingle_sets(wanted, docs, sets, shingle_words)
+    return (pairs.join(table.withColumnsRenamed({"set_id": "a", "shingles": "set_a"}), "a")
             .join(table.withColumnsRenamed({"set_id": "b", "shingles": "set_b"}), "b")
-            .mapInArrow(similar, "a long, b long"))
+            .mapInArrow(similar, pairs.schema))
 
 
 def shared_shingles(sets: list[np.ndarray]) -> np.ndarray:
@@ -219,8 +220,8 @@ def shared_shingles(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def _joined_groups(rows: pa.Table, min_percent: int) -> pa.Table:
-    """Links (a, b) between the groups of two blocks' sets, as few as connect them."""
-    ids, roots = rows["set_id"].to_pylist(), rows["root"].to_pylist()
+    """Links (a, b) between the roots of two blocks' groups, as few as connect them."""
+    roots = rows["root"].to_pylist()
     sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in rows["shingles"]]
     shared, sizes = shared_shingles(sets), np.array([len(s) for s in sets])
     similar = np.triu(100 * shared >= min_percent * (sizes[:, None] + sizes[None, :] - shared), 1)
@@ -236,18 +237,17 @@ def _joined_groups(rows: pa.Table, min_percent: int) -> pa.Table:
         a, b = top(roots[i]), top(roots[j])
         if a != b:
             group[a] = b
-            links.append((ids[i], ids[j]))
+            links.append((roots[i], roots[j]))
     return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
 
-def _crowd_links(central: DataFrame, groups: DataFrame, sets: DataFrame, docs: DataFrame, sketch: DataFrame,
+def _crowd_links(crowds: DataFrame, groups: DataFrame, sets: DataFrame, docs: DataFrame,
                  shingle_words: int, min_percent: int) -> DataFrame | None:
-    """Links between sets of a crowd that are still in different groups; None where there are none such.
+    """Links between the roots of a crowd's groups that similar sets join; None where each crowd is one group.
 
     Sets are dealt to blocks by size, as sets that differ by more than a quarter cannot be similar.  Every two blocks
     of neighbouring sizes are compared in one go, unless both belong to one group already.
     """
-    crowds = connected(central).withColumnsRenamed({"node": "set_id", "root": "crowd"})
     group = groups.withColumnRenamed("node", "set_id")
     members = crowds.join(sets.select("set_id", "n_shingles"), "set_id").join(group, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
     members = materialize(members, "crowd-members")
@@ -268,34 +268,37 @@ def _crowd_links(central: DataFrame, groups: DataFrame, sets: DataFrame, docs: D
     met = blocks.join(other, ["crowd", "step"]).where("(step_b > step or block_b >= block) and not (x = y and x_b = y_b and x = x_b)")
     met = materialize(met.select("crowd", "step", "block", "step_b", "block_b").withColumn("meeting", F.monotonically_increasing_id()), "crowd-meetings")
     ends = met.select("meeting", "crowd", "step", "block").union(met.select("meeting", "crowd", "step_b", "block_b")).distinct()
-    shingles = _shingle_sets(dealt.select("set_id"), docs, sketch, shingle_words)
-    rows = ends.join(dealt, ["crowd", "step", "block"]).join(shingles, "set_id").select("meeting", "set_id", "root", "shingles")
+    shingles = _shingle_sets(dealt.select("set_id"), docs, sets, shingle_words)
+    rows = ends.join(dealt, ["crowd", "step", "block"]).join(shingles, "set_id").select("meeting", "root", "shingles")
     return materialize(rows.groupBy("meeting").applyInArrow(lambda t: _joined_groups(t, min_percent), "a long, b long"), "crowd-links")
 
 
-def connected(links: DataFrame) -> DataFrame:
+def connected(links: DataFrame, *graph: str) -> DataFrame:
     """``node`` and ``root``, the smallest node reachable, for every node of the links (a, b).
 
-    Alternates two steps until nothing changes: link all larger neighbours of a
-    node to its smallest one, then all smaller neighbours.  Both shrink paths
-    and lose no connection; the number of passes grows with the logarithm of
-    the longest path.
+    Links that differ in the columns ``graph`` belong to graphs of their own.
+
+    Alternates two steps: link all larger neighbours of a node to its smallest
+    one, then all smaller neighbours.  Both shrink paths, lose no connection and
+    make no further links; the number of passes grows with the logarithm of the
+    longest path.  It ends when every node is a root or has its root as only neighbour.
     """
-    edges = materialize(links.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct(), "links")
-    state = None
+    edges = links.where("a <> b").select(*graph, F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
     while True:
-        both = edges.union(edges.select("v", "u"))
-        least = both.groupBy("u").agg(F.min("v").alias("m")).select(F.col("u").alias("k"), F.least("u", "m").alias("m"))
-        large = both.join(least, F.col("u") == F.col("k")).where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
-        least = large.groupBy("u").agg(F.min("v").alias("m"))
-        small = large.join(least, "u").select(F.explode(F.array(
-            F.struct(F.col("v").alias("u"), F.col("m").alias("v")), F.struct("u", F.col("m").alias("v")))).alias("e")).select("e.*")
-        edges = materialize(small.where("u <> v").distinct(), "links")
-        now = edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v"))).first()
-        if now == state:
-            return edges.select(F.col("u").alias("node"), F.col("v").alias("root")).union(
-                edges.select("v", "v").distinct())
-        state = now
+        both = edges.union(edges.select(*graph, "v", "u"))
+        nodes = materialize(both.groupBy(*graph, "u").agg(F.min("v").alias("low"), F.max("v").alias("high")), "neighbours")
+        least = nodes.select(*graph, F.col("u").alias("node"), F.least("u", "low").alias("root"))
+        if nodes.where("low < u and low < high").isEmpty():
+            return least
+        large = edges.withColumnRenamed("v", "node").join(least, [*graph, "node"]).select(*graph, "u", F.col("root").alias("v"))
+        small = large.join(large.groupBy(*graph, "u").agg(F.min("v").alias("m")), [*graph, "u"])
+        moved = F.when(F.col("v") == F.col("m"), F.col("u")).otherwise(F.col("v"))
+        edges = materialize(small.select(*graph, moved.alias("u"), F.col("m").alias("v")), "links")
+
+
+def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """The groups after links (a, b) between their roots."""
+    return connected(groups.select(F.col("node").alias("a"), F.col("root").alias("b")).union(links))
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT) -> DataFrame:
@@ -309,29 +312,32 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, m
     get the group of their own text.
     """
     sketch = materialize(sketches(docs, shingle_words), "sketches")
-    sets = materialize(sketch.where("set_id is not null").select("set_id", "n_shingles", "signature").dropDuplicates(["set_id"]), "distinct-sets")
+    sets = sketch.where("set_id is not null").groupBy("set_id").agg(
+        F.min("doc_id").alias("first"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature"))
+    sets = materialize(sets, "distinct-sets")
     met, central = _meetings(sets)
     pairs = materialize(_likely(met, sets, min_percent), "meetings")
     # The most similar other text connects most groups.
     ends = pairs.select(F.explode(F.array("a", "b")).alias("node"), F.struct("likeness", "a", "b").alias("pair"))
     best = ends.groupBy("node").agg(F.max("pair").alias("pair")).select("pair.a", "pair.b").distinct()
-    links = materialize(_confirmed(best, docs, sketch, shingle_words, min_percent), "confirmed")
-    groups = connected(links)
+    links = materialize(_confirmed(best, docs, sets, shingle_words, min_percent), "confirmed")
+    # Crowds, the sets that meet over central ones, are followed in the same passes as groups, under ids of their own.
+    found = connected(links.withColumn("crowds", F.lit(False)).union(central.withColumn("crowds", F.lit(True))), "crowds")
+    groups, crowds = (found.where(F.col("crowds") == x).drop("crowds") for x in (False, True))
     # All other pairs matter only where they join two groups.
     root = lambda side: groups.withColumnsRenamed({"node": side, "root": f"root_{side}"})
     rest = (pairs.join(best, ["a", "b"], "left_anti").join(root("a"), "a", "left").join(root("b"), "b", "left")
-            .where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).select("a", "b"))
-    more = materialize(_confirmed(materialize(rest, "open-meetings"), docs, sketch, shingle_words, min_percent), "confirmed")
+            .select("a", "b", F.coalesce("root_a", "a").alias("root_a"), F.coalesce("root_b", "b").alias("root_b")).where("root_a <> root_b"))
+    more = materialize(_confirmed(materialize(rest, "open-meetings"), docs, sets, shingle_words, min_percent), "confirmed")
     if not more.isEmpty():
-        links = links.union(more)
-        groups = connected(links)
+        groups = _merged(groups, more.select("root_a", "root_b"))
     if not central.isEmpty():
-        last = _crowd_links(central, groups, sets, docs, sketch, shingle_words, min_percent)
+        crowds = crowds.withColumnsRenamed({"node": "set_id", "root": "crowd"})
+        last = _crowd_links(crowds, groups, sets, docs, shingle_words, min_percent)
         if last is not None and not last.isEmpty():
-            groups = connected(links.union(last))
+            groups = _merged(groups, last)
 
-    members = sketch.groupBy("set_id").agg(F.min("doc_id").alias("first")).where("set_id is not null").join(
-        groups, F.col("set_id") == F.col("node"), "left").withColumn("root", F.coalesce("root", "set_id"))
+    members = sets.join(groups, F.col("set_id") == F.col("node"), "left").withColumn("root", F.coalesce("root", "set_id"))
     members = materialize(members.select("set_id", "root", "first"), "members")
     label = members.groupBy("root").agg(F.min("first").alias("component_id"))
     label = members.join(label, "root").select("set_id", "component_id")

@@ -113,6 +113,35 @@ def test_edited_copies_are_linked_to_their_original(spark):
     assert len(got) == 3001 and {r["component_id"] for r in got} == {0}
 
 
+def test_connected_groups_equal_union_find(spark):
+    """Paths, stars, loops, repeated links and random links, in two graphs that share their nodes."""
+    rng = random.Random(9)
+    graphs = {"x": [(i, i + 1) for i in range(40)] + [(99, i) for i in range(60, 99)] + [(i, 200) for i in range(201, 230)] + [(300, 300)],
+              "y": [(rng.randrange(400), rng.randrange(400)) for _ in range(250)] * 2}
+    expected = set()
+    for name, links in graphs.items():
+        group = {node: node for a, b in links if a != b for node in (a, b)}
+        for a, b in links:
+            if a != b:
+                low, high = sorted((group[a], group[b]))
+                group = {node: low if g == high else g for node, g in group.items()}
+        expected |= {(name, node, root) for node, root in group.items()}
+    df = spark.createDataFrame([(name, a, b) for name, links in graphs.items() for a, b in links], "name string, a long, b long")
+    got = [tuple(r) for r in near_duplicates.connected(df.select("a", "b", "name"), "name").collect()]
+    assert len(got) == len(expected) and set(got) == expected
+
+
+def test_groups_are_followed_in_few_steps(spark, monkeypatch):
+    """Links that are groups already need one step, and a path of 64 nodes few; each step costs shuffles however few links there are."""
+    steps, materialize = [], near_duplicates.materialize
+    monkeypatch.setattr(near_duplicates, "materialize", lambda df, name: steps.append(name) or materialize(df, name))
+    star = spark.range(1, 50).selectExpr("id as a", "0L as b")
+    assert near_duplicates.connected(star).where("root = 0").count() == 50 and len(steps) == 1
+    steps.clear()
+    path = spark.range(63).selectExpr("id as a", "id + 1 as b")
+    assert near_duplicates.connected(path).where("root = 0").count() == 64 and len(steps) <= 15
+
+
 def test_repeated_passage_stays_once(docs, rows, empty):
     out = line_dedup.remove_repeated_passages(docs).collect()
     assert len(out) == len(rows)
