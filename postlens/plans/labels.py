activity_label_words: match each post against the keywords once

Symptom: splitting a post's labels into rows cost more than twice the CPU of finding them.
Evidence: the plan had a filter on the labels below the labelling, added for the explode, so every keyword was searched in every post twice; 8 tasks took 91 s on 927,062 posts.
Fix: the labels are exploded with explode_outer, which adds no filter; posts without a label are dropped when the words are exploded.
Effect: at 1 GB of input CPU 1531 -> 476 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 133 -> 42 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 8647 -> 2195 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 2.09 -> 2.09 GB, longest task 215 -> 60 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1519 -> 448 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 139 -> 36 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -189,10 +189,14 @@ def leisure_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def activity_label_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per post, the words of each of its activity labels, one row each."""
+    """Per post, the words of each of its activity labels, one row each.
+
+    Posts without a label have no words, so the second ``explode`` drops them.  A plain ``explode`` of the labels would
+    add a filter on them below the labelling, which matches every keyword against every post a second time.
+    """
     posts = _posts(spark, data_dir).select("post_id", "text")
     per_label = with_labels_array(posts, "text", _taxonomy(spark, data_dir), "activity").select(
-        "post_id", F.explode("labels").alias("label"))
+        "post_id", F.explode_outer("labels").alias("label"))
     return per_label.select("post_id", "label",
                             F.explode(label_words(F.array(F.col("label")))).alias("word"))
 

@@ -13,6 +13,7 @@ from postlens.operators.labelling import (
     label_columns, mention_words, post_lines, with_all_labels, with_label_combination,
 )
 from postlens.operators.taxonomy_checks import dead_labels, taxonomy_issues
+from postlens.plans.labels import activity_label_words
 
 # A small dictionary made up for the tests, with the usual slips: a keyword
 # with a capital, a keyword shared by two labels, a shadowed label, a trailing
@@ -123,6 +124,16 @@ def test_sql_functions_equal_dataframe_labels(spark, taxonomy, lines):
     assert "Python" not in plan
 
 
+def test_label_words_of_odd_posts_match_each_text_once(spark, taxonomy, tmp_path):
+    posts = [(1, "So much FUN"), (1, "So much FUN"), (2, None), (3, ""), (4, "nothing listed"), (None, "a spa")]
+    spark.createDataFrame(posts, "post_id bigint, text string").write.parquet(str(tmp_path / "posts.parquet"))
+    taxonomy.write.parquet(str(tmp_path / "taxonomy.parquet"))
+    words = activity_label_words(spark, str(tmp_path))
+    fun = [(1, "Party", "Party"), (1, "Theme Park", "Theme"), (1, "Theme Park", "Park")]
+    assert sorted(map(tuple, words.collect()), key=str) == sorted(fun * 2 + [(None, "Relax Spa", "Relax"), (None, "Relax Spa", "Spa")], key=str)
+    assert words._jdf.queryExecution().executedPlan().toString().count("array_distinct(") == 1
+
+
 WORDS = st.sampled_from(["raft", "rafting", "swim", "bake", "cook", "fun", "yoga", "YOGA", "spa",
                          "kayak", "driving", "x", " ", "Sp", "A"])
 
