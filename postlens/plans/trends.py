account_activity_comparison: match each post against the keywords once

Symptom: leaving out posts without an activity cost more than twice the CPU of finding the activities.
Evidence: the filter on the activity ran below the labelling, so every keyword was searched in every post twice; 8 tasks took 87 s on 927,062 posts.
Fix: posts are counted per account and activity first, and the groups without an activity, whose count is zero, are left out after that.
Effect: at 1 GB of input CPU 1628 -> 435 s, shuffle 0.14 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 140 -> 29 s, peak JVM execution memory of a task 84 -> 101 MB; at 6 GB of input CPU 8675 -> 2132 s, shuffle 0.83 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 2.23 -> 2.23 GB, longest task 213 -> 72 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 1630 -> 475 s, shuffle 0.12 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 144 -> 35 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -103,11 +103,13 @@ def account_activity_comparison(spark: SparkSession, data_dir: str) -> DataFrame
     """Each account's shares of its leisure posts per activity, next to those of all other accounts together.
 
     What the others posted is the total less the account's own posts, so accounts are never compared pair by pair.
+    Posts without an activity are left out by their count of zero.  A filter on the label would run below the labelling
+    and match every keyword against every post a second time.
     """
     activity = replace(load_dictionary(read_taxonomy(spark, data_dir), "activity"), default=None)
     posts = label_columns(read_posts(spark, data_dir).select("user_id", "text"), "text", {"activity": activity})
-    counts = write_scratch(posts.where(F.col("activity").isNotNull()).groupBy("user_id", "activity").agg(F.count(F.lit(1)).alias("posts")),
-                           "account-activities")
+    per_activity = posts.groupBy("user_id", "activity").agg(F.count("activity").alias("posts"))
+    counts = write_scratch(per_activity.where("posts > 0"), "account-activities")
     everyone = counts.groupBy("activity").agg(F.sum("posts").alias("_activity"))  # a row per label of the dictionary
     total = counts.agg(F.sum("posts")).first()[0]
     own = F.sum("posts").over(Window.partitionBy("user_id"))
