top_terms_by_country: search listed terms in the bytes of each text

Symptom: nearly all CPU of the query went into searching every listed term in every post text.
Evidence: the stage with the broadcast join took 64 of its task seconds on 927,062 posts; searching strings byte by byte through Spark's string class is slower than searching a plain byte array.
Fix: the broadcast join turns each text into bytes once and uses the built-in contains on bytes; pairs, plan and shuffles stay the same, also for the other queries that join texts with listed terms.
Effect: at 1 GB of input CPU 1133 -> 810 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 95 -> 74 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 6612 -> 3926 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 1.82 GB, longest task 162 -> 120 s, peak JVM execution memory of a task 67 -> 67 MB; with hot keys, at 1 GB of input CPU 1178 -> 777 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 111 -> 68 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -4,6 +4,8 @@ The contains join pairs each text with every listed term it contains as a
 literal, case-sensitive substring.  For lists up to the broadcast limit Spark
 broadcasts the terms and runs a ``BroadcastNestedLoopJoin``: the large post
 side is never shuffled, and the pairs feed straight into a partial aggregate.
+Texts and terms are compared as bytes there, which finds the same pairs as
+comparing them as strings for less CPU.
 
 Longer lists are joined through an index.  A term is filed under the rarest of
 its pieces of up to four characters, counted over the texts themselves, so
@@ -24,7 +26,7 @@ from postlens.session import write_scratch
 
 PIECE = 4
 MAX_FILED_PIECES = 4_000_000
-ROW, TERM = "_contains_row", "_contains_term"
+ROW, TERM, TEXT_BYTES = "_contains_row", "_contains_term", "_contains_text_bytes"
 
 
 def clean_terms(term_lines: DataFrame, value: str = "value", line_no: str | None = "line_no",
@@ -51,7 +53,8 @@ def contains_join(left: DataFrame, right: DataFrame, text: str, term: str,
     text.  Column names of the two sides must not clash.
     """
     if fits_broadcast(right, [c for c, t in right.dtypes if t == "string"], max_rows=max_broadcast):
-        return spread(left).join(F.broadcast(right), F.col(text).contains(F.col(term)), "inner")
+        texts = spread(left).withColumn(TEXT_BYTES, F.col(text).cast("binary"))
+        return texts.join(F.broadcast(right), F.contains(F.col(TEXT_BYTES), F.col(term).cast("binary")), "inner").drop(TEXT_BYTES)
     return indexed_contains_join(left, right, text, term)
 
 

@@ -100,6 +100,19 @@ def test_contains_join_semantics(spark, posts):
     assert got == {1: 1, 2: 4, 3: 4, 4: 1, 5: 1, 6: 6}
 
 
+def test_broadcast_terms_are_found_as_bytes(spark):
+    texts = [None, "", "café 🌊", "café 🌊", "cafe\u0301", "日曜日", "a\x00b"]
+    listed = [None, "", "é", "e", "e\u0301", "🌊", "曜日", "\x00", "é", "longer than any of the texts"]
+    posts = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
+    terms = spark.createDataFrame(list(enumerate(listed)), "line_no int, value string")
+    got = contains_join(posts, terms, "text", "value")
+    assert got.columns == ["id", "text", "line_no", "value"]
+    assert sorted((r.id, r.line_no) for r in got.collect()) == [
+        (i, n) for i, text in enumerate(texts) if text is not None for n, term in enumerate(listed) if term is not None and term in text]
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "ByteArrayMethods.contains" in plan and "Contains(" not in plan
+
+
 def test_indexed_join_equals_broadcast(spark, posts):
     terms = spark.createDataFrame([(1, "River"), (2, "ing"), (3, "a"), (4, "hello"), (5, "the c"),
                                    (6, ""), (7, "zzz"), (8, "riv")], "line_no int, value string")
